@@ -39,7 +39,8 @@ def parse_records(log: DataFrame) -> DataFrame:
 
     Added columns: ``rec`` (Variant or NULL), ``is_obj``, ``has_history``,
     ``history_text`` (text historyRecord or NULL), ``op`` (text or NULL),
-    ``op_is_text``, ``db``, ``table_name``, ``image`` (after, before for d),
+    ``op_is_text``, ``db``, ``table_name``, ``before``, ``after``, ``image``
+    (after, before for d),
     ``image_map`` (image as a map when it is an object), ``kind``
     (row / schema / rejected) and ``reason`` (NULL unless rejected).
     """
@@ -55,8 +56,10 @@ def parse_records(log: DataFrame) -> DataFrame:
           .withColumn("op", F.when(F.col("op_is_text"), jsonv.get("rec", "$.op", "string")))
           .withColumn("db", jsonv.get("rec", "$.source.db", "string"))
           .withColumn("table_name", jsonv.get("rec", "$.source.table", "string"))
-          .withColumn("image", F.when(F.col("op") == "d", jsonv.get("rec", "$.before"))
-                      .when(F.col("op").isin("c", "r", "u"), jsonv.get("rec", "$.after")))
+          .withColumn("before", jsonv.get("rec", "$.before"))
+          .withColumn("after", jsonv.get("rec", "$.after"))
+          .withColumn("image", F.when(F.col("op") == "d", F.col("before"))
+                      .when(F.col("op").isin("c", "r", "u"), F.col("after")))
           .withColumn("image_map", jsonv.as_object("image")))
     reason = (F.when(~F.col("is_obj"), F.lit("not_json"))
               .when(F.col("has_history") & F.col("history_text").isNull(), F.lit("bad_history"))
