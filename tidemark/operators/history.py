@@ -47,7 +47,7 @@ def table_changes(schema_recs: DataFrame) -> DataFrame:
           .withColumn("parsed", F.col("h").isNotNull())
           .withColumn("database_name", jsonv.get("h", "$.databaseName", "string"))
           .withColumn("ddl", F.regexp_replace(jsonv.get("h", "$.ddl", "string"), "\r\n", " "))
-          .select("seq", "ts", "value", "parsed", "database_name", "ddl",
+          .select("seq", "ts", "value", "history_text", "parsed", "database_name", "ddl",
                   F.posexplode_outer(jsonv.get("h", "$.tableChanges", "array<variant>")).alias("change_index", "e")))
     ident = F.regexp_replace(jsonv.get("e", "$.id", "string"), '"', "")
     return (df
