@@ -135,3 +135,25 @@ def change_counts_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = valid_rows(spark, source_dir, "ts", "db", "table_name", "op")
     return (rows.groupBy(temporal.utc_date("ts").alias("day"), "db", "table_name", "op")
             .agg(F.count(F.lit(1)).alias("n_changes")))
+
+
+# Server-local DATETIME columns per table, stored as wall-clock epoch ms.
+SERVER_DATETIME_COLUMNS = {"account": "updated_at", "orders": "created_at", "audit_note": "noted_at"}
+NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def server_zone_to_utc(spark: SparkSession, source_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Server-local DATETIME values read in the server's zone as true instants."""
+    rows = valid_rows(spark, source_dir, "table_name", "image").where(
+        F.col("table_name").isin(*SERVER_DATETIME_COLUMNS))
+    col_name = F.lit(None).cast("string")
+    for t, c in SERVER_DATETIME_COLUMNS.items():
+        col_name = F.when(F.col("table_name") == t, F.lit(c)).otherwise(col_name)
+    rows = rows.withColumn("column_name", col_name)
+    value = F.lit(None).cast("variant")
+    for t, c in SERVER_DATETIME_COLUMNS.items():
+        value = F.when(F.col("table_name") == t, jsonv.get("image", f"$.{c}")).otherwise(value)
+    rows = rows.withColumn("_v", value).where(F.coalesce(jsonv.json_kind("_v").rlike(NUMERIC_KINDS), F.lit(False)))
+    wall = temporal.millis_wall_clock(jsonv.get("_v", "$", "bigint"))
+    return rows.select("seq", "column_name", wall.alias("wall_clock"),
+                       temporal.wall_clock_in_zone(wall, zone).alias("instant"))

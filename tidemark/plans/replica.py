@@ -122,3 +122,34 @@ def scd2_history(spark: SparkSession, source_dir: str, hot_rows: int = sequence.
                     F.col("seq").alias("valid_from_seq"), F.col("ts").alias("valid_from_ts"),
                     F.col("next_seq").alias("valid_to_seq"),
                     F.coalesce(F.col("next_op") == "d", F.lit(False)).alias("deleted_after"))
+
+
+# Typed columns of the account and orders replicas: (field, Spark type).
+ACCOUNT_FIELDS = [("id", "bigint"), ("nickname", "string"), ("id_card", "string"), ("balance", "decimal(12,2)"),
+                  ("status", "string"), ("level", "tinyint"), ("points", "bigint")]
+ORDER_FIELDS = [("order_id", "bigint"), ("account_id", "bigint"), ("amount", "decimal(14,2)"),
+                ("fx_rate", "decimal(30,9)"), ("state", "string"), ("qty", "smallint"), ("remark", "string")]
+
+
+def _typed_replica(spark, source_dir, table, fields, extra):
+    live = replicate_rows(spark, source_dir).where(F.col("table_name") == table)
+    img = jsonv.parse("row_json")
+    live = live.withColumn("_img", img)
+    cols = [jsonv.get("_img", f"$.{n}", t).alias(n) for n, t in fields]
+    return live.select("db", *cols, *extra("_img"), "seq")
+
+
+def typed_replica_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Captured account tables as one typed table of current rows."""
+    def extra(v):
+        return [F.date_from_unix_date(jsonv.get(v, "$.created_on", "int")).alias("created_on"),
+                temporal.millis_wall_clock(jsonv.get(v, "$.updated_at", "bigint")).alias("updated_at")]
+    return _typed_replica(spark, source_dir, "account", ACCOUNT_FIELDS, extra)
+
+
+def typed_replica_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Captured orders tables as one typed table of current rows, decimals exact."""
+    def extra(v):
+        return [F.try_to_timestamp(jsonv.get(v, "$.paid_at", "string")).alias("paid_at"),
+                temporal.millis_wall_clock(jsonv.get(v, "$.created_at", "bigint")).alias("created_at")]
+    return _typed_replica(spark, source_dir, "orders", ORDER_FIELDS, extra)
