@@ -27,12 +27,17 @@ def latest_per_key(changes: DataFrame, keys: list[str], order: str = "seq", carr
     return agg.select(*keys, *[F.col("_last." + c).alias(c) for c in cols])
 
 
-def with_final_names(changes: DataFrame, intervals: DataFrame, name_col: str = "table_name") -> DataFrame:
-    """Replace each change's table name by the name its rows carry after later renames."""
+def with_final_names(changes: DataFrame, intervals: DataFrame, name_col: str = "table_name",
+                     pos_col: str = "seq") -> DataFrame:
+    """Replace each change's table name by the name its rows carry after later renames.
+
+    ``pos_col`` is the log position at which the row's name was last
+    resolved (its own seq for raw changes); only renames after it apply.
+    """
     iv = bounded_broadcast(intervals.select(
         F.col("db").alias("_i_db"), F.col("name").alias("_i_name"), "lo_seq", "hi_seq", "final_name"))
     cond = ((F.col("db") == F.col("_i_db")) & (F.col(name_col) == F.col("_i_name"))
-            & (F.col("lo_seq").isNull() | (F.col("seq") > F.col("lo_seq"))) & (F.col("seq") < F.col("hi_seq")))
+            & (F.col("lo_seq").isNull() | (F.col(pos_col) > F.col("lo_seq"))) & (F.col(pos_col) < F.col("hi_seq")))
     j = changes.join(iv, cond, "left")
     return (j.withColumn(name_col, F.coalesce(F.col("final_name"), F.col(name_col)))
             .drop("_i_db", "_i_name", "lo_seq", "hi_seq", "final_name"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import temporal
 from tidemark.operators import sequence
 from tidemark.plans.common import valid_rows
 
@@ -43,9 +42,9 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 
 def hourly_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Final per-database hourly change counts over the whole log."""
-    rows = valid_rows(spark, source_dir, "ts", "db")
-    start = temporal.truncate_utc("ts", 3600)
-    return (rows.groupBy(start.alias("window_start"), "db").agg(F.count(F.lit(1)).alias("n_changes"))
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    "db", "n_changes"))
+    """Final per-database hourly change counts over the whole log.
+
+    The same ``hourly_counts`` operator runs on the live stream
+    (``streaming.live.start_hourly_counts``) with a two-hour watermark.
+    """
+    return hourly_counts(valid_rows(spark, source_dir, "ts", "db"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv, temporal
-from tidemark.operators import capture, replica, sequence
+from tidemark.operators import capture, lineage, replica, sequence
 from tidemark.plans.common import keyed_rows, table_changes
 from tidemark.sources import tables
 
@@ -153,3 +153,50 @@ def typed_replica_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         return [F.try_to_timestamp(jsonv.get(v, "$.paid_at", "string")).alias("paid_at"),
                 temporal.millis_wall_clock(jsonv.get(v, "$.created_at", "bigint")).alias("created_at")]
     return _typed_replica(spark, source_dir, "orders", ORDER_FIELDS, extra)
+
+
+def net_changes_between(spark: SparkSession, source_dir: str, from_seq: int | None = None,
+                        to_seq: int | None = None) -> DataFrame:
+    """Net change of each captured row between two log positions.
+
+    ``inserted`` (missing at ``from_seq``, live at ``to_seq``), ``deleted``,
+    ``updated`` (live at both) or ``transient`` (missing at both), with
+    the image live at ``to_seq``.  Defaults: the log's quartile positions.
+    """
+    if from_seq is None:
+        from_seq = log_position(spark, source_dir, 0.25)
+    if to_seq is None:
+        to_seq = log_position(spark, source_dir, 0.75)
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq))
+    keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
+                                     lineage.final_name_intervals(table_changes(spark, source_dir, upto_seq=to_seq)))
+    key = replica.REPLICA_KEY
+    at_from = (replica.latest_per_key(keyed.where(F.col("seq") <= F.lit(from_seq)), key, carry=["op"])
+               .select(*key, (F.col("op") != "d").alias("live_from")))
+    in_range = keyed.where(F.col("seq") > F.lit(from_seq))
+    at_to = (replica.latest_per_key(in_range, key, carry=["op", "image"])
+             .select(*key, (F.col("op") != "d").alias("live_to"), "image", F.col("seq").alias("last_seq")))
+    j = at_to.join(at_from, key, "left").withColumn("live_from", F.coalesce("live_from", F.lit(False)))
+    change = (F.when(~F.col("live_from") & F.col("live_to"), "inserted")
+              .when(F.col("live_from") & ~F.col("live_to"), "deleted")
+              .when(F.col("live_from") & F.col("live_to"), "updated")
+              .otherwise("transient"))
+    return j.select(*key, change.alias("change"),
+                    F.when(F.col("live_to"), jsonv.to_text("image")).alias("row_json"), "last_seq")
+
+
+NEW_DATABASES = ("mbr_8", "mbr_10")
+
+
+def new_table_backfill(spark: SparkSession, source_dir: str, added: tuple[str, ...] = NEW_DATABASES) -> DataFrame:
+    """Replica rows of databases newly joining the capture list.
+
+    Databases already captured keep their state and give no rows here;
+    the newly captured ones are snapshotted and followed from the start.
+    """
+    config = tables.sync_config(spark, source_dir)
+    known = capture.captured_databases(config).select(F.col("db").alias("_known"))
+    new = spark.createDataFrame([(a,) for a in added], "db string").join(
+        known, F.col("db") == F.col("_known"), "left_anti")
+    rows = replicate_rows(spark, source_dir, config=capture.with_added(config, list(added)))
+    return rows.join(F.broadcast(new), "db", "left_semi")

@@ -78,3 +78,59 @@ def topic_replica_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     last = _latest(m, ["topic", "order_id"], ["deletes", "image"])
     fields = [f for f in ORDER_FIELDS if f[0] != "order_id"]
     return last.where(~F.col("deletes")).select("topic", "order_id", *_order_fields("image", fields), "offset")
+
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from tidemark.session import checkpoint_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/tidemark-{name}-{uuid.uuid4().hex}"
+
+
+def publish_changes(spark: SparkSession, source_dir: str, topic_root: str, topic: str = "cdc_changes") -> None:
+    """Publish valid row records' texts to ``topic`` (key NULL, seq as a header)."""
+    from tidemark.plans.common import valid_rows
+    from tidemark.streaming.sinks import DirectoryTopic
+    rows = valid_rows(spark, source_dir, "value")
+    msgs = rows.select(F.lit(None).cast("string").alias("key"), "value",
+                       F.create_map(F.lit("seq"), F.col("seq").cast("string")).alias("headers"))
+    DirectoryTopic(spark, topic_root).publish(msgs, topic)
+
+
+def topic_sink(spark: SparkSession, source_dir: str, topic: str = "cdc_changes", topic_root: str | None = None) -> DataFrame:
+    """Publish change records to a topic and read back the distinct messages written."""
+    from tidemark.streaming.sinks import DirectoryTopic
+    root = topic_root or _scratch(spark, "topics")
+    publish_changes(spark, source_dir, root, topic)
+    got = DirectoryTopic(spark, root).read(topic)
+    return got.select("topic", F.col("headers")["seq"].cast("long").alias("seq"), "value").distinct()
+
+
+DEFAULT_TOPIC = "CDC_DEFAULT_TOPIC"
+
+
+def typed_change_messages(changes: DataFrame) -> DataFrame:
+    """Serializer for typed changes: key is the seq, value the change as JSON."""
+    from tidemark.operators import typed
+    img = typed.image()
+    value = F.to_json(F.struct(F.col("op"), F.col("db"), F.col("table_name").alias("table"), img.alias("after")),
+                      typed.JSON_KEEP_NULLS)
+    return changes.select(F.lit(DEFAULT_TOPIC).alias("topic"), F.col("seq").cast("string").alias("key"),
+                          value.alias("value"))
+
+
+def publish_exactly_once(messages: DataFrame, topic_root: str, write_id: str) -> bool:
+    """Publish serialized messages once per ``write_id``; a retry adds nothing visible."""
+    from tidemark.streaming.sinks import DirectoryTopic
+    topic = DEFAULT_TOPIC
+    return DirectoryTopic(messages.sparkSession, topic_root).publish(messages.select("key", "value"), topic, write_id)
+
+
+def topic_sink_exactly_once(spark: SparkSession, source_dir: str, topic_root: str | None = None) -> DataFrame:
+    """Publish typed changes exactly once (stable ids, atomic commit) and read back what a reader sees."""
+    from tidemark.streaming.sinks import DirectoryTopic
+    from tidemark.sources.tables import once_per, typed_changes
+    root = topic_root or _scratch(spark, "topics")
+    msgs = typed_change_messages(once_per(typed_changes(spark, source_dir), "seq"))
+    publish_exactly_once(msgs, root, write_id="typed_changes")
+    return DirectoryTopic(spark, root).read(DEFAULT_TOPIC).select("topic", "key", "value")

@@ -30,8 +30,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep progress write below it.  The setting is
     read from the session; deployments must set it to a shared filesystem.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private
+        # folder of this run serves as its checkpoint folder.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="tidemark-checkpoint-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
