@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 # Units per second and fraction digits for each epoch unit.
 UNITS = {"ms": (1000, 3), "us": (1_000_000, 6), "ns": (1_000_000_000, 9)}
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -86,7 +89,7 @@ def days_to_iso(value: Column | str) -> Column:
 
 def millis_wall_clock(value: Column | str) -> Column:
     """Epoch milliseconds of a server-local wall clock as ``timestamp_ntz``."""
-    return F.timestamp_add("MILLISECOND", _col(value).cast("long"), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(value).cast("long"), _epoch_ntz())
 
 
 def wall_clock_in_zone(wall: Column | str, zone: str) -> Column:

@@ -45,3 +45,17 @@ def load_requests(spark: SparkSession, source_dir: str, config: DataFrame | None
 def table_sync_notify(spark: SparkSession, source_dir: str) -> DataFrame:
     """``{db, table}`` notices for topic sync_table, one per loaded window and table."""
     return batching.sync_notices(load_requests(spark, source_dir))
+
+
+# DuckDB statement of the window summary (see ``plans.records.VALID_ROWS_SQL``).
+def _window_summary_sql() -> str:
+    from tidemark.plans.records import VALID_ROWS_SQL
+    return VALID_ROWS_SQL + """
+SELECT date_trunc('second', ts) AS window_start,
+       CASE op WHEN 'u' THEN 'MERGE' WHEN 'd' THEN 'DELETE' ELSE 'APPEND' END AS merge_type,
+       db, table_name, count(*) AS n_records, min(seq) AS first_seq, max(seq) AS last_seq
+FROM valid GROUP BY ALL
+"""
+
+
+KEYED_TUMBLING_WINDOW_SQL = _window_summary_sql()

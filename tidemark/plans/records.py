@@ -157,3 +157,84 @@ def server_zone_to_utc(spark: SparkSession, source_dir: str, zone: str = "Asia/S
     wall = temporal.millis_wall_clock(jsonv.get("_v", "$", "bigint"))
     return rows.select("seq", "column_name", wall.alias("wall_clock"),
                        temporal.wall_clock_in_zone(wall, zone).alias("instant"))
+
+
+# DuckDB statements of what some of these jobs return, over the landed
+# tables registered as views under their own names.  They serve as
+# independent cross-checks in the test suite.
+
+# Parsed JSON-object records of the log, each seq once.
+_OBJECTS_SQL = """
+WITH l AS (SELECT DISTINCT seq, ts, value FROM change_log),
+j AS (SELECT seq, ts, value,
+             CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS v
+      FROM l)
+"""
+
+REDELIVERY_DEDUP_SQL = "SELECT DISTINCT seq, ts, value FROM change_log"
+
+SYNC_CONFIG_SCAN_SQL = "SELECT member_id, sync_table FROM sync_config WHERE member_id IS NOT NULL"
+
+CAPTURE_DATABASE_LIST_SQL = """
+SELECT string_agg(m, ',' ORDER BY m) AS database_list
+FROM (SELECT DISTINCT member_id AS m FROM sync_config WHERE member_id IS NOT NULL AND member_id <> '')
+"""
+
+CAPTURE_TABLE_PATTERNS_SQL = """
+SELECT string_agg(m || '.*', ',' ORDER BY m || '.*') AS table_list
+FROM (SELECT DISTINCT member_id AS m FROM sync_config WHERE member_id IS NOT NULL AND member_id <> '')
+"""
+
+ENVELOPE_PARSE_SQL = _OBJECTS_SQL + """
+SELECT seq, v->>'$.source.db' AS db, v->>'$.source.table' AS table_name, v->>'$.op' AS op
+FROM j WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') IS NULL
+"""
+
+DML_EVENT_FILTER_SQL = _OBJECTS_SQL + """
+SELECT seq, v->>'$.op' AS op
+FROM j WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') IS NULL AND json_type(v, '$.op') = 'VARCHAR'
+"""
+
+CAPTURE_FILTER_SQL = _OBJECTS_SQL + """,
+recs AS (
+  SELECT seq, v->>'$.source.db' AS db, 'row' AS kind FROM j
+  WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') IS NULL AND json_type(v, '$.op') = 'VARCHAR'
+  UNION ALL
+  SELECT seq, CASE WHEN json_valid(v->>'$.historyRecord')
+                   THEN json_extract_string(v->>'$.historyRecord', '$.databaseName') END AS db, 'schema' AS kind
+  FROM j WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') = 'VARCHAR')
+SELECT seq, db, kind FROM recs
+WHERE db IN (SELECT member_id FROM sync_config WHERE member_id IS NOT NULL)
+"""
+
+CHANGE_LOG_QUARANTINE_SQL = _OBJECTS_SQL + """,
+r AS (
+  SELECT seq, value, CASE
+    WHEN v IS NULL THEN 'not_json'
+    WHEN json_type(v, '$.historyRecord') IS NOT NULL AND json_type(v, '$.historyRecord') <> 'VARCHAR'
+      THEN 'bad_history'
+    WHEN json_type(v, '$.historyRecord') = 'VARCHAR' THEN NULL
+    WHEN json_type(v, '$.op') IS DISTINCT FROM 'VARCHAR' OR v->>'$.op' NOT IN ('c', 'r', 'u', 'd') THEN 'unknown_op'
+    WHEN coalesce(v->>'$.source.db', '') = '' OR coalesce(v->>'$.source.table', '') = '' THEN 'no_source'
+    WHEN (CASE WHEN v->>'$.op' = 'd' THEN json_type(v, '$.before') ELSE json_type(v, '$.after') END)
+         IS DISTINCT FROM 'OBJECT' THEN 'no_image'
+  END AS reason
+  FROM j)
+SELECT seq, reason, value FROM r WHERE reason IS NOT NULL
+"""
+
+# Valid row records: seq, ts, op, db, table_name.
+VALID_ROWS_SQL = _OBJECTS_SQL + """,
+valid AS (
+  SELECT seq, ts, v->>'$.op' AS op, v->>'$.source.db' AS db, v->>'$.source.table' AS table_name
+  FROM j
+  WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') IS NULL AND json_type(v, '$.op') = 'VARCHAR'
+    AND v->>'$.op' IN ('c', 'r', 'u', 'd')
+    AND coalesce(v->>'$.source.db', '') <> '' AND coalesce(v->>'$.source.table', '') <> ''
+    AND (CASE WHEN v->>'$.op' = 'd' THEN json_type(v, '$.before') ELSE json_type(v, '$.after') END) = 'OBJECT')
+"""
+
+CHANGE_COUNTS_DAILY_SQL = VALID_ROWS_SQL + """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, db, table_name, op, count(*) AS n_changes
+FROM valid GROUP BY ALL
+"""
