@@ -71,7 +71,19 @@ def parse_records(log: DataFrame) -> DataFrame:
     kind = (F.when(reason.isNotNull(), F.lit("rejected"))
             .when(F.col("has_history"), F.lit("schema"))
             .otherwise(F.lit("row")))
-    return df.withColumn("reason", reason).withColumn("kind", kind)
+    return parse_once(df.withColumn("reason", reason).withColumn("kind", kind))
+
+
+def parse_once(df: DataFrame) -> DataFrame:
+    """Evaluate ``df``'s projection once per row, below any later filter.
+
+    The optimizer pushes filters below projections by substituting column
+    definitions, which would re-run the JSON parse inside every predicate
+    that mentions a parsed field.  Filters cannot move below a generator
+    onto its generated columns, so a one-element ``inline`` fences the
+    parsed row: the parse runs once and filters apply to its result.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def row_changes(parsed: DataFrame) -> DataFrame:

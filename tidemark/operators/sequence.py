@@ -13,18 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import bounded_broadcast
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 HOT_ROWS = 1_000_000
 
 
+def _small(df: DataFrame, row_bound: int | None) -> DataFrame:
+    """Broadcast ``df`` when ``row_bound`` proves it small, else check its size."""
+    if row_bound is not None and row_bound <= BROADCAST_ROW_LIMIT:
+        return F.broadcast(df)
+    return bounded_broadcast(df)
+
+
 def neighbour(df: DataFrame, keys: list[str], cols: list[str], order: str = "seq",
-              direction: str = "previous", hot_rows: int = HOT_ROWS, prefix: str | None = None) -> DataFrame:
+              direction: str = "previous", hot_rows: int = HOT_ROWS, prefix: str | None = None,
+              input_rows: int | None = None) -> DataFrame:
     """Add ``<prefix><col>`` holding each column of the previous (or next)
     row of the same key in ``order``; NULL when there is none.
 
-    ``order`` must be unique within a key.
+    ``order`` must be unique within a key.  ``input_rows``, an upper bound
+    on the rows of ``df`` (such as the log's row count), proves the hot-key
+    and boundary tables small: there are at most ``input_rows / hot_rows``
+    hot keys and twice as many bucket boundaries.
     """
+    bound = None if input_rows is None else 2 * (input_rows // max(1, hot_rows) + 1)
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
     carried = list(dict.fromkeys([order, *cols]))
     hot = (df.groupBy(*keys)
@@ -32,7 +44,7 @@ def neighbour(df: DataFrame, keys: list[str], cols: list[str], order: str = "seq
            .where(F.col("_n") > hot_rows)
            .withColumn("_width", F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / hot_rows)))
            .select(*keys, "_lo", "_width"))
-    hot = bounded_broadcast(hot)
+    hot = _small(hot, bound)
     b = (df.join(hot, keys, "left")
          .withColumn("_hot", F.col("_lo").isNotNull())
          .withColumn("_bucket", F.when(F.col("_hot"), F.floor((F.col(order) - F.col("_lo")) / F.col("_width")))
@@ -49,7 +61,7 @@ def neighbour(df: DataFrame, keys: list[str], cols: list[str], order: str = "seq
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     shift = F.lag if direction == "previous" else F.lead
     bounds = bounds.select(*keys, "_bucket", shift("_edge").over(wb).alias("_carry"))
-    bounds = bounded_broadcast(bounds)
+    bounds = _small(bounds, bound)
     b = b.join(bounds, [*keys, "_bucket"], "left")
     at_edge = F.col("_hot") & F.col(prefix + order).isNull()
     for c in carried:
@@ -58,14 +70,16 @@ def neighbour(df: DataFrame, keys: list[str], cols: list[str], order: str = "seq
 
 
 def running_max(df: DataFrame, value: str, order: str = "seq", out: str = "running_max",
-                bucket_rows: int = HOT_ROWS) -> DataFrame:
+                bucket_rows: int = HOT_ROWS, bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Largest ``value`` over rows with ``order`` at most each row's own.
 
     The log is cut into contiguous ``order`` ranges of about ``bucket_rows``
     rows; each range is windowed on its own and offset by the maximum of
-    all earlier ranges, taken from a small per-range summary.
+    all earlier ranges, taken from a small per-range summary.  ``bounds``
+    (min, max, row count of ``order``, or a superset range) skips the pass
+    that measures them.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    lo, hi, n = bounds or df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if n == 0:
         return df.withColumn(out, F.col(value))
     width = max(1, -(-(hi - lo + 1) // max(1, -(-n // bucket_rows))))
@@ -74,6 +88,6 @@ def running_max(df: DataFrame, value: str, order: str = "seq", out: str = "runni
     wp = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select("_bucket", F.max("_bmax").over(wp).alias("_before"))
     w = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_within", F.max(value).over(w)).join(bounded_broadcast(per), "_bucket", "left")
+    b = b.withColumn("_within", F.max(value).over(w)).join(_small(per, n // max(1, bucket_rows) + 1), "_bucket", "left")
     return (b.withColumn(out, F.greatest(F.col("_within"), F.col("_before")))
             .drop("_bucket", "_within", "_before"))

@@ -26,12 +26,24 @@ def valid_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None)
 
 
 def table_changes(spark: SparkSession, source_dir: str, upto_seq=None) -> DataFrame:
-    """Table changes of the schema baseline and the log (metadata-sized)."""
+    """Table changes of the schema baseline and the log.
+
+    The result is metadata-sized (one row per DDL table change) and is
+    used by several joins of one job, so it is cached once instead of
+    re-deriving it from the log for each use.
+    """
     log = tables.change_log(spark, source_dir)
     if upto_seq is not None:
         log = log.where(F.col("seq") <= F.lit(upto_seq))
     recs = history.schema_log(tables.schema_baseline(spark, source_dir), log)
-    return history.table_changes(recs)
+    return history.table_changes(recs).cache()
+
+
+def log_stats(spark: SparkSession, source_dir: str) -> tuple[int, int, int]:
+    """``(min seq, max seq, rows)`` of the landed log, read from its seq column only."""
+    lo, hi, n = tables.change_log(spark, source_dir).agg(
+        F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+    return lo or 0, hi or 0, n
 
 
 def with_keys(rows: DataFrame, versions: DataFrame) -> DataFrame:

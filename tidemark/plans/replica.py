@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv, temporal
 from tidemark.operators import capture, lineage, replica, sequence
-from tidemark.plans.common import keyed_rows, table_changes
+from tidemark.plans.common import keyed_rows, log_stats, table_changes
 from tidemark.sources import tables
 
 
@@ -92,7 +92,8 @@ def before_image_gaps(spark: SparkSession, source_dir: str, hot_rows: int = sequ
     rows = keyed_rows(spark, source_dir, "op", "before", "after").where(F.col("key_json").isNotNull())
     rows = rows.select("seq", "db", "table_name", "key_json", "op",
                        jsonv.to_text("before").alias("before_json"), jsonv.to_text("after").alias("after_json"))
-    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op", "after_json"], hot_rows=hot_rows)
+    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op", "after_json"], hot_rows=hot_rows,
+                           input_rows=log_stats(spark, source_dir)[2])
     gap = (F.when(F.col("prev_seq").isNull(), F.lit("no_previous"))
            .when(F.col("prev_op") == "d", F.lit("after_delete"))
            .when(~F.col("before_json").eqNullSafe(F.col("prev_after_json")), F.lit("mismatch")))
@@ -104,7 +105,8 @@ def replay_consistency_check(spark: SparkSession, source_dir: str, hot_rows: int
     """Changes that contradict the key's replayed state (insert on live, change on missing)."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op").where(F.col("key_json").isNotNull()))
     rows = rows.select("seq", "db", "table_name", "key_json", "op")
-    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op"], hot_rows=hot_rows)
+    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op"], hot_rows=hot_rows,
+                           input_rows=log_stats(spark, source_dir)[2])
     live = F.col("prev_op").isNotNull() & (F.col("prev_op") != "d")
     issue = (F.when(F.col("op").isin("r", "c") & live, F.lit("insert_on_live"))
              .when(F.col("op").isin("u", "d") & ~live, F.lit("change_on_missing")))
@@ -116,7 +118,8 @@ def scd2_history(spark: SparkSession, source_dir: str, hot_rows: int = sequence.
     """Versioned history: one row per version of each key with its validity interval."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", "ts").where(F.col("key_json").isNotNull()))
     rows = rows.select("seq", "ts", "db", "table_name", "key_json", "op", "image")
-    n = sequence.neighbour(rows.drop("image"), ["db", "table_name", "key_json"], ["op"], direction="next", hot_rows=hot_rows)
+    n = sequence.neighbour(rows.drop("image"), ["db", "table_name", "key_json"], ["op"], direction="next",
+                           hot_rows=hot_rows, input_rows=log_stats(spark, source_dir)[2])
     n = n.where(F.col("op") != "d").join(rows.select("seq", "image"), "seq")
     return n.select("db", "table_name", "key_json", jsonv.to_text("image").alias("row_json"),
                     F.col("seq").alias("valid_from_seq"), F.col("ts").alias("valid_from_ts"),
