@@ -63,10 +63,10 @@ def neighbour(df: DataFrame, keys: list[str], cols: list[str], order: str = "seq
     bounds = bounds.select(*keys, "_bucket", shift("_edge").over(wb).alias("_carry"))
     bounds = _small(bounds, bound)
     b = b.join(bounds, [*keys, "_bucket"], "left")
-    at_edge = F.col("_hot") & F.col(prefix + order).isNull()
+    b = b.withColumn("_edge_row", F.col("_hot") & F.col(prefix + order).isNull())
     for c in carried:
-        b = b.withColumn(prefix + c, F.when(at_edge, F.col("_carry." + c)).otherwise(F.col(prefix + c)))
-    return b.drop("_hot", "_bucket", "_carry")
+        b = b.withColumn(prefix + c, F.when(F.col("_edge_row"), F.col("_carry." + c)).otherwise(F.col(prefix + c)))
+    return b.drop("_hot", "_bucket", "_carry", "_edge_row")
 
 
 def running_max(df: DataFrame, value: str, order: str = "seq", out: str = "running_max",
