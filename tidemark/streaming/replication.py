@@ -99,14 +99,27 @@ class Replication:
         t = self.statements().withColumn("db", F.col("rec_db"))
         return schema_apply.apply_statements(t)
 
-    def replica(self) -> DataFrame:
-        """Live rows: ``db, table_name, key_json, row_json, seq``."""
+    def _pending(self, changes: DataFrame) -> DataFrame:
+        """Waiting rows keyed with the full schema history, as delta rows."""
+        p = self._read_batches("replica_pending", "seq bigint, ts timestamp, op string, db string, "
+                                                  "table_name string, image_json string")
+        p = p.withColumn("image", jsonv.parse("image_json")).withColumn("image_map", jsonv.as_object("image"))
+        k = with_keys(p, history.key_versions(changes)).where(F.col("key_json").isNotNull())
+        return once_per(k, "seq").select("db", "table_name", "key_json", "seq", "op",
+                                         F.col("image_json").alias("row_json"), F.col("seq").alias("name_seq"))
+
+    def _delta_rows(self, changes: DataFrame) -> DataFrame:
         deltas = self._read_batches("replica_delta", ", ".join([
             "db string", "table_name string", "key_json string", "seq bigint", "op string",
-            "row_json string", "name_seq bigint"]))
+            "row_json string", "name_seq bigint"])).unionByName(self._pending(changes))
         base = self._read_base()
-        rows = deltas.unionByName(base) if base is not None else deltas
-        rows = replica.with_final_names(rows, lineage.final_name_intervals(self.table_changes()), pos_col="name_seq")
+        return deltas.unionByName(base) if base is not None else deltas
+
+    def replica(self) -> DataFrame:
+        """Live rows: ``db, table_name, key_json, row_json, seq``."""
+        changes = self.table_changes()
+        rows = self._delta_rows(changes)
+        rows = replica.with_final_names(rows, lineage.final_name_intervals(changes), pos_col="name_seq")
         last = replica.latest_per_key(rows, replica.REPLICA_KEY, carry=["op", "row_json"])
         return last.where(F.col("op") != "d").select(*replica.REPLICA_KEY, "row_json", "seq")
 
@@ -127,8 +140,13 @@ class Replication:
             changes = self.table_changes()
             rows = envelope.row_changes(parsed).select("seq", "ts", "op", "db", "table_name", "image", "image_map")
             rows = capture.keep_captured(rows, self.config)
-            keyed = with_keys(rows, history.key_versions(changes))
-            keyed = once_per(keyed.where(F.col("key_json").isNotNull()).drop("image_map", "primary_key"), "seq")
+            keyed_all = with_keys(rows, history.key_versions(changes)).persist()
+            # Rows of tables the history does not describe yet (their DDL
+            # lands in a later batch) wait, unkeyed, until the read.
+            (keyed_all.where(F.col("primary_key").isNull())
+             .select("seq", "ts", "op", "db", "table_name", jsonv.to_text("image").alias("image_json"))
+             .write.mode("overwrite").parquet(self.target.batch_path("replica_pending", batch_id)))
+            keyed = once_per(keyed_all.where(F.col("key_json").isNotNull()).drop("image_map", "primary_key"), "seq")
             keyed = keyed.persist()
             last = replica.latest_per_key(keyed, replica.REPLICA_KEY, carry=["op", "image"])
             (last.select("db", "table_name", "key_json", "seq", "op",
@@ -144,6 +162,7 @@ class Replication:
                     self.notices.publish(msgs, "sync_table", write_id=f"{self.pipeline}-{batch_id}")
                 requests.unpersist()
             keyed.unpersist()
+            keyed_all.unpersist()
         finally:
             parsed.unpersist()
 
@@ -156,12 +175,8 @@ class Replication:
 
     def compact(self, version: str) -> None:
         """Write the current replica state (tombstones included) as a new base."""
-        deltas = self._read_batches("replica_delta", ", ".join([
-            "db string", "table_name string", "key_json string", "seq bigint", "op string",
-            "row_json string", "name_seq bigint"]))
-        base = self._read_base()
-        rows = deltas.unionByName(base) if base is not None else deltas
         changes = self.table_changes()
+        rows = self._delta_rows(changes)
         rows = replica.with_final_names(rows, lineage.final_name_intervals(changes), pos_col="name_seq")
         last = replica.latest_per_key(rows, replica.REPLICA_KEY, carry=["op", "row_json"])
         top = changes.agg(F.max("seq")).first()[0] or 0
