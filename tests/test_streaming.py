@@ -52,8 +52,24 @@ def test_stop_and_resume_equals_batch(spark, tmp_path):
     assert [r.reason for r in job.quarantine().collect()] == ["not_json"]
     assert notices.read("sync_table").count() > 0
 
-    # Replaying a finished batch rewrites the same outputs: nothing changes.
-    replay = spark.read.parquet(landing).where(F.col("seq") > stop)
-    job.process_batch(replay, 0)
+
+def test_replayed_batch_has_no_further_effect(spark, tmp_path):
+    src = land(spark, str(tmp_path / "src"), _log())
+    from tidemark.sources import tables
+    from tidemark.streaming.replication import Replication
+    job = Replication(spark, tables.sync_config(spark, src), tables.schema_baseline(spark, src), str(tmp_path / "t"),
+                      transport=FileLoadTransport(str(tmp_path / "loads")),
+                      notices=DirectoryTopic(spark, str(tmp_path / "topics")))
+    batch = spark.read.parquet(f"{src}/change_log.parquet")
+    job.process_batch(batch, 0)
+    first = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
+    labels = sorted(p.name for p in (tmp_path / "loads").iterdir())
+    n_notices = job.notices.read("sync_table").count()
+    job.process_batch(batch, 0)
     again = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
-    assert again == streamed
+    assert again == first
+    assert sorted(p.name for p in (tmp_path / "loads").iterdir()) == labels
+    assert job.notices.read("sync_table").count() == n_notices > 0
+    expected = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
+                for r in replicate.replicate(spark, src).collect()}
+    assert first == expected

@@ -27,7 +27,8 @@ def as_object(v: Column | str) -> Column:
 
 
 def is_object(v: Column | str) -> Column:
-    return as_object(v).isNotNull()
+    """True when the Variant is a JSON object (a cast to an empty struct succeeds)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def json_kind(v: Column | str) -> Column:

@@ -41,7 +41,7 @@ def parse_records(log: DataFrame) -> DataFrame:
     ``history_text`` (text historyRecord or NULL), ``op`` (text or NULL),
     ``op_is_text``, ``db``, ``table_name``, ``before``, ``after``, ``image``
     (after, before for d),
-    ``image_map`` (image as a map when it is an object), ``kind``
+    ``image_is_obj`` (the image is a JSON object), ``kind``
     (row / schema / rejected) and ``reason`` (NULL unless rejected).
     """
     rec = jsonv.parse(F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")))
@@ -60,14 +60,14 @@ def parse_records(log: DataFrame) -> DataFrame:
           .withColumn("after", jsonv.get("rec", "$.after"))
           .withColumn("image", F.when(F.col("op") == "d", F.col("before"))
                       .when(F.col("op").isin("c", "r", "u"), F.col("after")))
-          .withColumn("image_map", jsonv.as_object("image")))
+          .withColumn("image_is_obj", jsonv.is_object("image")))
     reason = (F.when(~F.col("is_obj"), F.lit("not_json"))
               .when(F.col("has_history") & F.col("history_text").isNull(), F.lit("bad_history"))
               .when(F.col("has_history"), F.lit(None).cast("string"))
               .when(F.col("op").isNull() | ~F.col("op").isin(*ROW_OPS), F.lit("unknown_op"))
               .when(F.coalesce(F.col("db"), F.lit("")) == "", F.lit("no_source"))
               .when(F.coalesce(F.col("table_name"), F.lit("")) == "", F.lit("no_source"))
-              .when(F.col("image_map").isNull(), F.lit("no_image")))
+              .when(~F.col("image_is_obj"), F.lit("no_image")))
     kind = (F.when(reason.isNotNull(), F.lit("rejected"))
             .when(F.col("has_history"), F.lit("schema"))
             .otherwise(F.lit("row")))

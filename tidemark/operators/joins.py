@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT, row_bound: int | None = None) -> DataFrame:
     """``broadcast(small)`` when it holds at most ``limit`` rows, else ``small``.
 
-    The count runs one job over ``small``; callers pass metadata-sized
-    DataFrames (already filtered and projected).
+    ``row_bound``, a proven upper bound on the rows of ``small`` (such as
+    the row count of the table it is derived from), skips the count;
+    otherwise one job counts ``small``.
     """
+    if row_bound is not None and row_bound <= limit:
+        return F.broadcast(small)
     n = small.limit(limit + 1).count()
     return F.broadcast(small) if n <= limit else small

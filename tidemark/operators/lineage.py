@@ -115,6 +115,9 @@ def final_name_intervals(changes: DataFrame) -> DataFrame:
     keep their name (no interval matches).  Drops do not move rows.
     """
     rn = renames(changes).withColumn("node_id", _node_id("seq", 1))
+    if rn.limit(1).count() == 0:
+        return changes.sparkSession.createDataFrame(
+            [], "db string, name string, lo_seq bigint, hi_seq bigint, final_name string")
     events = rn.select("db", F.col("from_name").alias("name"), "seq", "node_id")
     points = rn.select("node_id", "db", F.col("to_name").alias("name"), "seq")
     nodes = (rn.select("node_id").join(_first_after(points, events), "node_id", "left")

@@ -28,14 +28,15 @@ def latest_per_key(changes: DataFrame, keys: list[str], order: str = "seq", carr
 
 
 def with_final_names(changes: DataFrame, intervals: DataFrame, name_col: str = "table_name",
-                     pos_col: str = "seq") -> DataFrame:
+                     pos_col: str = "seq", row_bound: int | None = None) -> DataFrame:
     """Replace each change's table name by the name its rows carry after later renames.
 
     ``pos_col`` is the log position at which the row's name was last
     resolved (its own seq for raw changes); only renames after it apply.
     """
     iv = bounded_broadcast(intervals.select(
-        F.col("db").alias("_i_db"), F.col("name").alias("_i_name"), "lo_seq", "hi_seq", "final_name"))
+        F.col("db").alias("_i_db"), F.col("name").alias("_i_name"), "lo_seq", "hi_seq", "final_name"),
+        row_bound=row_bound)
     cond = ((F.col("db") == F.col("_i_db")) & (F.col(name_col) == F.col("_i_name"))
             & (F.col("lo_seq").isNull() | (F.col(pos_col) > F.col("lo_seq"))) & (F.col(pos_col) < F.col("hi_seq")))
     j = changes.join(iv, cond, "left")
@@ -43,7 +44,7 @@ def with_final_names(changes: DataFrame, intervals: DataFrame, name_col: str = "
             .drop("_i_db", "_i_name", "lo_seq", "hi_seq", "final_name"))
 
 
-def apply_changes(keyed: DataFrame, changes_meta: DataFrame | None = None) -> DataFrame:
+def apply_changes(keyed: DataFrame, changes_meta: DataFrame | None = None, meta_rows: int | None = None) -> DataFrame:
     """Live rows of keyed changes: ``db, table_name, key_json, row_json, seq``.
 
     ``keyed`` needs ``db, table_name, key_json, seq, op, image``.  When the
@@ -52,6 +53,6 @@ def apply_changes(keyed: DataFrame, changes_meta: DataFrame | None = None) -> Da
     """
     k = keyed.where(F.col("key_json").isNotNull())
     if changes_meta is not None:
-        k = with_final_names(k, lineage.final_name_intervals(changes_meta))
+        k = with_final_names(k, lineage.final_name_intervals(changes_meta), row_bound=meta_rows)
     last = latest_per_key(k, REPLICA_KEY, carry=["op", "image"])
     return last.where(F.col("op") != "d").select(*REPLICA_KEY, jsonv.to_text("image").alias("row_json"), "seq")

@@ -16,13 +16,18 @@ def parsed_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return envelope.parse_records(tables.change_log(spark, source_dir))
 
 
-def valid_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None) -> DataFrame:
-    """Valid row records, each seq once, projected to ``cols`` before the dedup shuffle."""
+def valid_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True) -> DataFrame:
+    """Valid row records projected to ``cols``, each seq once.
+
+    The projection happens before the dedup shuffle so only the needed
+    columns move.  ``dedup=False`` keeps redelivered copies, for callers
+    whose reduction is idempotent (latest change per key).
+    """
     rows = envelope.row_changes(parsed_log(spark, source_dir))
     if upto_seq is not None:
         rows = rows.where(F.col("seq") <= F.lit(upto_seq))
-    keep = list(dict.fromkeys(["seq", *cols]))
-    return once_per(rows.select(*keep), "seq")
+    rows = rows.select(*list(dict.fromkeys(["seq", *cols])))
+    return once_per(rows, "seq") if dedup else rows
 
 
 def table_changes(spark: SparkSession, source_dir: str, upto_seq=None) -> DataFrame:
@@ -46,16 +51,17 @@ def log_stats(spark: SparkSession, source_dir: str) -> tuple[int, int, int]:
     return lo or 0, hi or 0, n
 
 
-def with_keys(rows: DataFrame, versions: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, versions: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Attach each change's table key as of its position, and ``key_json``.
 
     Rows need ``db, table_name, seq, image_map``.  The key versions are
     broadcast after a size check; the range condition picks the version in
     force at the change.  Keyless tables get an empty key and NULL key_json.
+    ``row_bound`` bounds the versions' rows (the schema history's size).
     """
     v = bounded_broadcast(versions.select(
         F.col("db").alias("_v_db"), F.col("table_name").alias("_v_table"),
-        "from_seq", "to_seq", "primary_key"))
+        "from_seq", "to_seq", "primary_key"), row_bound=row_bound)
     cond = ((F.col("db") == F.col("_v_db")) & (F.col("table_name") == F.col("_v_table"))
             & (F.col("seq") >= F.col("from_seq"))
             & (F.col("to_seq").isNull() | (F.col("seq") < F.col("to_seq"))))
@@ -63,10 +69,16 @@ def with_keys(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return joined.withColumn("key_json", jsonv.key_json("image_map", F.coalesce("primary_key", F.array().cast("array<string>"))))
 
 
-def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None) -> DataFrame:
+def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True) -> DataFrame:
     """Valid row records with ``key_json`` (NULL for keyless tables)."""
     need = list(dict.fromkeys(["db", "table_name", "image", *cols]))
-    rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq)
+    rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq, dedup=dedup)
     rows = rows.withColumn("image_map", jsonv.as_object("image"))
-    versions = history.key_versions(table_changes(spark, source_dir, upto_seq=upto_seq))
-    return with_keys(rows, versions).drop("image_map")
+    changes = table_changes(spark, source_dir, upto_seq=upto_seq)
+    versions = history.key_versions(changes)
+    return with_keys(rows, versions, row_bound=history_rows(changes)).drop("image_map")
+
+
+def history_rows(changes: DataFrame) -> int:
+    """Rows of a (cached) schema history; every table derived from it is at most this large."""
+    return changes.count()

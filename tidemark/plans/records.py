@@ -43,7 +43,7 @@ def ddl_event_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def row_image_select(spark: SparkSession, source_dir: str) -> DataFrame:
     """The image each row record carries: before for d, after for c/r/u."""
     p = parsed_log(spark, source_dir).where(F.col("is_obj") & ~F.col("has_history") & F.col("op_is_text"))
-    img = F.when(F.col("image_map").isNotNull(), envelope.image_json())
+    img = F.when(F.col("image_is_obj"), envelope.image_json())
     return once_per(p.select("seq", "op", img.alias("image_json")), "seq")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv, temporal
 from tidemark.operators import capture, lineage, replica, sequence
-from tidemark.plans.common import keyed_rows, log_stats, table_changes
+from tidemark.plans.common import history_rows, keyed_rows, log_stats, table_changes
 from tidemark.sources import tables
 
 
@@ -26,14 +26,17 @@ def _captured(spark, source_dir, df, config=None):
 
 def replica_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest row per primary key of every keyed source table, deletes removed."""
-    keyed = keyed_rows(spark, source_dir, "op")
+    # The latest change per key is idempotent under redelivered copies, so
+    # the log is not deduplicated first (one shuffle fewer).
+    keyed = keyed_rows(spark, source_dir, "op", dedup=False)
     return replica.apply_changes(keyed)
 
 
 def replicate_rows(spark: SparkSession, source_dir: str, upto_seq=None, config: DataFrame | None = None) -> DataFrame:
     """Replica of captured keyed tables, renames followed, up to ``upto_seq``."""
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=upto_seq), config)
-    return replica.apply_changes(keyed, table_changes(spark, source_dir, upto_seq=upto_seq))
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=upto_seq, dedup=False), config)
+    changes = table_changes(spark, source_dir, upto_seq=upto_seq)
+    return replica.apply_changes(keyed, changes, history_rows(changes))
 
 
 def replica_as_of(spark: SparkSession, source_dir: str, as_of_seq: int | None = None) -> DataFrame:
@@ -170,9 +173,10 @@ def net_changes_between(spark: SparkSession, source_dir: str, from_seq: int | No
         from_seq = log_position(spark, source_dir, 0.25)
     if to_seq is None:
         to_seq = log_position(spark, source_dir, 0.75)
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq))
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq, dedup=False))
+    changes = table_changes(spark, source_dir, upto_seq=to_seq)
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
-                                     lineage.final_name_intervals(table_changes(spark, source_dir, upto_seq=to_seq)))
+                                     lineage.final_name_intervals(changes), row_bound=history_rows(changes))
     key = replica.REPLICA_KEY
     at_from = (replica.latest_per_key(keyed.where(F.col("seq") <= F.lit(from_seq)), key, carry=["op"])
                .select(*key, (F.col("op") != "d").alias("live_from")))

@@ -14,9 +14,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thin input at least one partition per core before CPU-heavy parsing.
+
+    A large log already splits into many more row groups than cores and is
+    left alone; a small file of few row groups would otherwise parse on a
+    couple of cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed change records: ``seq bigint, ts timestamp, value string``."""
-    return read_table(spark, source_dir, "change_log", ["seq", "ts", "value"])
+    return spread(read_table(spark, source_dir, "change_log", ["seq", "ts", "value"]))
 
 
 def schema_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,12 +42,12 @@ def sync_config(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def typed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded change records with typed ``before``/``after`` structs."""
-    return read_table(spark, source_dir, "typed_changes")
+    return spread(read_table(spark, source_dir, "typed_changes"))
 
 
 def topic_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kafka-shaped rows: key, value, topic, partition, offset, timestamp."""
-    return read_table(spark, source_dir, "topic_messages")
+    return spread(read_table(spark, source_dir, "topic_messages"))
 
 
 def once_per(df: DataFrame, *keys: str) -> DataFrame:

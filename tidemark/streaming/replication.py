@@ -138,7 +138,8 @@ class Replication:
             (envelope.schema_records(parsed).select("seq", "ts", "value", "history_text")
              .write.mode("overwrite").parquet(self.target.batch_path("schema_log", batch_id)))
             changes = self.table_changes()
-            rows = envelope.row_changes(parsed).select("seq", "ts", "op", "db", "table_name", "image", "image_map")
+            rows = (envelope.row_changes(parsed).select("seq", "ts", "op", "db", "table_name", "image")
+                    .withColumn("image_map", jsonv.as_object("image")))
             rows = capture.keep_captured(rows, self.config)
             keyed_all = with_keys(rows, history.key_versions(changes)).persist()
             # Rows of tables the history does not describe yet (their DDL
