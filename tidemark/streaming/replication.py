@@ -149,9 +149,13 @@ class Replication:
              .write.mode("overwrite").parquet(self.target.batch_path("replica_pending", batch_id)))
             keyed = once_per(keyed_all.where(F.col("key_json").isNotNull()).drop("image_map", "primary_key"), "seq")
             keyed = keyed.persist()
-            last = replica.latest_per_key(keyed, replica.REPLICA_KEY, carry=["op", "image"])
-            (last.select("db", "table_name", "key_json", "seq", "op",
-                         jsonv.to_text("image").alias("row_json"), F.col("seq").alias("name_seq"))
+            # Reduce under the names rows carry after the renames known now,
+            # and record that position: only later renames apply on read.
+            known = changes.agg(F.max("seq")).first()[0] or 0
+            named = replica.with_final_names(keyed, lineage.final_name_intervals(changes))
+            last = replica.latest_per_key(named, replica.REPLICA_KEY, carry=["op", "image"])
+            (last.select("db", "table_name", "key_json", "seq", "op", jsonv.to_text("image").alias("row_json"),
+                         F.greatest(F.col("seq"), F.lit(known)).cast("long").alias("name_seq"))
              .write.mode("overwrite").parquet(self.target.batch_path("replica_delta", batch_id)))
             if self.transport is not None or self.notices is not None:
                 requests = batching.load_requests(keyed, self.pipeline).persist()
