@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.types import column_target_type
 
-RENAME = r"(?i)^\s*RENAME\s+TABLE\s+(\S+)\s+TO\s+(\S+)"
+RENAME = r"(?i)^\s*RENAME\s+TABLE\s+([^\s,;]+)\s+TO\s+([^\s,;]+)"
 DROP_COLUMN = r"(?i)DROP\s+COLUMN"
 ADD_COLUMN = r"(?i)ADD\s+COLUMN\s+(`[^`]+`|[^\s,;]+)"
 MODIFY_COLUMN = r"(?i)MODIFY\s+COLUMN\s+(`[^`]+`|[^\s,;]+)"

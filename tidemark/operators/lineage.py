@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RENAME_DDL = r"(?i)^\s*RENAME\s+TABLE\s+(\S+)\s+TO\s+(\S+)"
+RENAME_DDL = r"(?i)^\s*RENAME\s+TABLE\s+([^\s,;]+)\s+TO\s+([^\s,;]+)"
 
 
 def _bare(name):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import sequence
+from tidemark.session import materialize
 from tidemark.plans.common import log_stats, valid_rows
 
 LATE_AFTER_S = 600
@@ -13,7 +14,7 @@ LATE_AFTER_S = 600
 
 def lateness(spark: SparkSession, source_dir: str, bucket_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Each valid row change's lateness: the log's largest ts so far minus its own ts, in seconds."""
-    rows = valid_rows(spark, source_dir, "ts", "db", "table_name").withColumn("_us", F.unix_micros("ts"))
+    rows = materialize(valid_rows(spark, source_dir, "ts", "db", "table_name").withColumn("_us", F.unix_micros("ts")))
     r = sequence.running_max(rows, "_us", out="_max_us", bucket_rows=bucket_rows,
                              bounds=log_stats(spark, source_dir))
     return r.withColumn("lateness_s", F.greatest(F.lit(0.0), (F.col("_max_us") - F.col("_us")) / F.lit(1e6))) \

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import jsonv, temporal
 from tidemark.operators import capture, lineage, replica, sequence
 from tidemark.plans.common import history_rows, keyed_rows, log_stats, table_changes
+from tidemark.session import materialize
 from tidemark.sources import tables
 
 
@@ -93,8 +94,8 @@ def distinct_keys_changed_approx(spark: SparkSession, source_dir: str) -> DataFr
 def before_image_gaps(spark: SparkSession, source_dir: str, hot_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Updates and deletes whose before image is not the key's previous after image."""
     rows = keyed_rows(spark, source_dir, "op", "before", "after").where(F.col("key_json").isNotNull())
-    rows = rows.select("seq", "db", "table_name", "key_json", "op",
-                       jsonv.to_text("before").alias("before_json"), jsonv.to_text("after").alias("after_json"))
+    rows = materialize(rows.select("seq", "db", "table_name", "key_json", "op",
+                                   jsonv.to_text("before").alias("before_json"), jsonv.to_text("after").alias("after_json")))
     n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op", "after_json"], hot_rows=hot_rows,
                            input_rows=log_stats(spark, source_dir)[2])
     gap = (F.when(F.col("prev_seq").isNull(), F.lit("no_previous"))
@@ -107,7 +108,7 @@ def before_image_gaps(spark: SparkSession, source_dir: str, hot_rows: int = sequ
 def replay_consistency_check(spark: SparkSession, source_dir: str, hot_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Changes that contradict the key's replayed state (insert on live, change on missing)."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op").where(F.col("key_json").isNotNull()))
-    rows = rows.select("seq", "db", "table_name", "key_json", "op")
+    rows = materialize(rows.select("seq", "db", "table_name", "key_json", "op"))
     n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op"], hot_rows=hot_rows,
                            input_rows=log_stats(spark, source_dir)[2])
     live = F.col("prev_op").isNotNull() & (F.col("prev_op") != "d")
@@ -120,11 +121,12 @@ def replay_consistency_check(spark: SparkSession, source_dir: str, hot_rows: int
 def scd2_history(spark: SparkSession, source_dir: str, hot_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Versioned history: one row per version of each key with its validity interval."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", "ts").where(F.col("key_json").isNotNull()))
-    rows = rows.select("seq", "ts", "db", "table_name", "key_json", "op", "image")
-    n = sequence.neighbour(rows.drop("image"), ["db", "table_name", "key_json"], ["op"], direction="next",
+    rows = materialize(rows.select("seq", "ts", "db", "table_name", "key_json", "op",
+                                   jsonv.to_text("image").alias("row_json")))
+    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op"], direction="next",
                            hot_rows=hot_rows, input_rows=log_stats(spark, source_dir)[2])
-    n = n.where(F.col("op") != "d").join(rows.select("seq", "image"), "seq")
-    return n.select("db", "table_name", "key_json", jsonv.to_text("image").alias("row_json"),
+    n = n.where(F.col("op") != "d")
+    return n.select("db", "table_name", "key_json", "row_json",
                     F.col("seq").alias("valid_from_seq"), F.col("ts").alias("valid_from_ts"),
                     F.col("next_seq").alias("valid_to_seq"),
                     F.coalesce(F.col("next_op") == "d", F.lit(False)).alias("deleted_after"))
