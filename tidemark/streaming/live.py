@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import envelope
 from tidemark.plans.monitoring import hourly_counts
 from tidemark.plans.typed import console_lines, print_lines, tail_feed
 from tidemark.streaming import fs
@@ -12,8 +13,18 @@ from tidemark.streaming import fs
 LATENESS = "2 hours"
 
 
+def valid_row_stream(log_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Valid row changes of a change-log stream, redeliveries dropped.
+
+    Copies of a record share its seq and ts, so dropping repeats within
+    the watermark keeps the dedup state bounded by event-time progress.
+    """
+    rows = envelope.row_changes(envelope.parse_records(log_stream)).select("seq", "ts", "op", "db", "table_name")
+    return rows.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
+
+
 def start_tail(spark: SparkSession, typed_stream: DataFrame, checkpoint: str, start_seq: int | None = None,
-               latest_seq: int | None = None):
+               latest_seq: int | None = None, available_now: bool = False):
     """Print the tail feed's lines to standard error, starting from the newest position.
 
     The start position is fixed once, on first start, and kept next to
@@ -24,24 +35,26 @@ def start_tail(spark: SparkSession, typed_stream: DataFrame, checkpoint: str, st
     saved = fs.read_text(spark, marker)
     if saved is not None:
         start_seq = int(saved)
-    elif start_seq is None:
-        start_seq = latest_seq if latest_seq is not None else -1
+    else:
+        if start_seq is None:
+            start_seq = latest_seq if latest_seq is not None else -1
         fs.write_text(spark, marker, str(start_seq))
     feed = tail_feed(typed_stream.where(F.col("seq") > F.lit(start_seq)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         print_lines(console_lines(batch))
-    return feed.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).start()
+    w = feed.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def start_hourly_counts(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Stream per-database hourly counts of row changes in event time.
 
-    A two-hour watermark bounds the state and accepts the lagging servers'
-    late rows; append mode emits each window once, when the watermark has
-    passed its end.
+    ``rows`` come from ``valid_row_stream``, whose two-hour watermark bounds
+    the state and accepts the lagging servers' late rows; append mode emits
+    each window once, when the watermark has passed its end.
     """
-    counts = hourly_counts(rows.withWatermark("ts", LATENESS))
+    counts = hourly_counts(rows)
     w = counts.writeStream.outputMode("append").format("parquet").option("path", sink) \
         .option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
