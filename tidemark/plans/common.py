@@ -12,20 +12,30 @@ from tidemark.sources import tables
 from tidemark.sources.tables import once_per
 
 
-def parsed_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return envelope.parse_records(tables.change_log(spark, source_dir))
+def log_between(spark: SparkSession, source_dir: str, after_seq=None, upto_seq=None) -> DataFrame:
+    """The landed log restricted to ``after_seq < seq <= upto_seq`` at the scan."""
+    log = tables.change_log(spark, source_dir)
+    if after_seq is not None:
+        log = log.where(F.col("seq") > F.lit(after_seq))
+    if upto_seq is not None:
+        log = log.where(F.col("seq") <= F.lit(upto_seq))
+    return log
 
 
-def valid_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True) -> DataFrame:
+def parsed_log(spark: SparkSession, source_dir: str, after_seq=None, upto_seq=None) -> DataFrame:
+    """Parsed records; position filters apply to the raw log, before parsing."""
+    return envelope.parse_records(log_between(spark, source_dir, after_seq, upto_seq))
+
+
+def valid_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True,
+               after_seq=None) -> DataFrame:
     """Valid row records projected to ``cols``, each seq once.
 
     The projection happens before the dedup shuffle so only the needed
     columns move.  ``dedup=False`` keeps redelivered copies, for callers
     whose reduction is idempotent (latest change per key).
     """
-    rows = envelope.row_changes(parsed_log(spark, source_dir))
-    if upto_seq is not None:
-        rows = rows.where(F.col("seq") <= F.lit(upto_seq))
+    rows = envelope.row_changes(parsed_log(spark, source_dir, after_seq, upto_seq))
     rows = rows.select(*list(dict.fromkeys(["seq", *cols])))
     return once_per(rows, "seq") if dedup else rows
 
@@ -37,10 +47,7 @@ def table_changes(spark: SparkSession, source_dir: str, upto_seq=None) -> DataFr
     used by several joins of one job, so it is cached once instead of
     re-deriving it from the log for each use.
     """
-    log = tables.change_log(spark, source_dir)
-    if upto_seq is not None:
-        log = log.where(F.col("seq") <= F.lit(upto_seq))
-    recs = history.schema_log(tables.schema_baseline(spark, source_dir), log)
+    recs = history.schema_log(tables.schema_baseline(spark, source_dir), log_between(spark, source_dir, None, upto_seq))
     return history.table_changes(recs).cache()
 
 
@@ -69,10 +76,15 @@ def with_keys(rows: DataFrame, versions: DataFrame, row_bound: int | None = None
     return joined.withColumn("key_json", jsonv.key_json("image_map", F.coalesce("primary_key", F.array().cast("array<string>"))))
 
 
-def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True) -> DataFrame:
-    """Valid row records with ``key_json`` (NULL for keyless tables)."""
+def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True,
+               after_seq=None) -> DataFrame:
+    """Valid row records with ``key_json`` (NULL for keyless tables).
+
+    Keys come from the whole schema history up to ``upto_seq``, so rows
+    after ``after_seq`` still see the key declared before it.
+    """
     need = list(dict.fromkeys(["db", "table_name", "image", *cols]))
-    rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq, dedup=dedup)
+    rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq, dedup=dedup, after_seq=after_seq)
     rows = rows.withColumn("image_map", jsonv.as_object("image"))
     changes = table_changes(spark, source_dir, upto_seq=upto_seq)
     versions = history.key_versions(changes)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv, temporal
 from tidemark.operators import capture, envelope
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.plans.common import parsed_log, table_changes, valid_rows
 from tidemark.sources import tables
 from tidemark.sources.tables import once_per
@@ -124,7 +125,7 @@ def capture_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                .select(F.col("member_id").alias("db")).distinct())
     cap = capture.captured_databases(config).select(F.col("db").alias("_cap"))
     dbs = members.join(rows, "db", "full").join(sch, "db", "full")
-    return (dbs.join(F.broadcast(cap), F.col("db") == F.col("_cap"), "left")
+    return (dbs.join(bounded_broadcast(cap), F.col("db") == F.col("_cap"), "left")
             .select("db", F.col("_cap").isNotNull().alias("captured"),
                     F.coalesce("row_changes", F.lit(0)).cast("long").alias("row_changes"),
                     F.coalesce("schema_changes", F.lit(0)).cast("long").alias("schema_changes")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv, temporal
 from tidemark.operators import capture, lineage, replica, sequence
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.plans.common import history_rows, keyed_rows, log_stats, table_changes
 from tidemark.session import materialize
 from tidemark.sources import tables
@@ -69,7 +70,7 @@ def changelog_latest(spark: SparkSession, source_dir: str, start_seq: int | None
     """Changes after ``start_seq`` (default: median position), no snapshot rows."""
     if start_seq is None:
         start_seq = log_position(spark, source_dir, 0.5)
-    rows = keyed_rows(spark, source_dir, "op").where((F.col("seq") > F.lit(start_seq)) & (F.col("op") != "r"))
+    rows = keyed_rows(spark, source_dir, "op", after_seq=start_seq).where(F.col("op") != "r")
     rows = _captured(spark, source_dir, rows)
     return rows.select("seq", "db", "table_name", "op", "key_json")
 
@@ -208,4 +209,4 @@ def new_table_backfill(spark: SparkSession, source_dir: str, added: tuple[str, .
     new = spark.createDataFrame([(a,) for a in added], "db string").join(
         known, F.col("db") == F.col("_known"), "left_anti")
     rows = replicate_rows(spark, source_dir, config=capture.with_added(config, list(added)))
-    return rows.join(F.broadcast(new), "db", "left_semi")
+    return rows.join(bounded_broadcast(new, row_bound=len(added)), "db", "left_semi")
