@@ -118,3 +118,16 @@ def test_schema_drift_rows(spark, tmp_path):
     folder = _land(spark, str(tmp_path), rows)
     drift = [(r.seq, r.extra_fields, r.missing_columns) for r in schema.schema_drift_rows(spark, folder).collect()]
     assert drift == [(4, ["memo"], ["note"])]
+
+
+def test_load_sizes_and_freshness(spark, tmp_path):
+    from tidemark.plans import replica
+    folder = _land(spark, str(tmp_path), _log())
+    sizes = {(r.day, r.db, r.table_name): r for r in loads.load_request_sizes(spark, folder).collect()}
+    reqs = loads.load_requests(spark, folder).collect()
+    total = sum(len(r.body.encode()) for r in reqs)
+    assert sum(r.body_bytes for r in sizes.values()) == total
+    assert sum(r.n_requests for r in sizes.values()) == len(reqs)
+    fresh = {(r.db, r.table_name): r for r in replica.replica_freshness(spark, folder).collect()}
+    assert set(fresh) == {("shop_0", "t")}
+    assert fresh[("shop_0", "t")].last_seq == 9 and fresh[("shop_0", "t")].lag_s == 3601.2

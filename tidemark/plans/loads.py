@@ -59,3 +59,17 @@ FROM valid GROUP BY ALL
 
 
 KEYED_TUMBLING_WINDOW_SQL = _window_summary_sql()
+
+
+def load_request_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bulk-load volume per UTC day and table: requests, rows and body bytes.
+
+    Sizes the one-second batching window and flags tables whose loads
+    grow toward the target's per-request memory limit.
+    """
+    from tidemark.functions import temporal
+    req = load_requests(spark, source_dir)
+    return (req.groupBy(temporal.utc_date("window_start").alias("day"), "db", "table_name")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.sum("row_count").alias("n_rows"),
+                 F.sum(F.octet_length("body")).cast("long").alias("body_bytes"),
+                 F.max(F.octet_length("body")).cast("long").alias("max_body_bytes")))
