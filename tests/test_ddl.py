@@ -16,7 +16,8 @@ AFTER_MODIFY = [column("balance", "DECIMAL", 18, 4), column("id", "BIGINT", 20),
 @pytest.fixture(scope="module")
 def ddl_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("ddl"))
-    alter = lambda cols: [table_change("ALTER", "shop_0", "account", ["id"], cols)]
+    def alter(cols):
+        return [table_change("ALTER", "shop_0", "account", ["id"], cols)]
     log = [
         (10, schema_record("shop_0", "CREATE TABLE account (...)",
                            [table_change("CREATE", "shop_0", "account", ["id"], ACCOUNT_COLUMNS)])),

@@ -51,7 +51,8 @@ def test_old_change_replayed_after_delete_stays_deleted(spark, tmp_path):
 
 
 def test_renames_move_rows_and_names_can_be_reused(spark, tmp_path):
-    create = lambda name: [table_change("CREATE", "shop_0", name, ["id"], [])]
+    def create(name):
+        return [table_change("CREATE", "shop_0", name, ["id"], [])]
     log = [
         (1, schema_record("shop_0", "CREATE TABLE a (...)", create("a"))),
         (2, row_record("c", "shop_0", "a", after={"id": 1})),

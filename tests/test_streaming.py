@@ -11,7 +11,8 @@ from tidemark.streaming.sinks import DirectoryTopic, FileLoadTransport
 
 
 def _log():
-    create = lambda name, pk: [table_change("CREATE", "shop_0", name, pk, [])]
+    def create(name, pk):
+        return [table_change("CREATE", "shop_0", name, pk, [])]
     log = [(1, schema_record("shop_0", "CREATE TABLE a (...)", create("a", ["id"]))),
            (2, schema_record("shop_9", "CREATE TABLE a (...)", [table_change("CREATE", "shop_9", "a", ["id"], [])]))]
     seq = 10

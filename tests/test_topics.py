@@ -13,7 +13,8 @@ SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint,
 
 
 def _msg(key, value, partition, offset, minute, topic="binlog.shop_0.orders"):
-    enc = lambda x: None if x is None else (x if isinstance(x, bytes) else x.encode())
+    def enc(x):
+        return None if x is None else (x if isinstance(x, bytes) else x.encode())
     return (enc(key), enc(value), topic, partition, offset, dt.datetime(2026, 3, 2, 0, minute), 0)
 
 
@@ -28,7 +29,8 @@ def _change(op, order_id, state):
 
 @pytest.fixture()
 def topic_dir(spark, tmp_path):
-    k = lambda i: json.dumps({"order_id": i})
+    def k(i):
+        return json.dumps({"order_id": i})
     rows = [
         _msg(k(1), _change("c", 1, "new"), 0, 0, 1),
         _msg(k(1), _change("u", 1, "paid"), 0, 5, 2),
