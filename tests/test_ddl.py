@@ -110,3 +110,28 @@ def test_schema_apply_and_lineage(spark, ddl_dir):
                for r in schema.table_rename_lineage(spark, ddl_dir).collect()}
     assert lineage["account"] == (1, "member", False)
     assert lineage["audit"] == (0, "audit", True)
+
+
+class _RecordingTarget:
+    """A stand-in target that keeps executed statements in a file and refuses DROP COLUMN."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def execute(self, sql):
+        if "DROP COLUMN" in sql:
+            raise RuntimeError("refused")
+        with open(self.path, "a", encoding="utf-8") as f:
+            f.write(sql + "\n")
+
+
+def test_statements_run_in_order_and_failures_are_reported(spark, ddl_dir, tmp_path):
+    from tidemark.streaming.sinks import apply_statements_to_target
+    log = str(tmp_path / "executed.sql")
+    report = apply_statements_to_target(schema.schema_sync(spark, ddl_dir, with_index=True),
+                                        lambda: _RecordingTarget(log)).collect()
+    assert [r.seq for r in report] == sorted(r.seq for r in report)
+    assert {r.seq: r.ok for r in report} == {10: True, 11: True, 12: False, 13: True, 14: True, 22: True}
+    with open(log, encoding="utf-8") as f:
+        executed = f.read().splitlines()
+    assert executed[0].startswith("CREATE TABLE IF NOT EXISTS shop_0.account") and len(executed) == 5

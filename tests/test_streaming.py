@@ -50,6 +50,8 @@ def test_stop_and_resume_equals_batch(spark, tmp_path):
              for r in replicate.replicate(spark, src).collect()}
     assert streamed == batch
     assert {t for t, _ in streamed} == {"a_old", "a"}
+    job.write_replicas(str(tmp_path / "published"))
+    assert sorted(p.name for p in (tmp_path / "published" / "db=shop_0").iterdir()) == ["table_name=a", "table_name=a_old"]
     assert [r.reason for r in job.quarantine().collect()] == ["not_json"]
     assert notices.read("sync_table").count() > 0
 

@@ -38,7 +38,9 @@ def batch_split_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_requests(spark: SparkSession, source_dir: str, config: DataFrame | None = None) -> DataFrame:
     """Bulk-load requests for captured keyed tables, one per window, table and tag."""
     config = config if config is not None else tables.sync_config(spark, source_dir)
-    keyed = capture.keep_captured(keyed_rows(spark, source_dir, "ts", "op"), config)
+    # Only the last change per key and window counts, which redelivered
+    # copies cannot change: no dedup shuffle is needed first.
+    keyed = capture.keep_captured(keyed_rows(spark, source_dir, "ts", "op", dedup=False), config)
     return batching.load_requests(keyed)
 
 

@@ -84,12 +84,14 @@ def ddl_dead_letter(spark: SparkSession, source_dir: str) -> DataFrame:
     return t.select("seq", "change_index", "reason", F.col("value").alias("record"))
 
 
-def schema_sync(spark: SparkSession, source_dir: str, config: DataFrame | None = None) -> DataFrame:
+def schema_sync(spark: SparkSession, source_dir: str, config: DataFrame | None = None,
+                with_index: bool = False) -> DataFrame:
     """Captured databases' schema changes as target statements or dead letters, in log order."""
     t = _translated(spark, source_dir).withColumn("rec_db", ddl.record_database())
     config = config if config is not None else tables.sync_config(spark, source_dir)
     t = capture.keep_captured(t, config, "rec_db")
-    return t.select("seq", F.col("rec_db").alias("db"),
+    extra = ["change_index"] if with_index else []
+    return t.select("seq", *extra, F.col("rec_db").alias("db"),
                     F.when(F.col("change_index").isNotNull(), F.col("table_name")).alias("table_name"),
                     "statement", "reason")
 

@@ -123,6 +123,15 @@ class Replication:
         last = replica.latest_per_key(rows, replica.REPLICA_KEY, carry=["op", "row_json"])
         return last.where(F.col("op") != "d").select(*replica.REPLICA_KEY, "row_json", "seq")
 
+    def write_replicas(self, path: str) -> None:
+        """Publish the current replica as one table per source table.
+
+        Rows land under ``db=<db>/table_name=<table>/``; each folder is one
+        replica table.  Writing replaces the whole published copy, so a
+        repeated publish leaves it unchanged.
+        """
+        self.replica().write.mode("overwrite").partitionBy("db", "table_name").parquet(path)
+
     def _read_base(self):
         marker = fs.read_text(self.spark, self.target.path("base/_CURRENT"))
         if not marker:

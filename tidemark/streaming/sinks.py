@@ -136,3 +136,44 @@ def send_loads(requests: DataFrame, transport) -> None:
         for r in rows:
             transport.send(r.path, r.label, r.merge_type, r.body)
     requests.select("path", "label", "merge_type", "body").foreachPartition(run)
+
+
+STATEMENT_REPORT = "db string, seq long, change_index int, statement string, ok boolean, message string"
+
+
+def apply_statements_to_target(statements: DataFrame, connect) -> DataFrame:
+    """Run target statements in log order against an external target and report each outcome.
+
+    ``statements`` holds ``db, seq, change_index, statement`` (for example
+    ``schema_sync`` output without dead letters).  Statements of one
+    database run in seq order inside one task, databases in parallel;
+    ``connect()`` is called once per task and returns an object with
+    ``execute(sql)`` (a DB-API cursor or a thin wrapper around one).  A
+    failing statement is reported with its error and the rest continue.
+    The returned DataFrame is lazy: the statements run when it is written
+    or collected, once per action, so persist or write it once.
+    """
+    import pandas as pd
+
+    def run(batches):
+        target = connect()
+        for pdf in batches:
+            ok, msg = [], []
+            for sql in pdf["statement"]:
+                try:
+                    target.execute(sql)
+                    ok.append(True)
+                    msg.append(None)
+                except Exception as err:
+                    ok.append(False)
+                    msg.append(str(err)[:1000])
+            yield pdf.assign(ok=ok, message=msg)[["db", "seq", "change_index", "statement", "ok", "message"]]
+        close = getattr(target, "close", None)
+        if close:
+            close()
+        yield pd.DataFrame(columns=["db", "seq", "change_index", "statement", "ok", "message"])
+
+    todo = (statements.where(F.col("statement").isNotNull())
+            .select("db", F.col("seq").cast("long"), F.col("change_index").cast("int"), "statement")
+            .repartition("db").sortWithinPartitions("db", "seq", "change_index"))
+    return todo.mapInPandas(run, STATEMENT_REPORT)
