@@ -130,4 +130,5 @@ def test_load_sizes_and_freshness(spark, tmp_path):
     assert sum(r.n_requests for r in sizes.values()) == len(reqs)
     fresh = {(r.db, r.table_name): r for r in replica.replica_freshness(spark, folder).collect()}
     assert set(fresh) == {("shop_0", "t")}
-    assert fresh[("shop_0", "t")].last_seq == 9 and fresh[("shop_0", "t")].lag_s == 3601.2
+    # The newest replicated change is seq 6 at 0.9 s; the last applied one (seq 9) is an hour older.
+    assert fresh[("shop_0", "t")].last_seq == 9 and fresh[("shop_0", "t")].lag_s == 3600.9

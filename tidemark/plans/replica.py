@@ -213,19 +213,21 @@ def new_table_backfill(spark: SparkSession, source_dir: str, added: tuple[str, .
 
 
 def replica_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per replicated table: its last applied change and how far it trails the log head.
+    """Per replicated table: its last applied change and how far it trails the newest one.
 
     ``db, table_name`` (current name), ``last_seq`` and ``last_ts`` of the
     newest change applied to the table, and ``lag_s``, the seconds between
-    that change and the newest valid row change in the whole log.  A table
-    whose source went quiet or whose capture stalled shows a growing lag.
+    that change and the newest change applied to any replicated table.  A
+    table whose source went quiet or whose capture stalled shows a growing
+    lag.  The head comes from the per-table summary, not a second pass.
     """
+    from pyspark.sql import Window
     keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "ts", dedup=False))
     changes = table_changes(spark, source_dir)
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
                                      lineage.final_name_intervals(changes), row_bound=history_rows(changes))
-    per = keyed.groupBy("db", "table_name").agg(F.max("seq").alias("last_seq"), F.max_by("ts", "seq").alias("last_ts"))
-    head = keyed_rows(spark, source_dir, "ts", dedup=False).agg(F.max("ts")).first()[0]
+    per = keyed.groupBy("db", "table_name").agg(F.max("seq").alias("last_seq"), F.max_by("ts", "seq").alias("last_ts"),
+                                                F.max("ts").alias("_newest"))
+    head = F.max("_newest").over(Window.partitionBy())
     return per.select("db", "table_name", "last_seq", "last_ts",
-                      ((F.unix_micros(F.lit(head).cast("timestamp")) - F.unix_micros("last_ts")) / F.lit(1e6))
-                      .alias("lag_s"))
+                      ((F.unix_micros(head) - F.unix_micros("last_ts")) / F.lit(1e6)).alias("lag_s"))
