@@ -85,3 +85,25 @@ def test_composite_keys_and_keyless_tables(spark, tmp_path):
     keys = {r.seq: r.key_json for r in replica.changelog_initial(spark, folder).collect()}
     assert keys == {3: "[5000003,2]", 4: None, 5: None}
     assert [r.key_json for r in replica.replica_apply(spark, folder).collect()] == ["[5000003,2]"]
+
+
+def test_long_rename_chains(spark, tmp_path):
+    def rename(seq, a, b):
+        return (seq, schema_record("shop_0", f"RENAME TABLE `{a}` TO `{b}`",
+                                   [table_change("ALTER", "shop_0", b, ["id"], [])]))
+
+    def create(seq, name):
+        return (seq, schema_record("shop_0", f"CREATE TABLE {name} (...)",
+                                   [table_change("CREATE", "shop_0", name, ["id"], [])]))
+    log = [create(1, "t"), (2, row_record("c", "shop_0", "t", after={"id": 1})),
+           rename(3, "t", "t1"), rename(4, "t1", "t2"), rename(5, "t2", "t3"), rename(6, "t3", "t4"),
+           rename(7, "t4", "t5"), create(8, "t"), (9, row_record("c", "shop_0", "t", after={"id": 2})),
+           rename(10, "t", "u"), create(11, "t"), (12, schema_record("shop_0", "DROP TABLE t",
+                                                                     [table_change("DROP", "shop_0", "t")]))]
+    folder = land(spark, str(tmp_path), log)
+    got = {(r.table_name, r.key_json) for r in replicate.replicate(spark, folder).collect()}
+    assert got == {("t5", "[1]"), ("u", "[2]")}
+    from tidemark.plans import schema
+    lineage = {r.created_seq: (r.renames, r.final_name, r.dropped)
+               for r in schema.table_rename_lineage(spark, folder).collect()}
+    assert lineage == {1: (5, "t5", False), 8: (1, "u", False), 11: (0, "t", True)}
