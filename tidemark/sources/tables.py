@@ -21,8 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
     left alone; a small file of few row groups would otherwise parse on a
     couple of cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan their own splits.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def change_log(spark: SparkSession, source_dir: str) -> DataFrame:
