@@ -76,3 +76,18 @@ def test_replayed_batch_has_no_further_effect(spark, tmp_path):
     expected = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
                 for r in replicate.replicate(spark, src).collect()}
     assert first == expected
+
+
+def test_compaction_keeps_the_replica(spark, tmp_path):
+    src = land(spark, str(tmp_path / "src"), _log())
+    from tidemark.sources import tables
+    from tidemark.streaming.replication import Replication
+    job = Replication(spark, tables.sync_config(spark, src), tables.schema_baseline(spark, src), str(tmp_path / "t"))
+    log = spark.read.parquet(f"{src}/change_log.parquet")
+    job.process_batch(log.where(F.col("seq") <= 120), 0)
+    job.compact("v1")
+    job.process_batch(log.where(F.col("seq") > 120), 1)
+    got = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
+    expected = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
+                for r in replicate.replicate(spark, src).collect()}
+    assert got == expected

@@ -72,11 +72,18 @@ class Replication:
         self.pipeline = pipeline
 
     # -- reads -----------------------------------------------------------
-    def _read_batches(self, name: str, schema: str) -> DataFrame:
+    def _batch_ids(self, name: str) -> list[int]:
+        return [int(c.split("=", 1)[1]) for c in fs.children(self.spark, self.target.path(name))
+                if c.startswith("batch_id=")]
+
+    def _read_batches(self, name: str, schema: str, after_batch: int | None = None) -> DataFrame:
         path = self.target.path(name)
-        if not [c for c in fs.children(self.spark, path) if c.startswith("batch_id=")]:
+        if not self._batch_ids(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
+        df = self.spark.read.schema(schema + ", batch_id bigint").parquet(path)
+        if after_batch is not None:
+            df = df.where(F.col("batch_id") > F.lit(after_batch))
+        return df.drop("batch_id")
 
     def schema_records(self) -> DataFrame:
         logged = self._read_batches("schema_log", "seq bigint, ts timestamp, value string, history_text string")
@@ -109,10 +116,11 @@ class Replication:
                                          F.col("image_json").alias("row_json"), F.col("seq").alias("name_seq"))
 
     def _delta_rows(self, changes: DataFrame) -> DataFrame:
+        """Base rows plus the deltas written after it (older batch folders are pruned)."""
+        base, covered = self._read_base()
         deltas = self._read_batches("replica_delta", ", ".join([
             "db string", "table_name string", "key_json string", "seq bigint", "op string",
-            "row_json string", "name_seq bigint"])).unionByName(self._pending(changes))
-        base = self._read_base()
+            "row_json string", "name_seq bigint"]), after_batch=covered).unionByName(self._pending(changes))
         return deltas.unionByName(base) if base is not None else deltas
 
     def replica(self) -> DataFrame:
@@ -133,10 +141,12 @@ class Replication:
         self.replica().write.mode("overwrite").partitionBy("db", "table_name").parquet(path)
 
     def _read_base(self):
+        """The current base and the last batch id it covers, or (None, None)."""
         marker = fs.read_text(self.spark, self.target.path("base/_CURRENT"))
         if not marker:
-            return None
-        return self.spark.read.parquet(self.target.path(f"base/{marker.strip()}"))
+            return None, None
+        version, covered = marker.split()
+        return self.spark.read.parquet(self.target.path(f"base/{version}")), int(covered)
 
     # -- per batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -188,7 +198,16 @@ class Replication:
         return w.start()
 
     def compact(self, version: str) -> None:
-        """Write the current replica state (tombstones included) as a new base."""
+        """Write the current replica state (tombstones included) as a new base.
+
+        Run it between batches.  Later reads take the base plus only the
+        deltas of batches after it; rows still waiting for their table's
+        schema stay in the pending folders and are read as before.
+        """
+        current = fs.read_text(self.spark, self.target.path("base/_CURRENT"))
+        if current and current.split()[0] == version:
+            raise ValueError(f"base {version} is the one being read; choose a new version name")
+        covered = max(self._batch_ids("replica_delta"), default=-1)
         changes = self.table_changes()
         rows = self._delta_rows(changes)
         rows = replica.with_final_names(rows, lineage.final_name_intervals(changes), pos_col="name_seq")
@@ -196,7 +215,7 @@ class Replication:
         top = changes.agg(F.max("seq")).first()[0] or 0
         (last.withColumn("name_seq", F.lit(top).cast("long")).select(*DELTA_COLUMNS)
          .write.mode("overwrite").parquet(self.target.path(f"base/{version}")))
-        fs.write_text(self.spark, self.target.path("base/_CURRENT"), version)
+        fs.write_text(self.spark, self.target.path("base/_CURRENT"), f"{version} {covered}")
 
 
 def read_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
