@@ -132,3 +132,10 @@ def test_load_sizes_and_freshness(spark, tmp_path):
     assert set(fresh) == {("shop_0", "t")}
     # The newest replicated change is seq 6 at 0.9 s; the last applied one (seq 9) is an hour older.
     assert fresh[("shop_0", "t")].last_seq == 9 and fresh[("shop_0", "t")].lag_s == 3600.9
+
+
+def test_split_numbering_with_hot_seconds_equals_plain(spark, data_dir):
+    sf = f"{data_dir}/sf0.01"
+    plain = {(r.window_start, r.piece_no): r.piece for r in loads.batch_split_validate(spark, sf).collect()}
+    bucketed = {(r.window_start, r.piece_no): r.piece for r in loads.batch_split_validate(spark, sf, hot_rows=2).collect()}
+    assert bucketed == plain

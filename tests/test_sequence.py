@@ -45,3 +45,11 @@ def test_running_max_matches_brute_force(spark):
         best = v if best is None else max(best, v)
         want[s] = best
     assert got == want
+
+
+def test_position_within_matches_row_number(spark):
+    df = _data(spark, seed=11, n=300).withColumn("i", F.col("v") % 3)
+    w = Window.partitionBy("k").orderBy("seq", "i")
+    want = {(r.k, r.seq, r.i): r.p for r in df.select("k", "seq", "i", F.row_number().over(w).alias("p")).collect()}
+    got = sequence.position_within(df, ["k"], "seq", tie="i", out="p", hot_rows=15, input_rows=300)
+    assert {(r.k, r.seq, r.i): r.p for r in got.collect()} == want

@@ -48,20 +48,22 @@ def json_array_batches(records: DataFrame, group: list[str] = GROUP) -> DataFram
     return g.withColumn("body", F.concat(F.lit("["), F.array_join("_rows", ","), F.lit("]"))).drop("_rows")
 
 
-def split_pieces(log: DataFrame, window_seconds: int = 1) -> DataFrame:
+def split_pieces(log: DataFrame, window_seconds: int = 1, hot_rows: int | None = None,
+                 input_rows: int | None = None) -> DataFrame:
     """Pieces of per-window delimited payloads of raw record texts.
 
     The payload of a window is its records' texts in seq order joined by
     the delimiter; splitting it equals splitting each text and numbering
     the pieces through the window, which is what this computes without
-    materialising the payload.
+    materialising the payload.  Numbering is skew-safe: a second holding a
+    large share of the log is numbered in seq ranges.
     """
-    from pyspark.sql import Window
+    from tidemark.operators import sequence
     w = log.withColumn("window_start", temporal.truncate_utc("ts", window_seconds))
     w = w.select("window_start", "seq", F.posexplode(F.split(F.coalesce("value", F.lit("")), DELIMITER, -1))
                  .alias("i", "piece"))
-    order = Window.partitionBy("window_start").orderBy("seq", "i")
-    w = w.withColumn("piece_no", F.row_number().over(order).cast("int"))
+    w = sequence.position_within(w, ["window_start"], "seq", tie="i", out="piece_no",
+                                 hot_rows=hot_rows or sequence.HOT_ROWS, input_rows=input_rows)
     valid = jsonv.is_object(jsonv.parse(F.when(F.col("piece").rlike(r"^\s*\{"), F.col("piece"))))
     return w.select("window_start", "piece_no", "piece", valid.alias("valid"))
 

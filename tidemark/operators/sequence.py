@@ -91,3 +91,34 @@ def running_max(df: DataFrame, value: str, order: str = "seq", out: str = "runni
     b = b.withColumn("_within", F.max(value).over(w)).join(_small(per, n // max(1, bucket_rows) + 1), "_bucket", "left")
     return (b.withColumn(out, F.greatest(F.col("_within"), F.col("_before")))
             .drop("_bucket", "_within", "_before"))
+
+
+def position_within(df: DataFrame, keys: list[str], order: str = "seq", tie: str | None = None,
+                    out: str = "position", hot_rows: int = HOT_ROWS, input_rows: int | None = None) -> DataFrame:
+    """1-based position of each row within its key, ordered by ``order`` (then ``tie``).
+
+    Keys holding more than ``hot_rows`` rows are cut into contiguous
+    ``order`` ranges; each range is numbered on its own and offset by the
+    row count of the earlier ranges of its key, taken from a small
+    per-range summary of the hot keys only.  Rows sharing an ``order``
+    value stay in one range.
+    """
+    bound = None if input_rows is None else 2 * (input_rows // max(1, hot_rows) + 1)
+    hot = (df.groupBy(*keys)
+           .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+           .where(F.col("_n") > hot_rows)
+           .withColumn("_width", F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / hot_rows)))
+           .select(*keys, "_lo", "_width"))
+    b = (df.join(_small(hot, bound), keys, "left")
+         .withColumn("_hot", F.col("_lo").isNotNull())
+         .withColumn("_bucket", F.when(F.col("_hot"), F.floor((F.col(order) - F.col("_lo")) / F.col("_width")))
+                     .otherwise(F.lit(0)).cast("long"))
+         .drop("_lo", "_width"))
+    sort = [order] + ([tie] if tie else [])
+    b = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*sort)))
+    sizes = b.where("_hot").groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    b = b.join(_small(offsets, bound), [*keys, "_bucket"], "left")
+    return (b.withColumn(out, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
+            .drop("_hot", "_bucket", "_local", "_offset"))

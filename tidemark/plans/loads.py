@@ -30,9 +30,9 @@ def batch_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
     return batching.json_array_batches(_records(spark, source_dir))
 
 
-def batch_split_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+def batch_split_validate(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Pieces of per-second payloads, flagged valid when they are JSON objects."""
-    return batching.split_pieces(once_per(tables.change_log(spark, source_dir), "seq"))
+    return batching.split_pieces(once_per(tables.change_log(spark, source_dir), "seq"), hot_rows=hot_rows)
 
 
 def load_requests(spark: SparkSession, source_dir: str, config: DataFrame | None = None) -> DataFrame:
