@@ -54,3 +54,27 @@ def test_server_wall_clock_to_instant(spark):
     out = df.select(F.unix_micros(temporal.wall_clock_in_zone(wall, "Asia/Shanghai")).alias("m")).collect()
     # Shanghai is UTC+8 at these instants: the instant is eight hours before the wall clock.
     assert [r.m for r in out] == [1772438400102000 - 8 * 3600 * 10**6, -8 * 3600 * 10**6, -1000 - 8 * 3600 * 10**6]
+
+
+def test_jobs_do_not_depend_on_session_zone(spark, data_dir):
+    from tidemark.plans import loads, monitoring, records, typed
+    sf = f"{data_dir}/sf0.001"
+    jobs = [records.change_counts_daily, monitoring.hourly_change_counts, loads.load_requests, typed.tail,
+            records.server_zone_to_utc]
+
+    def run():
+        out = []
+        for job in jobs:
+            df = job(spark, sf)
+            # Compare instants as epoch microseconds: rendering them depends on the zone, they do not.
+            cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+            out.append(sorted(map(tuple, df.select(*cols).collect()), key=repr))
+        return out
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -83,7 +83,7 @@ def load_requests(keyed: DataFrame, pipeline: str = "tidemark", window_seconds:
     group = ["window_start", "db", "table_name", "merge_type"]
     g = last.groupBy(*group).agg(F.count(F.lit(1)).alias("row_count"),
                                  _ordered_texts(jsonv.to_text("image")).alias("_rows"))
-    ident = F.concat_ws("|", F.lit(pipeline), F.date_format("window_start", "yyyyMMddHHmmss"),
+    ident = F.concat_ws("|", F.lit(pipeline), F.unix_micros("window_start").cast("string"),
                         F.col("db"), F.col("table_name"), F.col("merge_type"))
     return g.select(*group, "row_count",
                     F.concat(F.lit("["), F.array_join("_rows", ","), F.lit("]")).alias("body"),
