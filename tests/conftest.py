@@ -18,6 +18,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tidemark-tests-")
     s = (SparkSession.builder.master("local[4]").appName("tidemark-tests")
          .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.driver.memory", "6g")
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", f"{scratch}/checkpoint")

@@ -42,12 +42,14 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Returns ``node_id, last_id, total``: the chain's terminal node and the
     sum of ``step`` over the hops that lead there.  Each round halves the
-    remaining chain length.
+    remaining chain length.  Each round is cached and the previous ones
+    released, so lineage depth stays at one join per round.
     """
     state = nodes.select(
         "node_id", F.col("next_id").alias("ptr"),
         F.when(F.col("next_id").isNotNull(), F.col("step")).otherwise(F.lit(0)).alias("acc"),
         F.coalesce("next_id", "node_id").alias("last")).cache()
+    rounds = [state]
     for _ in range(max_rounds):
         if state.where(F.col("ptr").isNotNull()).limit(1).count() == 0:
             break
@@ -55,14 +57,15 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                          F.col("acc").alias("b_acc"), F.col("last").alias("b_last"))
         j = state.join(b, F.col("ptr") == F.col("b_id"), "left")
         moving = F.col("ptr").isNotNull()
-        nxt = j.select(
+        state = j.select(
             "node_id",
             F.when(moving, F.col("b_ptr")).alias("ptr"),
             F.when(moving, F.col("acc") + F.col("b_acc")).otherwise(F.col("acc")).alias("acc"),
             F.when(moving, F.col("b_last")).otherwise(F.col("last")).alias("last")).cache()
-        nxt.count()
-        state.unpersist()
-        state = nxt
+        rounds.append(state)
+    # Release the intermediate rounds; the (metadata-sized) result stays cached.
+    for r in rounds[:-1]:
+        r.unpersist()
     return state.select("node_id", F.col("last").alias("last_id"), F.col("acc").alias("total"))
 
 

@@ -45,7 +45,8 @@ def table_changes(spark: SparkSession, source_dir: str, upto_seq=None) -> DataFr
 
     The result is metadata-sized (one row per DDL table change) and is
     used by several joins of one job, so it is cached once instead of
-    re-deriving it from the log for each use.
+    being re-derived from the log for each use.  Jobs compute it once and
+    pass it along.
     """
     recs = history.schema_log(tables.schema_baseline(spark, source_dir), log_between(spark, source_dir, None, upto_seq))
     return history.table_changes(recs).cache()
@@ -77,16 +78,18 @@ def with_keys(rows: DataFrame, versions: DataFrame, row_bound: int | None = None
 
 
 def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True,
-               after_seq=None) -> DataFrame:
+               after_seq=None, changes: DataFrame | None = None) -> DataFrame:
     """Valid row records with ``key_json`` (NULL for keyless tables).
 
     Keys come from the whole schema history up to ``upto_seq``, so rows
-    after ``after_seq`` still see the key declared before it.
+    after ``after_seq`` still see the key declared before it.  Pass the
+    job's ``changes`` (``table_changes``) when the job uses them again.
     """
     need = list(dict.fromkeys(["db", "table_name", "image", *cols]))
     rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq, dedup=dedup, after_seq=after_seq)
     rows = rows.withColumn("image_map", jsonv.as_object("image"))
-    changes = table_changes(spark, source_dir, upto_seq=upto_seq)
+    if changes is None:
+        changes = table_changes(spark, source_dir, upto_seq=upto_seq)
     versions = history.key_versions(changes)
     return with_keys(rows, versions, row_bound=history_rows(changes)).drop("image_map")
 

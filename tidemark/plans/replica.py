@@ -36,8 +36,9 @@ def replica_apply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replicate_rows(spark: SparkSession, source_dir: str, upto_seq=None, config: DataFrame | None = None) -> DataFrame:
     """Replica of captured keyed tables, renames followed, up to ``upto_seq``."""
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=upto_seq, dedup=False), config)
     changes = table_changes(spark, source_dir, upto_seq=upto_seq)
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=upto_seq, dedup=False,
+                                                    changes=changes), config)
     return replica.apply_changes(keyed, changes, history_rows(changes))
 
 
@@ -176,8 +177,9 @@ def net_changes_between(spark: SparkSession, source_dir: str, from_seq: int | No
         from_seq = log_position(spark, source_dir, 0.25)
     if to_seq is None:
         to_seq = log_position(spark, source_dir, 0.75)
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq, dedup=False))
     changes = table_changes(spark, source_dir, upto_seq=to_seq)
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq, dedup=False,
+                                                    changes=changes))
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
                                      lineage.final_name_intervals(changes), row_bound=history_rows(changes))
     key = replica.REPLICA_KEY
@@ -222,8 +224,8 @@ def replica_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     lag.  The head comes from the per-table summary, not a second pass.
     """
     from pyspark.sql import Window
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "ts", dedup=False))
     changes = table_changes(spark, source_dir)
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "ts", dedup=False, changes=changes))
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
                                      lineage.final_name_intervals(changes), row_bound=history_rows(changes))
     per = keyed.groupBy("db", "table_name").agg(F.max("seq").alias("last_seq"), F.max_by("ts", "seq").alias("last_ts"),
