@@ -36,3 +36,18 @@ def test_tail_stream_runs_from_saved_start(spark, data_dir, tmp_path):
     assert os.path.exists(ckpt + "_start_seq")
     q = live.start_tail(spark, stream, ckpt, available_now=True)
     q.awaitTermination()
+
+
+def test_window_summary_stream_equals_batch(spark, data_dir, tmp_path):
+    from tidemark.plans import loads
+    src = f"{data_dir}/sf0.001"
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+    log = tables.change_log(spark, src)
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    for a, b in ((lo - 1, (lo + hi) // 2), ((lo + hi) // 2, hi)):
+        log.where((F.col("seq") > a) & (F.col("seq") <= b)).coalesce(1).write.mode("append").parquet(landing)
+    q = live.start_window_summary(live.valid_row_stream(read_log_stream(spark, landing, 1)), target, ckpt)
+    q.awaitTermination()
+    streamed = {tuple(r) for r in live.read_window_summary(spark, target).collect()}
+    batch = {tuple(r) for r in loads.keyed_tumbling_window(spark, src).collect()}
+    assert streamed == batch

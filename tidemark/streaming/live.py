@@ -59,3 +59,40 @@ def start_hourly_counts(rows: DataFrame, sink: str, checkpoint: str, available_n
         .option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
+
+
+def _window_summary_stream(rows: DataFrame, seconds: int = 1) -> DataFrame:
+    from tidemark.operators import envelope as env
+    w = F.window("ts", f"{seconds} second")
+    return (rows.withColumn("merge_type", env.merge_type("op"))
+            .groupBy(w.alias("w"), "merge_type", "db", "table_name")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+            .select(F.col("w.start").alias("window_start"), "merge_type", "db", "table_name",
+                    "n_records", "first_seq", "last_seq"))
+
+
+def start_window_summary(rows: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Stream one-second window summaries per merge type, database and table.
+
+    Update mode emits a window's counts whenever new rows arrive, late rows
+    included (the two-hour watermark of ``valid_row_stream`` bounds the
+    state).  Each micro-batch's updates are written under its batch id, so
+    a replayed batch rewrites the same folder; ``read_window_summary``
+    keeps the newest update of every window.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+             .parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+    w = (_window_summary_stream(rows).writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
+def read_window_summary(spark: SparkSession, target: str) -> DataFrame:
+    """The current summary: each window group's newest update."""
+    from tidemark.operators import replica
+    updates = spark.read.parquet(target)
+    last = replica.latest_per_key(updates, ["window_start", "merge_type", "db", "table_name"], order="batch_id",
+                                  carry=["n_records", "first_seq", "last_seq"])
+    return last.drop("batch_id")
