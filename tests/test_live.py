@@ -51,3 +51,20 @@ def test_window_summary_stream_equals_batch(spark, data_dir, tmp_path):
     streamed = {tuple(r) for r in live.read_window_summary(spark, target).collect()}
     batch = {tuple(r) for r in loads.keyed_tumbling_window(spark, src).collect()}
     assert streamed == batch
+
+
+def test_topic_source_stream_equals_batch(spark, data_dir, tmp_path):
+    from tidemark.plans import topics as topic_jobs
+    from tidemark.sources import topics
+    src = f"{data_dir}/sf0.001"
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    raw = spark.read.parquet(f"{src}/topic_messages.parquet")
+    raw.write.parquet(landing)
+    raw.limit(50).write.mode("append").parquet(landing)  # a second delivery of some messages
+    stream = spark.readStream.schema(raw.schema).parquet(landing)
+    q = (topics.text_messages(stream).writeStream.format("parquet").option("path", sink)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
+    batch = sorted(map(tuple, topic_jobs.topic_source(spark, src).collect()), key=repr)
+    assert streamed == batch

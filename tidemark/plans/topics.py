@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv
 from tidemark.operators import replica
-from tidemark.sources import topics
+from tidemark.sources import tables, topics
 
 # Typed fields of an order image.
 ORDER_FIELDS = [("order_id", "bigint"), ("account_id", "bigint"), ("amount", "decimal(14,2)"),
@@ -16,9 +16,7 @@ ORDER_FIELDS = [("order_id", "bigint"), ("account_id", "bigint"), ("amount", "de
 
 def topic_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change-topic messages as text, each message once."""
-    m = topics.landed_messages(spark, source_dir)
-    return m.select("topic", "partition", "offset", "timestamp",
-                    topics.utf8_text("key").alias("key_text"), topics.utf8_text("value").alias("value_text"))
+    return topics.text_messages(tables.topic_messages(spark, source_dir))
 
 
 def parse_change_messages(messages: DataFrame) -> DataFrame:

@@ -41,3 +41,19 @@ def read_kafka(spark: SparkSession, bootstrap: str, pattern: str = CHANGE_TOPICS
 def landed_messages(spark: SparkSession, source_dir: str, pattern: str = CHANGE_TOPICS) -> DataFrame:
     """Landed topic rows matching ``pattern``, each message once."""
     return once_per(topic_messages(spark, source_dir).where(F.col("topic").rlike(pattern)), *MESSAGE_ID)
+
+
+def text_messages(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+    """Messages as text, each ``(topic, partition, offset)`` once; works on streams.
+
+    On a stream, redelivered copies carry the same message time, so they
+    are dropped within a watermark on ``timestamp`` and the dedup state
+    stays bounded.
+    """
+    if messages.isStreaming:
+        messages = messages.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    else:
+        messages = once_per(messages, *MESSAGE_ID)
+    return messages.where(F.col("topic").rlike(CHANGE_TOPICS)).select(
+        "topic", "partition", "offset", "timestamp",
+        utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"))
