@@ -239,3 +239,36 @@ CHANGE_COUNTS_DAILY_SQL = VALID_ROWS_SQL + """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, db, table_name, op, count(*) AS n_changes
 FROM valid GROUP BY ALL
 """
+
+# Schema records with their parsed history (NULL when the text does not parse).
+_SCHEMA_SQL = _OBJECTS_SQL + """,
+s AS (SELECT seq, ts, value, v->>'$.historyRecord' AS hr FROM j
+      WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') = 'VARCHAR'),
+h AS (SELECT seq, ts, value, hr, CASE WHEN json_valid(hr) THEN hr::JSON END AS hj FROM s)
+"""
+
+DDL_EVENT_FILTER_SQL = _SCHEMA_SQL + """
+SELECT seq, hr AS history_record FROM h
+WHERE hj IS NULL OR NOT coalesce(regexp_matches(hj->>'$.ddl', '(?i)CHANGE\\s+COLUMN'), false)
+"""
+
+SYNC_CONFIG_VALIDATION_SQL = VALID_ROWS_SQL + """,
+sch AS (
+  SELECT CASE WHEN json_valid(v->>'$.historyRecord') THEN json_extract_string(v->>'$.historyRecord', '$.databaseName') END AS db
+  FROM j WHERE v IS NOT NULL AND json_type(v, '$.historyRecord') = 'VARCHAR'
+  UNION ALL
+  SELECT CASE WHEN json_valid(json_extract_string(value, '$.historyRecord'))
+              THEN json_extract_string(json_extract_string(value, '$.historyRecord'), '$.databaseName') END
+  FROM schema_baseline WHERE json_valid(value)),
+dbs AS (SELECT DISTINCT db FROM valid UNION SELECT DISTINCT db FROM sch WHERE db IS NOT NULL),
+m AS (SELECT member_id, count(*) AS n_rows FROM sync_config GROUP BY member_id),
+issues AS (
+  SELECT member_id, 'null' AS issue, n_rows FROM m WHERE member_id IS NULL
+  UNION ALL SELECT member_id, 'empty', n_rows FROM m WHERE member_id = ''
+  UNION ALL SELECT member_id, 'padded', n_rows FROM m
+            WHERE member_id <> regexp_replace(member_id, '^\\s+|\\s+$', '', 'g')
+  UNION ALL SELECT member_id, 'repeated', n_rows FROM m WHERE n_rows > 1
+  UNION ALL SELECT member_id, 'no_events', n_rows FROM m
+            WHERE member_id <> '' AND member_id NOT IN (SELECT db FROM dbs))
+SELECT member_id, issue, n_rows FROM issues
+"""

@@ -132,3 +132,11 @@ def topic_sink_exactly_once(spark: SparkSession, source_dir: str, topic_root: st
     msgs = typed_change_messages(once_per(typed_changes(spark, source_dir), "seq"))
     publish_exactly_once(msgs, root, write_id="typed_changes")
     return DirectoryTopic(spark, root).read(DEFAULT_TOPIC).select("topic", "key", "value")
+
+
+# DuckDB statement of topic_source, for cross-checks.
+TOPIC_SOURCE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp",
+       try(decode(key)) AS key_text, try(decode(value)) AS value_text
+FROM topic_messages WHERE regexp_matches(topic, '^binlog\\..+\\.orders$')
+"""
