@@ -1,4 +1,4 @@
-"""Spark jobs against a sequential replay of the sf0.01 log (see tests/replay.py)."""
+"""Spark jobs against a sequential replay of the sf0.01 and odd logs (see tests/replay.py)."""
 
 import json
 from decimal import Decimal
@@ -9,9 +9,9 @@ from tests import replay
 from tidemark.plans import replica, replicate
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def _key(text):
