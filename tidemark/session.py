@@ -45,11 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 
     For inputs that several branches of one job consume: they read the
-    written copy instead of recomputing it, and the copy survives the loss
-    of executors.
+    written copy instead of recomputing it, the copy survives the loss of
+    executors, and Parquet keeps it compressed and column-prunable.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tidemark-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
