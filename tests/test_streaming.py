@@ -91,3 +91,22 @@ def test_compaction_keeps_the_replica(spark, tmp_path):
     expected = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
                 for r in replicate.replicate(spark, src).collect()}
     assert got == expected
+
+
+def test_new_database_is_backfilled_while_known_ones_carry_on(spark, tmp_path):
+    early = [(15, row_record("c", "shop_9", "a", after={"id": 7, "v": 1}))]
+    src = land(spark, str(tmp_path / "src"), _log() + early)
+    from tidemark.sources import tables
+    from tidemark.streaming.replication import Replication
+    job = Replication(spark, tables.sync_config(spark, src), tables.schema_baseline(spark, src), str(tmp_path / "t"))
+    log = spark.read.parquet(f"{src}/change_log.parquet")
+    job.process_batch(log.where(F.col("seq") <= 200), 0)
+    before = {(r.db, r.table_name, r.key_json) for r in job.replica().collect()}
+    assert {db for db, _, _ in before} == {"shop_0"}
+    assert job.add_databases(["shop_9", "shop_0"], log.where(F.col("seq") <= 200), "add-shop-9") == ["shop_9"]
+    job.process_batch(log.where(F.col("seq") > 200), 1)
+    got = {(r.db, r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
+    folder = land(spark, str(tmp_path / "both"), _log() + early, config=(("shop_0", "*"), ("shop_9", "*")))
+    expected = {(r.db, r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
+                for r in replicate.replicate(spark, folder).collect()}
+    assert got == expected and ("shop_9", "a", "[7]") in got

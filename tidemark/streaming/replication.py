@@ -106,10 +106,17 @@ class Replication:
         t = self.statements().withColumn("db", F.col("rec_db"))
         return schema_apply.apply_statements(t)
 
+    def _areas(self) -> list[str]:
+        """Delta areas: the stream's own, then one per backfill."""
+        return [""] + [f"backfill/{b}/" for b in fs.children(self.spark, self.target.path("backfill"))
+                       if not b.startswith(("_", "."))]
+
     def _pending(self, changes: DataFrame) -> DataFrame:
         """Waiting rows keyed with the full schema history, as delta rows."""
-        p = self._read_batches("replica_pending", "seq bigint, ts timestamp, op string, db string, "
-                                                  "table_name string, image_json string")
+        schema = "seq bigint, ts timestamp, op string, db string, table_name string, image_json string"
+        p = self._read_batches("replica_pending", schema)
+        for area in self._areas()[1:]:
+            p = p.unionByName(self._read_batches(area + "replica_pending", schema))
         p = p.withColumn("image", jsonv.parse("image_json")).withColumn("image_map", jsonv.as_object("image"))
         k = with_keys(p, history.key_versions(changes)).where(F.col("key_json").isNotNull())
         return once_per(k, "seq").select("db", "table_name", "key_json", "seq", "op",
@@ -118,9 +125,11 @@ class Replication:
     def _delta_rows(self, changes: DataFrame) -> DataFrame:
         """Base rows plus the deltas written after it (older batch folders are pruned)."""
         base, covered = self._read_base()
-        deltas = self._read_batches("replica_delta", ", ".join([
-            "db string", "table_name string", "key_json string", "seq bigint", "op string",
-            "row_json string", "name_seq bigint"]), after_batch=covered).unionByName(self._pending(changes))
+        schema = ", ".join(["db string", "table_name string", "key_json string", "seq bigint", "op string",
+                            "row_json string", "name_seq bigint"])
+        deltas = self._read_batches("replica_delta", schema, after_batch=covered).unionByName(self._pending(changes))
+        for area in self._areas()[1:]:
+            deltas = deltas.unionByName(self._read_batches(area + "replica_delta", schema))
         return deltas.unionByName(base) if base is not None else deltas
 
     def replica(self) -> DataFrame:
@@ -160,12 +169,20 @@ class Replication:
             rows = (envelope.row_changes(parsed).select("seq", "ts", "op", "db", "table_name", "image")
                     .withColumn("image_map", jsonv.as_object("image")))
             rows = capture.keep_captured(rows, self.config)
-            keyed_all = with_keys(rows, history.key_versions(changes)).persist()
+            self._write_deltas(rows, changes, batch_id, loads=True)
+        finally:
+            parsed.unpersist()
+
+    def _write_deltas(self, rows: DataFrame, changes: DataFrame, batch_id, loads: bool,
+                      area: str = "") -> None:
+        """Key, reduce and write one batch's captured row changes (and send its loads)."""
+        keyed_all = with_keys(rows, history.key_versions(changes)).persist()
+        try:
             # Rows of tables the history does not describe yet (their DDL
             # lands in a later batch) wait, unkeyed, until the read.
             (keyed_all.where(F.col("primary_key").isNull())
              .select("seq", "ts", "op", "db", "table_name", jsonv.to_text("image").alias("image_json"))
-             .write.mode("overwrite").parquet(self.target.batch_path("replica_pending", batch_id)))
+             .write.mode("overwrite").parquet(self.target.batch_path(area + "replica_pending", batch_id)))
             keyed = once_per(keyed_all.where(F.col("key_json").isNotNull()).drop("image_map", "primary_key"), "seq")
             keyed = keyed.persist()
             # Reduce under the names rows carry after the renames known now,
@@ -175,8 +192,8 @@ class Replication:
             last = replica.latest_per_key(named, replica.REPLICA_KEY, carry=["op", "image"])
             (last.select("db", "table_name", "key_json", "seq", "op", jsonv.to_text("image").alias("row_json"),
                          F.greatest(F.col("seq"), F.lit(known)).cast("long").alias("name_seq"))
-             .write.mode("overwrite").parquet(self.target.batch_path("replica_delta", batch_id)))
-            if self.transport is not None or self.notices is not None:
+             .write.mode("overwrite").parquet(self.target.batch_path(area + "replica_delta", batch_id)))
+            if loads and (self.transport is not None or self.notices is not None):
                 requests = batching.load_requests(keyed, self.pipeline).persist()
                 if self.transport is not None:
                     from tidemark.streaming.sinks import send_loads
@@ -186,9 +203,29 @@ class Replication:
                     self.notices.publish(msgs, "sync_table", write_id=f"{self.pipeline}-{batch_id}")
                 requests.unpersist()
             keyed.unpersist()
-            keyed_all.unpersist()
         finally:
-            parsed.unpersist()
+            keyed_all.unpersist()
+
+    def add_databases(self, added: list[str], log: DataFrame, name: str) -> list[str]:
+        """Start capturing ``added`` databases while the known ones carry on.
+
+        Databases not captured before are snapshotted from ``log`` (the
+        landed change log so far): their row changes are written as deltas
+        under ``backfill/<name>/`` and read with the stream's own deltas.
+        Later batches capture them through the widened list; changes seen
+        twice are harmless because the replica keeps the largest seq per key.
+        Returns the newly captured databases.
+        """
+        known = {r.db for r in capture.captured_databases(self.config).collect()}
+        new = sorted({a for a in added if a not in known})
+        self.config = capture.with_added(self.config, list(added))
+        if new:
+            parsed = envelope.parse_records(log)
+            rows = (envelope.row_changes(parsed).where(F.col("db").isin(*new))
+                    .select("seq", "ts", "op", "db", "table_name", "image")
+                    .withColumn("image_map", jsonv.as_object("image")))
+            self._write_deltas(rows, self.table_changes(), 0, loads=False, area=f"backfill/{name}/")
+        return new
 
     def start(self, log_stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str = "1 second"):
