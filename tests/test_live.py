@@ -68,3 +68,15 @@ def test_topic_source_stream_equals_batch(spark, data_dir, tmp_path):
     streamed = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
     batch = sorted(map(tuple, topic_jobs.topic_source(spark, src).collect()), key=repr)
     assert streamed == batch
+
+
+def test_tail_from_landing_starts_at_newest(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    landing, ckpt = str(tmp_path / "typed"), str(tmp_path / "ckpt")
+    typed_rows = spark.read.parquet(f"{src}/typed_changes.parquet")
+    typed_rows.write.parquet(landing)
+    q = live.tail_from_landing(spark, landing, ckpt, available_now=True)
+    q.awaitTermination()
+    newest = typed_rows.agg(F.max("seq")).first()[0]
+    with open(ckpt + "_start_seq", encoding="utf-8") as f:
+        assert int(f.read()) == newest

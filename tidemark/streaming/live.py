@@ -96,3 +96,15 @@ def read_window_summary(spark: SparkSession, target: str) -> DataFrame:
     last = replica.latest_per_key(updates, ["window_start", "merge_type", "db", "table_name"], order="batch_id",
                                   carry=["n_records", "first_seq", "last_seq"])
     return last.drop("batch_id")
+
+
+def tail_from_landing(spark: SparkSession, landing: str, checkpoint: str, available_now: bool = False):
+    """Tail a landing folder of typed change files from its newest position.
+
+    On first start the newest landed seq becomes the start position (kept
+    beside the checkpoint); only changes after it are printed.
+    """
+    schema = spark.read.parquet(landing).schema
+    latest = spark.read.parquet(landing).agg(F.max("seq")).first()[0]
+    stream = spark.readStream.schema(schema).parquet(landing)
+    return start_tail(spark, stream, checkpoint, latest_seq=latest, available_now=available_now)
