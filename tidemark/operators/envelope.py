@@ -45,22 +45,25 @@ def parse_records(log: DataFrame) -> DataFrame:
     (row / schema / rejected) and ``reason`` (NULL unless rejected).
     """
     rec = jsonv.parse(F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")))
-    df = log.withColumn("rec", rec)
+    df = log.select("*", rec.alias("rec"))
     hist = jsonv.get("rec", "$.historyRecord")
-    op_v = jsonv.get("rec", "$.op")
-    df = (df
-          .withColumn("is_obj", jsonv.is_object("rec"))
-          .withColumn("has_history", hist.isNotNull())
-          .withColumn("history_text", F.when(jsonv.is_text(hist), jsonv.get("rec", "$.historyRecord", "string")))
-          .withColumn("op_is_text", jsonv.is_text(op_v))
-          .withColumn("op", F.when(F.col("op_is_text"), jsonv.get("rec", "$.op", "string")))
-          .withColumn("db", jsonv.get("rec", "$.source.db", "string"))
-          .withColumn("table_name", jsonv.get("rec", "$.source.table", "string"))
-          .withColumn("before", jsonv.get("rec", "$.before"))
-          .withColumn("after", jsonv.get("rec", "$.after"))
-          .withColumn("image", F.when(F.col("op") == "d", F.col("before"))
-                      .when(F.col("op").isin("c", "r", "u"), F.col("after")))
-          .withColumn("image_is_obj", jsonv.is_object("image")))
+    op_is_text = jsonv.is_text(jsonv.get("rec", "$.op"))
+    op = F.when(op_is_text, jsonv.get("rec", "$.op", "string"))
+    before, after = jsonv.get("rec", "$.before"), jsonv.get("rec", "$.after")
+    image = F.when(op == "d", before).when(op.isin("c", "r", "u"), after)
+    df = df.select(
+        *log.columns, "rec",
+        jsonv.is_object("rec").alias("is_obj"),
+        hist.isNotNull().alias("has_history"),
+        F.when(jsonv.is_text(hist), jsonv.get("rec", "$.historyRecord", "string")).alias("history_text"),
+        op_is_text.alias("op_is_text"),
+        op.alias("op"),
+        jsonv.get("rec", "$.source.db", "string").alias("db"),
+        jsonv.get("rec", "$.source.table", "string").alias("table_name"),
+        before.alias("before"),
+        after.alias("after"),
+        image.alias("image"))
+    df = df.withColumn("image_is_obj", jsonv.is_object("image"))
     reason = (F.when(~F.col("is_obj"), F.lit("not_json"))
               .when(F.col("has_history") & F.col("history_text").isNull(), F.lit("bad_history"))
               .when(F.col("has_history"), F.lit(None).cast("string"))
@@ -71,7 +74,7 @@ def parse_records(log: DataFrame) -> DataFrame:
     kind = (F.when(reason.isNotNull(), F.lit("rejected"))
             .when(F.col("has_history"), F.lit("schema"))
             .otherwise(F.lit("row")))
-    return parse_once(df.withColumn("reason", reason).withColumn("kind", kind))
+    return parse_once(df.select("*", reason.alias("reason"), kind.alias("kind")))
 
 
 def parse_once(df: DataFrame) -> DataFrame:
