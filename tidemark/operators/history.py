@@ -50,15 +50,15 @@ def table_changes(schema_recs: DataFrame) -> DataFrame:
           .select("seq", "ts", "value", "history_text", "parsed", "database_name", "ddl",
                   F.posexplode_outer(jsonv.get("h", "$.tableChanges", "array<variant>")).alias("change_index", "e")))
     ident = F.regexp_replace(jsonv.get("e", "$.id", "string"), '"', "")
-    return (df
-            .withColumn("change_type", jsonv.get("e", "$.type", "string"))
-            .withColumn("id", jsonv.get("e", "$.id", "string"))
-            .withColumn("db", F.substring_index(ident, ".", 1))
-            .withColumn("table_name", F.substring_index(ident, ".", -1))
-            .withColumn("primary_key", jsonv.get("e", "$.table.primaryKeyColumnNames", "array<string>"))
-            .withColumn("columns", jsonv.get("e", "$.table.columns", COLUMN_STRUCT))
-            .withColumn("change_index", F.col("change_index").cast("int"))
-            .drop("e"))
+    return df.select(
+        "seq", "ts", "value", "history_text", "parsed", "database_name", "ddl",
+        F.col("change_index").cast("int").alias("change_index"),
+        jsonv.get("e", "$.type", "string").alias("change_type"),
+        jsonv.get("e", "$.id", "string").alias("id"),
+        F.substring_index(ident, ".", 1).alias("db"),
+        F.substring_index(ident, ".", -1).alias("table_name"),
+        jsonv.get("e", "$.table.primaryKeyColumnNames", "array<string>").alias("primary_key"),
+        jsonv.get("e", "$.table.columns", COLUMN_STRUCT).alias("columns"))
 
 
 def describing_changes(changes: DataFrame) -> DataFrame:
