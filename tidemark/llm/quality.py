@@ -69,7 +69,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
 
-    return counted.select(
+    shares = counted.select(
         *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", share("word_chars", "n_words").alias("word_length"),
         share("n_symbols", "word_chars").alias("symbol_share"), share("_m.capitals", "word_chars").alias("capital_share"),
         share("_m.marks", "word_chars").alias("mark_share"), share("_m.digits", "word_chars").alias("digit_share"),
@@ -77,6 +77,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.try_divide(F.col("n_dup_lines").cast("double"), F.size("_m.lines")), F.lit(0.0)).alias("dup_line_share"),
         share("_distinct", "n_words").alias("distinct_share"),
         F.coalesce(F.try_divide(F.col("n_words").cast("double"), F.size("_m.lines")), F.lit(0.0)).alias("words_per_line"))
+    # A generator of one row: without it a filter on a measure would be moved below and measure everything again.
+    return shares.select(*kept, F.inline(F.array(F.struct(*[c for c in shares.columns if c not in kept]))))
 
 
 class Condition(NamedTuple):

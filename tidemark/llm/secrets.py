@@ -122,13 +122,18 @@ def scan(docs: DataFrame, model: RandomStrings, text: str = "text") -> DataFrame
     kept = [c for c in docs.columns if c != "secrets"]
     content = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(*kept, *[spans(content, p).alias(f"_{p.kind}") for p in (*PATTERNS, TOKEN)])
-    announced = F.concat(*[F.transform(F.col(f"_{p.kind}"), lambda s, k=k: F.struct(s["start"], F.lit(k).alias("k"), s.alias("s")))
-                           for k, p in enumerate(PATTERNS)])
+
+    def ranked(found: str | Column, rank: int) -> Column:
+        return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s.alias("s")))
+
+    announced = F.concat(*[ranked(f"_{p.kind}", k) for k, p in enumerate(PATTERNS)])
     held = found.select(*kept, "_random", announced.alias("_base"))
     alone = F.filter("_random", lambda s: ~F.exists(
         F.col("_base"), lambda b: (b["s"]["start"] < s["end"]) & (s["start"] < b["s"]["end"])) & (model.score(s["value"]) > 0))
-    every = F.concat("_base", F.transform(alone, lambda s: F.struct(s["start"], F.lit(len(PATTERNS)).alias("k"), s.alias("s"))))
-    return held.select(*kept, F.transform(F.array_sort(every), lambda x: x["s"]).alias("secrets"))
+    every = F.concat("_base", ranked(alone, len(PATTERNS)))
+    found = held.select(*kept, F.transform(F.array_sort(every), lambda x: x["s"]).alias("secrets"))
+    # A generator of one row keeps filters on what was found from running every pattern again.
+    return found.select(*kept, F.inline(F.array(F.struct("secrets"))))
 
 
 def blank(scanned: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:

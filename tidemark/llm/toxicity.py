@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that the models are fitted to, at most, chosen by a hash of their id.
@@ -28,8 +28,11 @@ MOST_STEMS = 80
 def stem_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and clean documents words begin with each stem of the given sizes."""
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    stems = F.flatten(F.array(*[F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.substring(w, 1, n))
-                                for n in STEM_SIZES]))
+
+    def beginnings(n: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n))
+
+    stems = F.flatten(F.array(*map(beginnings, STEM_SIZES)))
     return (sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem")).groupBy("stem")
             .agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("fine")))
 
