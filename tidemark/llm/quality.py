@@ -15,8 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACES = "\t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SPACE = r"\x20\x09-\x0D"
 WINDOW = 5
 #: Labelled documents that rules are learned from, at most.
 SAMPLE_ROWS = 20_000
@@ -26,11 +25,11 @@ MEASURES = ("n_words", "n_dup_lines", "n_repeat_words", "word_length", "symbol_s
 
 def words(text: Column) -> Column:
     """The text's words: runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
+    return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
 
 
 def count_of(text: Column, letters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, letters, ""))
+    return F.regexp_count(text, F.lit(f"[{letters}]"))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -40,15 +39,17 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [c for c in docs.columns if c not in MEASURES and c not in ("word_chars", "n_symbols")]
     content = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(content, "\n"), lambda x: F.translate(x, SPACES + " ", "") != "")
-    start = docs.select(*[F.col(c) for c in kept], F.struct(
-        words(content).alias("words"), lines.alias("lines"), F.length(F.translate(content, SPACES + " ", "")).alias("letters"),
-        count_of(content, SYMBOLS).alias("symbols"), count_of(content, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("capitals"),
-        count_of(content, "!?;:\"'()[]{}").alias("marks"), count_of(content, "0123456789").alias("digits")).alias("_m"))
+    lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
+    start = docs.select(*kept, words(content).alias("_words"), lines.alias("_lines"), F.struct(
+        count_of(content, "#*$%&|<>").alias("symbols"), count_of(content, "A-Z").alias("capitals"),
+        count_of(content, r"!?;:\"'()\[\]{}").alias("marks"), count_of(content, "0-9").alias("digits")).alias("_m"))
     # Each step is a projection of its own: what a lambda refers to is then computed once a document.
-    hashed = start.select(*kept, "_m", F.transform("_m.words", lambda w: F.xxhash64(w)).alias("_h"))
+    hashed = start.select(
+        *kept, F.transform("_words", lambda w: F.xxhash64(w)).alias("_h"), F.struct(
+            "_m.*", F.length(F.array_join("_words", "")).alias("letters"), F.size("_lines").alias("lines"),
+            (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("dup_lines")).alias("_m"))
     n = F.size("_h")
-    runs = hashed.select(*kept, "_m", F.when(n >= WINDOW, F.transform(
+    runs = hashed.select(*kept, F.struct("_m.*", n.alias("words"), F.size(F.array_distinct("_h")).alias("distinct")).alias("_m"), F.when(n >= WINDOW, F.transform(
         F.sequence(F.lit(1), F.greatest(n - WINDOW + 1, F.lit(1))),
         lambda i: F.xxhash64(*[F.element_at("_h", i + k) for k in range(WINDOW)]))).alias("_w"))
     # Only texts that repeat a window sort them.
@@ -61,10 +62,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.aggregate(F.transform("_p", lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(F.col("_p"), k + 1) - p, F.lit(WINDOW)))),
                           F.lit(0), lambda a, b: a + b)
     counted = placed.select(
-        *kept, "_m", F.size("_m.words").cast("long").alias("n_words"), F.col("_m.letters").cast("long").alias("word_chars"),
+        *kept, "_m", F.col("_m.words").cast("long").alias("n_words"), F.col("_m.letters").cast("long").alias("word_chars"),
         F.col("_m.symbols").cast("long").alias("n_symbols"),
-        (F.size("_m.lines") - F.size(F.array_distinct("_m.lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), F.size(F.array_distinct("_m.words")).alias("_distinct"))
+        F.col("_m.dup_lines").cast("long").alias("n_dup_lines"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
@@ -74,9 +75,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         share("n_symbols", "word_chars").alias("symbol_share"), share("_m.capitals", "word_chars").alias("capital_share"),
         share("_m.marks", "word_chars").alias("mark_share"), share("_m.digits", "word_chars").alias("digit_share"),
         share("n_repeat_words", "n_words").alias("repeat_share"),
-        F.coalesce(F.try_divide(F.col("n_dup_lines").cast("double"), F.size("_m.lines")), F.lit(0.0)).alias("dup_line_share"),
-        share("_distinct", "n_words").alias("distinct_share"),
-        F.coalesce(F.try_divide(F.col("n_words").cast("double"), F.size("_m.lines")), F.lit(0.0)).alias("words_per_line"))
+        share("n_dup_lines", "_m.lines").alias("dup_line_share"), share("_m.distinct", "n_words").alias("distinct_share"),
+        share("n_words", "_m.lines").alias("words_per_line"))
     # A generator of one row: without it a filter on a measure would be moved below and measure everything again.
     return shares.select(*kept, F.inline(F.array(F.struct(*[c for c in shares.columns if c not in kept]))))
 
