@@ -9,6 +9,7 @@ merge creates to their own lists.  The ids equal those of the library.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import os
@@ -23,8 +24,8 @@ from pyspark.sql import types as T
 
 VOCABULARY = "word_bpe_49k.json"
 #: A task forgets its words beyond so many, and takes so many characters of text at a time.
-CACHED_WORDS = 1_000_000
-GROUP_CHARS = 16_000_000
+CACHED_WORDS = 700_000
+GROUP_CHARS = 6_000_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -201,7 +202,11 @@ class WordBpe:
         size = 0
         for text in [*texts, ...]:
             if text is ... or size > GROUP_CHARS:
-                self.learn(set().union(*group))
+                gc.disable()  # many short-lived lists and no cycles among them
+                try:
+                    self.learn(set().union(*group))
+                finally:
+                    gc.enable()
                 get = self._known.__getitem__
                 for words in group:
                     yield np.frombuffer(b"".join(map(get, words)), np.int32)
@@ -261,5 +266,6 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "decoded", vocabula
 
     def make(column: pa.Array) -> pa.Array:
         bpe = shared_encoder(shared.value)
-        return pa.array([bpe.decode(x or []) for x in column.to_pylist()], pa.string())
+        # One text's ids at a time: a Python number for every id of a batch would take much memory.
+        return pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in column], pa.string())
     return _append(encoded, text, T.StringType(), ids, make)
