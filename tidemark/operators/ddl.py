@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.types import column_target_type
+from tidemark.operators.lineage import RENAME_PAIR
 
 RENAME = r"(?i)^\s*RENAME\s+TABLE\s+([^\s,;]+)\s+TO\s+([^\s,;]+)"
 DROP_COLUMN = r"(?i)DROP\s+COLUMN"
@@ -34,6 +35,16 @@ def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, "`", "")
 
 
+def _rename_of(ddl: Column, table: Column) -> Column:
+    """The pair of a RENAME TABLE statement that a change describes: by its new name, else its old one, else the first."""
+    old, new = (F.transform(F.regexp_extract_all(ddl, F.lit(RENAME_PAIR), F.lit(g)), _unquote) for g in (1, 2))
+    pairs = F.arrays_zip(old.alias("old"), new.alias("new"))
+
+    def named(part: str) -> Column:
+        return F.get(F.filter(pairs, lambda p: F.substring_index(p[part], ".", -1) == table), F.lit(0))
+    return F.coalesce(named("new"), named("old"), F.get(pairs, F.lit(0)))
+
+
 def definitions(columns: Column) -> Column:
     """``array<struct<name, target_type>>`` for a column description array."""
     return F.transform(columns, lambda c: F.struct(c["name"].alias("name"), column_target_type(c).alias("target_type")))
@@ -98,8 +109,8 @@ def translate(changes: DataFrame) -> DataFrame:
                             _unquote(F.regexp_extract(ddl, r"(?i)DROP\s+COLUMN\s+(`[^`]+`|[^\s,;]+)", 1))))
           .withColumn("target_type", F.when(F.col("action").isin("add_column", "modify_column"),
                                             column_target_type(F.col("_found"))))
-          .withColumn("rename_from", F.when(F.col("action") == "rename", _unquote(F.regexp_extract(ddl, RENAME, 1))))
-          .withColumn("rename_to", F.when(F.col("action") == "rename", _unquote(F.regexp_extract(ddl, RENAME, 2))))
+          .withColumn("_pair", F.when(F.col("action") == "rename", _rename_of(ddl, F.col("table_name"))))
+          .withColumn("rename_from", F.col("_pair.old")).withColumn("rename_to", F.col("_pair.new")).drop("_pair")
           .withColumn("target_table", F.when(F.col("action") == "rename", F.substring_index("rename_from", ".", -1))
                       .otherwise(F.col("table_name")))
           .withColumn("new_name", F.when(F.col("action") == "rename", F.substring_index("rename_to", ".", -1))))

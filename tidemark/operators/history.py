@@ -49,14 +49,16 @@ def table_changes(schema_recs: DataFrame) -> DataFrame:
           .withColumn("ddl", F.regexp_replace(jsonv.get("h", "$.ddl", "string"), "\r\n", " "))
           .select("seq", "ts", "value", "history_text", "parsed", "database_name", "ddl",
                   F.posexplode_outer(jsonv.get("h", "$.tableChanges", "array<variant>")).alias("change_index", "e")))
-    ident = F.regexp_replace(jsonv.get("e", "$.id", "string"), '"', "")
+    quoted = jsonv.get("e", "$.id", "string")
+    ident = F.regexp_replace(quoted, '"', "")
     return df.select(
         "seq", "ts", "value", "history_text", "parsed", "database_name", "ddl",
         F.col("change_index").cast("int").alias("change_index"),
         jsonv.get("e", "$.type", "string").alias("change_type"),
         jsonv.get("e", "$.id", "string").alias("id"),
-        F.substring_index(ident, ".", 1).alias("db"),
-        F.substring_index(ident, ".", -1).alias("table_name"),
+        # Names may hold dots themselves, so quoted parts are read as they stand.
+        F.coalesce(F.nullif(F.regexp_extract(quoted, r'^"([^"]*)"\."[^"]*"$', 1), F.lit("")), F.substring_index(ident, ".", 1)).alias("db"),
+        F.coalesce(F.nullif(F.regexp_extract(quoted, r'^"[^"]*"\."([^"]*)"$', 1), F.lit("")), F.substring_index(ident, ".", -1)).alias("table_name"),
         jsonv.get("e", "$.table.primaryKeyColumnNames", "array<string>").alias("primary_key"),
         jsonv.get("e", "$.table.columns", COLUMN_STRUCT).alias("columns"))
 

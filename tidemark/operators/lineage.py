@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RENAME_DDL = r"(?i)^\s*RENAME\s+TABLE\s+([^\s,;]+)\s+TO\s+([^\s,;]+)"
+#: One statement may rename several tables: ``RENAME TABLE a TO a_old, a_new TO a``.
+RENAME_PAIR = r"(?i)([^\s,;]+)\s+TO\s+([^\s,;]+)"
 
 
 def _bare(name):
@@ -19,25 +21,26 @@ def _bare(name):
 
 
 def renames(changes: DataFrame) -> DataFrame:
-    """``db, seq, from_name, to_name`` for each RENAME TABLE record."""
+    """``db, seq, pair, from_name, to_name`` for each table a RENAME TABLE record renames."""
     r = changes.where(F.col("parsed") & (F.col("change_type") == "ALTER") & F.col("ddl").rlike(RENAME_DDL))
-    return (r.select(F.col("database_name").alias("db"), "seq",
-                     _bare(F.regexp_extract("ddl", RENAME_DDL, 1)).alias("from_name"),
-                     _bare(F.regexp_extract("ddl", RENAME_DDL, 2)).alias("to_name"))
-            .dropDuplicates(["seq"]))
+    pairs = F.arrays_zip(*[F.regexp_extract_all("ddl", F.lit(RENAME_PAIR), F.lit(g)).alias(n) for g, n in ((1, "old"), (2, "new"))])
+    statements = r.select(F.col("database_name").alias("db"), "seq", "ddl").dropDuplicates(["seq"])
+    return (statements.select("db", "seq", F.posexplode(pairs).alias("pair", "p"))
+            .select("db", "seq", "pair", _bare(F.col("p.old")).alias("from_name"), _bare(F.col("p.new")).alias("to_name")))
 
 
 def drops(changes: DataFrame) -> DataFrame:
     return (changes.where(F.col("parsed") & (F.col("change_type") == "DROP"))
-            .select("db", "seq", F.col("table_name").alias("name")).dropDuplicates(["db", "seq", "name"]))
+            .select("db", "seq", "change_index", F.col("table_name").alias("name")).dropDuplicates(["db", "seq", "name"]))
 
 
 def creations(changes: DataFrame) -> DataFrame:
     return (changes.where(F.col("parsed") & (F.col("change_type") == "CREATE"))
-            .select("db", "table_name", F.col("seq").alias("created_seq")).distinct())
+            .select("db", "table_name", F.col("seq").alias("created_seq"), "change_index")
+            .dropDuplicates(["db", "table_name", "created_seq"]))
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame) -> DataFrame:
     """Pointer jumping over ``node_id, next_id, step``.
 
     Returns ``node_id, last_id, total``: the chain's terminal node and the
@@ -50,9 +53,8 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("next_id").isNotNull(), F.col("step")).otherwise(F.lit(0)).alias("acc"),
         F.coalesce("next_id", "node_id").alias("last")).cache()
     rounds = [state]
-    for _ in range(max_rounds):
-        if state.where(F.col("ptr").isNotNull()).limit(1).count() == 0:
-            break
+    # Counting fills the cache of every partition; a peek would leave most to be computed again each round.
+    while state.where(F.col("ptr").isNotNull()).count():
         b = state.select(F.col("node_id").alias("b_id"), F.col("ptr").alias("b_ptr"),
                          F.col("acc").alias("b_acc"), F.col("last").alias("b_last"))
         j = state.join(b, F.col("ptr") == F.col("b_id"), "left")
@@ -79,15 +81,16 @@ def _first_after(points: DataFrame, events: DataFrame) -> DataFrame:
     return j.groupBy("node_id").agg(F.min_by("e_id", "e_seq").alias("next_id"))
 
 
-def _node_id(seq, tag: int):
-    return F.col(seq) * F.lit(4) + F.lit(tag) if isinstance(seq, str) else seq * F.lit(4) + F.lit(tag)
+def _node_id(seq: str, index: str, kind: str):
+    """Names one table's event: a record may hold several of a kind."""
+    return F.concat_ws(":", F.lit(kind), F.col(seq), F.col(index))
 
 
 def rename_lineage(changes: DataFrame) -> DataFrame:
     """Every created table's final name, rename count and whether it was dropped."""
-    cr = creations(changes).withColumn("node_id", _node_id("created_seq", 0))
-    rn = renames(changes).withColumn("node_id", _node_id("seq", 1))
-    dr = drops(changes).withColumn("node_id", _node_id("seq", 2))
+    cr = creations(changes).withColumn("node_id", _node_id("created_seq", "change_index", "create"))
+    rn = renames(changes).withColumn("node_id", _node_id("seq", "pair", "rename"))
+    dr = drops(changes).withColumn("node_id", _node_id("seq", "change_index", "drop"))
     # Events that move a chain off a name: a rename from it, or a drop of it.
     events = (rn.select("db", F.col("from_name").alias("name"), "seq", "node_id")
               .unionByName(dr.select("db", "name", "seq", "node_id")))
@@ -117,7 +120,7 @@ def final_name_intervals(changes: DataFrame) -> DataFrame:
     renames that follow it to ``final_name``.  Names with no later rename
     keep their name (no interval matches).  Drops do not move rows.
     """
-    rn = renames(changes).withColumn("node_id", _node_id("seq", 1))
+    rn = renames(changes).withColumn("node_id", _node_id("seq", "pair", "rename"))
     if rn.limit(1).count() == 0:
         return changes.sparkSession.createDataFrame(
             [], "db string, name string, lo_seq bigint, hi_seq bigint, final_name string")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import jsonv
 from tidemark.operators import envelope, history
 from tidemark.operators.joins import bounded_broadcast
+from tidemark.session import materialize
 from tidemark.sources import tables
 from tidemark.sources.tables import once_per
 
@@ -44,12 +45,12 @@ def table_changes(spark: SparkSession, source_dir: str, upto_seq=None) -> DataFr
     """Table changes of the schema baseline and the log.
 
     The result is metadata-sized (one row per DDL table change) and is
-    used by several joins of one job, so it is cached once instead of
+    used by several joins of one job, so it is written once instead of
     being re-derived from the log for each use.  Jobs compute it once and
-    pass it along.
+    pass it along; the next job reads the log as it then is.
     """
     recs = history.schema_log(tables.schema_baseline(spark, source_dir), log_between(spark, source_dir, None, upto_seq))
-    return history.table_changes(recs).cache()
+    return materialize(history.table_changes(recs))
 
 
 def log_stats(spark: SparkSession, source_dir: str) -> tuple[int, int, int]:
@@ -95,5 +96,5 @@ def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None,
 
 
 def history_rows(changes: DataFrame) -> int:
-    """Rows of a (cached) schema history; every table derived from it is at most this large."""
+    """Rows of a (written) schema history; every table derived from it is at most this large."""
     return changes.count()

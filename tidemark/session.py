@@ -49,10 +49,14 @@ def materialize(df):
 
     For inputs that several branches of one job consume: they read the
     written copy instead of recomputing it, the copy survives the loss of
-    executors, and Parquet keeps it compressed and column-prunable.
+    executors, and Parquet keeps it compressed and column-prunable.  The copy
+    is removed when the application ends.
     """
     import uuid
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tidemark-tables/{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -14,15 +14,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+#: Inputs with fewer splits than this are small (a split is 128 MB at most).
+THIN_PARTS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a thin input at least one partition per core before CPU-heavy parsing.
+    """Give a small input a few partitions before CPU-heavy parsing.
 
-    A large log already splits into many more row groups than cores and is
-    left alone; a small file of few row groups would otherwise parse on a
-    couple of cores.
+    A file of few row groups would otherwise parse on a couple of cores.
+    An input with ``THIN_PARTS`` splits or more is never shuffled, however
+    many cores there are.
     """
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        cores = min(df.sparkSession.sparkContext.defaultParallelism, THIN_PARTS)
         parts = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) plan their own splits.

@@ -27,8 +27,8 @@ def read_kafka(spark: SparkSession, bootstrap: str, pattern: str = CHANGE_TOPICS
                starting: str = "earliest", streaming: bool = True) -> DataFrame:
     """Subscribe to topics matching ``pattern`` on a Kafka cluster.
 
-    With a ``group_id`` the consumer group commits its offsets; Spark's
-    own checkpoint stays the source of truth for exactly-once progress.
+    Consumers join the group ``group_id``.  Progress is kept in the stream's
+    checkpoint; Spark commits no offsets to the group.
     """
     reader = spark.readStream if streaming else spark.read
     r = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap)
@@ -43,17 +43,14 @@ def landed_messages(spark: SparkSession, source_dir: str, pattern: str = CHANGE_
     return once_per(topic_messages(spark, source_dir).where(F.col("topic").rlike(pattern)), *MESSAGE_ID)
 
 
-def text_messages(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+def text_messages(messages: DataFrame) -> DataFrame:
     """Messages as text, each ``(topic, partition, offset)`` once; works on streams.
 
-    On a stream, redelivered copies carry the same message time, so they
-    are dropped within a watermark on ``timestamp`` and the dedup state
-    stays bounded.
+    On a stream the positions already seen are kept as state, without a
+    watermark: one would drop the messages of a partition that lags behind
+    the others.  Keep that state in RocksDB on long-running streams.
     """
-    if messages.isStreaming:
-        messages = messages.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    else:
-        messages = once_per(messages, *MESSAGE_ID)
+    messages = once_per(messages, *MESSAGE_ID)
     return messages.where(F.col("topic").rlike(CHANGE_TOPICS)).select(
         "topic", "partition", "offset", "timestamp",
         utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"))

@@ -39,7 +39,8 @@ def start_tail(spark: SparkSession, typed_stream: DataFrame, checkpoint: str, st
         if start_seq is None:
             start_seq = latest_seq if latest_seq is not None else -1
         fs.write_text(spark, marker, str(start_seq))
-    feed = tail_feed(typed_stream.where(F.col("seq") > F.lit(start_seq)))
+    # A change delivered again is printed once: positions already seen are kept as state.
+    feed = tail_feed(typed_stream.where(F.col("seq") > F.lit(start_seq)).dropDuplicates(["seq"]))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         print_lines(console_lines(batch))

@@ -193,11 +193,13 @@ class Replication:
             (last.select("db", "table_name", "key_json", "seq", "op", jsonv.to_text("image").alias("row_json"),
                          F.greatest(F.col("seq"), F.lit(known)).cast("long").alias("name_seq"))
              .write.mode("overwrite").parquet(self.target.batch_path(area + "replica_delta", batch_id)))
-            if loads and (self.transport is not None or self.notices is not None):
-                requests = batching.load_requests(keyed, self.pipeline).persist()
-                if self.transport is not None:
-                    from tidemark.streaming.sinks import send_loads
-                    send_loads(requests, self.transport)
+            if loads and self.transport is not None:
+                # Requests of a batch are sent side by side, so each key goes out once, with its last change.
+                # Labels name the batch: a retry repeats them, another batch of the same second does not.
+                newest = replica.latest_per_key(keyed, replica.REPLICA_KEY, carry=["ts", "op", "image"])
+                requests = batching.load_requests(newest, f"{self.pipeline}-{batch_id}").persist()
+                from tidemark.streaming.sinks import send_loads
+                send_loads(requests, self.transport)
                 if self.notices is not None:
                     msgs = batching.sync_notices(requests).select(F.lit(None).cast("string").alias("key"), "value")
                     self.notices.publish(msgs, "sync_table", write_id=f"{self.pipeline}-{batch_id}")

@@ -166,7 +166,7 @@ def apply_statements_to_target(statements: DataFrame, connect) -> DataFrame:
                     msg.append(None)
                 except Exception as err:
                     ok.append(False)
-                    msg.append(str(err)[:1000])
+                    msg.append(str(err))
             yield pdf.assign(ok=ok, message=msg)[["db", "seq", "change_index", "statement", "ok", "message"]]
         close = getattr(target, "close", None)
         if close:
