@@ -55,3 +55,12 @@ def test_fixture_log_replica_and_exact_decimal(spark, tmp_path):
     assert set(rows) == {"[1]", "[3]"}
     assert json.loads(rows["[1]"]) == {"id": 1, "balance": 7.25}
     assert EXACT in rows["[3]"]
+
+
+def test_text_after_an_object_is_not_json(spark, tmp_path):
+    good = row_record("c", "shop_0", "account", after={"id": 1})
+    # Deliberately broken texts, made up for the test: something follows a whole object.
+    log = [(1, good), (2, f"  {good}\n"), (3, good + " x"), (4, good + good), (5, good + "}"), (6, good + ", 1"), (7, good + "] x")]
+    folder = land(spark, str(tmp_path), log)
+    assert {r.seq: r.reason for r in records.quarantine(spark, folder).collect()} == dict.fromkeys(range(3, 8), "not_json")
+    assert {r.seq for r in records.merge_type_tag(spark, folder).collect()} == {1, 2}

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import json
+from urllib.request import Request
 
 from tests.conftest import LOG_SCHEMA, row_record, schema_record, table_change
 from tidemark.plans import loads, monitoring, records, schema
+from tidemark.streaming.sinks import LoadRedirect, loaded
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -139,3 +141,17 @@ def test_split_numbering_with_hot_seconds_equals_plain(spark, data_dir):
     plain = {(r.window_start, r.piece_no): r.piece for r in loads.batch_split_validate(spark, sf).collect()}
     bucketed = {(r.window_start, r.piece_no): r.piece for r in loads.batch_split_validate(spark, sf, hot_rows=2).collect()}
     assert bucketed == plain
+
+
+def test_a_redirected_load_is_sent_whole():
+    load = Request("http://front.invalid/api/db/t/_stream_load", data=b"[1]", method="PUT", headers={"Label": "l1"})
+    again = LoadRedirect().redirect_request(load, None, 307, "", {}, "http://user:word@back.invalid:8040/api/db/t/_stream_load?x=1")
+    assert (again.get_method(), again.data, again.get_header("Label")) == ("PUT", b"[1]", "l1")
+    assert again.full_url == "http://back.invalid:8040/api/db/t/_stream_load?x=1"
+
+
+def test_a_known_label_counts_once_its_load_finished():
+    assert loaded({"Status": "Success"})
+    assert loaded({"Status": "Label Already Exists", "ExistingJobStatus": "FINISHED"})
+    assert not loaded({"Status": "Label Already Exists", "ExistingJobStatus": "RUNNING"})
+    assert not loaded({})

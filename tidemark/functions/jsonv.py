@@ -16,6 +16,21 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def sealed(text: Column | str) -> Column:
+    """Parse ``text`` with its hash after it, so that ``unsealed`` can tell whether all of it was read.
+
+    The parser stops where the first value ends and accepts anything behind it.  Keep the result in a
+    column of its own: ``unsealed`` refers to it twice.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), F.xxhash64(t).cast("string"), F.lit("]")))
+
+
+def unsealed(v: Column | str, text: Column | str) -> Column:
+    """The Variant that makes up the whole ``text``; NULL if text follows it."""
+    return F.when(get(v, "$[1]", "bigint") == F.xxhash64(text), get(v, "$[0]"))
+
+
 def get(v: Column | str, path: str, type_: str = "variant") -> Column:
     """Field at ``path`` cast to ``type_``; missing or uncastable gives NULL."""
     return F.try_variant_get(v, path, type_)

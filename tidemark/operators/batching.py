@@ -64,8 +64,9 @@ def split_pieces(log: DataFrame, window_seconds: int = 1, hot_rows: int | None =
                  .alias("i", "piece"))
     w = sequence.position_within(w, ["window_start"], "seq", tie="i", out="piece_no",
                                  hot_rows=hot_rows or sequence.HOT_ROWS, input_rows=input_rows)
-    valid = jsonv.is_object(jsonv.parse(F.when(F.col("piece").rlike(r"^\s*\{"), F.col("piece"))))
-    return w.select("window_start", "piece_no", "piece", valid.alias("valid"))
+    whole = jsonv.sealed(F.when(F.col("piece").rlike(r"^\s*\{"), F.col("piece")))
+    w = w.select("window_start", "piece_no", "piece", whole.alias("_whole"))
+    return w.select("window_start", "piece_no", "piece", jsonv.is_object(jsonv.unsealed("_whole", "piece")).alias("valid"))
 
 
 def load_requests(keyed: DataFrame, pipeline: str = "tidemark", window_seconds: int = 1) -> DataFrame:

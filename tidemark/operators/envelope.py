@@ -44,8 +44,8 @@ def parse_records(log: DataFrame) -> DataFrame:
     ``image_is_obj`` (the image is a JSON object), ``kind``
     (row / schema / rejected) and ``reason`` (NULL unless rejected).
     """
-    rec = jsonv.parse(F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")))
-    df = log.select("*", rec.alias("rec"))
+    whole = jsonv.sealed(F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")))
+    df = log.select("*", whole.alias("_whole")).select(*log.columns, jsonv.unsealed("_whole", "value").alias("rec"))
     hist = jsonv.get("rec", "$.historyRecord")
     op_is_text = jsonv.is_text(jsonv.get("rec", "$.op"))
     op = F.when(op_is_text, jsonv.get("rec", "$.op", "string"))

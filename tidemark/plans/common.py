@@ -78,16 +78,19 @@ def with_keys(rows: DataFrame, versions: DataFrame, row_bound: int | None = None
     return joined.withColumn("key_json", jsonv.key_json("image_map", F.coalesce("primary_key", F.array().cast("array<string>"))))
 
 
-def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, dedup: bool = True,
-               after_seq=None, changes: DataFrame | None = None) -> DataFrame:
-    """Valid row records with ``key_json`` (NULL for keyless tables).
+def keyed_rows(spark: SparkSession, source_dir: str, *cols: str, upto_seq=None, after_seq=None,
+               changes: DataFrame | None = None) -> DataFrame:
+    """Valid row records with ``key_json`` (NULL for keyless tables), redelivered copies included.
+
+    Callers whose result copies would change filter and project first, then call ``once_per``: the
+    shuffle then carries neither rows nor images that the job does not need.
 
     Keys come from the whole schema history up to ``upto_seq``, so rows
     after ``after_seq`` still see the key declared before it.  Pass the
     job's ``changes`` (``table_changes``) when the job uses them again.
     """
     need = list(dict.fromkeys(["db", "table_name", "image", *cols]))
-    rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq, dedup=dedup, after_seq=after_seq)
+    rows = valid_rows(spark, source_dir, *need, upto_seq=upto_seq, dedup=False, after_seq=after_seq)
     rows = rows.withColumn("image_map", jsonv.as_object("image"))
     if changes is None:
         changes = table_changes(spark, source_dir, upto_seq=upto_seq)

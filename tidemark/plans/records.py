@@ -99,8 +99,8 @@ def _record_databases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def capture_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change records of captured databases (whole names only)."""
-    recs = once_per(_record_databases(spark, source_dir), "seq")
-    return capture.keep_captured(recs, tables.sync_config(spark, source_dir))
+    recs = _record_databases(spark, source_dir)
+    return once_per(capture.keep_captured(recs, tables.sync_config(spark, source_dir)), "seq")
 
 
 def _log_databases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 def server_zone_to_utc(spark: SparkSession, source_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
     """Server-local DATETIME values read in the server's zone as true instants."""
-    rows = valid_rows(spark, source_dir, "table_name", "image").where(
+    rows = valid_rows(spark, source_dir, "table_name", "image", dedup=False).where(
         F.col("table_name").isin(*SERVER_DATETIME_COLUMNS))
     col_name = F.lit(None).cast("string")
     for t, c in SERVER_DATETIME_COLUMNS.items():
@@ -156,8 +156,8 @@ def server_zone_to_utc(spark: SparkSession, source_dir: str, zone: str = "Asia/S
         value = F.when(F.col("table_name") == t, jsonv.get("image", f"$.{c}")).otherwise(value)
     rows = rows.withColumn("_v", value).where(F.coalesce(jsonv.json_kind("_v").rlike(NUMERIC_KINDS), F.lit(False)))
     wall = temporal.millis_wall_clock(jsonv.get("_v", "$", "bigint"))
-    return rows.select("seq", "column_name", wall.alias("wall_clock"),
-                       temporal.wall_clock_in_zone(wall, zone).alias("instant"))
+    return once_per(rows.select("seq", "column_name", wall.alias("wall_clock"),
+                                temporal.wall_clock_in_zone(wall, zone).alias("instant")), "seq")
 
 
 # DuckDB statements of what some of these jobs return, over the landed

@@ -11,6 +11,7 @@ from tidemark.operators.joins import bounded_broadcast
 from tidemark.plans.common import history_rows, keyed_rows, log_stats, table_changes
 from tidemark.session import materialize
 from tidemark.sources import tables
+from tidemark.sources.tables import once_per
 
 
 def log_position(spark: SparkSession, source_dir: str, fraction: float) -> int:
@@ -30,14 +31,14 @@ def replica_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest row per primary key of every keyed source table, deletes removed."""
     # The latest change per key is idempotent under redelivered copies, so
     # the log is not deduplicated first (one shuffle fewer).
-    keyed = keyed_rows(spark, source_dir, "op", dedup=False)
+    keyed = keyed_rows(spark, source_dir, "op")
     return replica.apply_changes(keyed)
 
 
 def replicate_rows(spark: SparkSession, source_dir: str, upto_seq=None, config: DataFrame | None = None) -> DataFrame:
     """Replica of captured keyed tables, renames followed, up to ``upto_seq``."""
     changes = table_changes(spark, source_dir, upto_seq=upto_seq)
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=upto_seq, dedup=False,
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=upto_seq,
                                                     changes=changes), config)
     return replica.apply_changes(keyed, changes, history_rows(changes))
 
@@ -58,13 +59,13 @@ def snapshot_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot reads (op r) of captured tables, each seq once."""
     rows = keyed_rows(spark, source_dir, "op").where(F.col("op") == "r")
     rows = _captured(spark, source_dir, rows)
-    return rows.select("seq", "db", "table_name", "key_json", jsonv.to_text("image").alias("row_json"))
+    return once_per(rows.select("seq", "db", "table_name", "key_json", jsonv.to_text("image").alias("row_json")), "seq")
 
 
 def changelog_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """Captured tables as snapshot rows followed by every later change."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op"))
-    return rows.select("seq", "db", "table_name", "op", (F.col("op") == "r").alias("is_snapshot"), "key_json")
+    return once_per(rows.select("seq", "db", "table_name", "op", (F.col("op") == "r").alias("is_snapshot"), "key_json"), "seq")
 
 
 def changelog_latest(spark: SparkSession, source_dir: str, start_seq: int | None = None) -> DataFrame:
@@ -73,12 +74,13 @@ def changelog_latest(spark: SparkSession, source_dir: str, start_seq: int | None
         start_seq = log_position(spark, source_dir, 0.5)
     rows = keyed_rows(spark, source_dir, "op", after_seq=start_seq).where(F.col("op") != "r")
     rows = _captured(spark, source_dir, rows)
-    return rows.select("seq", "db", "table_name", "op", "key_json")
+    return once_per(rows.select("seq", "db", "table_name", "op", "key_json"), "seq")
 
 
 def hot_keys_topk(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` source rows with the most changes."""
-    counts = (keyed_rows(spark, source_dir).where(F.col("key_json").isNotNull())
+    rows = keyed_rows(spark, source_dir).where(F.col("key_json").isNotNull())
+    counts = (once_per(rows.select("seq", "db", "table_name", "key_json"), "seq")
               .groupBy("db", "table_name", "key_json").agg(F.count(F.lit(1)).alias("n_changes")))
     top = counts.orderBy(F.col("n_changes").desc(), "db", "table_name", "key_json").limit(k)
     from pyspark.sql import Window
@@ -88,6 +90,7 @@ def hot_keys_topk(spark: SparkSession, source_dir: str, k: int = 20) -> DataFram
 
 def distinct_keys_changed_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct changed rows per table and UTC day (HyperLogLog++, 1% rsd)."""
+    # A redelivered copy adds no new key to its day, so copies may stay.
     rows = keyed_rows(spark, source_dir, "ts").where(F.col("key_json").isNotNull())
     return (rows.groupBy(temporal.utc_date("ts").alias("day"), "db", "table_name")
             .agg(F.approx_count_distinct("key_json", 0.01).cast("double").alias("est_keys")))
@@ -96,13 +99,14 @@ def distinct_keys_changed_approx(spark: SparkSession, source_dir: str) -> DataFr
 def before_image_gaps(spark: SparkSession, source_dir: str, hot_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Updates and deletes whose before image is not the key's previous after image."""
     rows = keyed_rows(spark, source_dir, "op", "before", "after").where(F.col("key_json").isNotNull())
-    rows = materialize(rows.select("seq", "db", "table_name", "key_json", "op",
-                                   jsonv.to_text("before").alias("before_json"), jsonv.to_text("after").alias("after_json")))
-    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op", "after_json"], hot_rows=hot_rows,
+    # Images are only compared, so their digests travel.
+    before, after = (F.unhex(F.sha2(jsonv.to_text(c), 256)).alias(f"{c}_digest") for c in ("before", "after"))
+    rows = materialize(once_per(rows.select("seq", "db", "table_name", "key_json", "op", before, after), "seq"))
+    n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op", "after_digest"], hot_rows=hot_rows,
                            input_rows=log_stats(spark, source_dir)[2])
     gap = (F.when(F.col("prev_seq").isNull(), F.lit("no_previous"))
            .when(F.col("prev_op") == "d", F.lit("after_delete"))
-           .when(~F.col("before_json").eqNullSafe(F.col("prev_after_json")), F.lit("mismatch")))
+           .when(~F.col("before_digest").eqNullSafe(F.col("prev_after_digest")), F.lit("mismatch")))
     return (n.where(F.col("op").isin("u", "d")).withColumn("gap", gap).where(F.col("gap").isNotNull())
             .select("seq", "db", "table_name", "key_json", "gap"))
 
@@ -110,7 +114,7 @@ def before_image_gaps(spark: SparkSession, source_dir: str, hot_rows: int = sequ
 def replay_consistency_check(spark: SparkSession, source_dir: str, hot_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Changes that contradict the key's replayed state (insert on live, change on missing)."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op").where(F.col("key_json").isNotNull()))
-    rows = materialize(rows.select("seq", "db", "table_name", "key_json", "op"))
+    rows = materialize(once_per(rows.select("seq", "db", "table_name", "key_json", "op"), "seq"))
     n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op"], hot_rows=hot_rows,
                            input_rows=log_stats(spark, source_dir)[2])
     live = F.col("prev_op").isNotNull() & (F.col("prev_op") != "d")
@@ -123,8 +127,8 @@ def replay_consistency_check(spark: SparkSession, source_dir: str, hot_rows: int
 def scd2_history(spark: SparkSession, source_dir: str, hot_rows: int = sequence.HOT_ROWS) -> DataFrame:
     """Versioned history: one row per version of each key with its validity interval."""
     rows = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", "ts").where(F.col("key_json").isNotNull()))
-    rows = materialize(rows.select("seq", "ts", "db", "table_name", "key_json", "op",
-                                   jsonv.to_text("image").alias("row_json")))
+    rows = materialize(once_per(rows.select("seq", "ts", "db", "table_name", "key_json", "op",
+                                            jsonv.to_text("image").alias("row_json")), "seq"))
     n = sequence.neighbour(rows, ["db", "table_name", "key_json"], ["op"], direction="next",
                            hot_rows=hot_rows, input_rows=log_stats(spark, source_dir)[2])
     n = n.where(F.col("op") != "d")
@@ -178,7 +182,7 @@ def net_changes_between(spark: SparkSession, source_dir: str, from_seq: int | No
     if to_seq is None:
         to_seq = log_position(spark, source_dir, 0.75)
     changes = table_changes(spark, source_dir, upto_seq=to_seq)
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq, dedup=False,
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq,
                                                     changes=changes))
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
                                      lineage.final_name_intervals(changes), row_bound=history_rows(changes))
@@ -225,7 +229,7 @@ def replica_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
     changes = table_changes(spark, source_dir)
-    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "ts", dedup=False, changes=changes))
+    keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "ts", changes=changes))
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
                                      lineage.final_name_intervals(changes), row_bound=history_rows(changes))
     per = keyed.groupBy("db", "table_name").agg(F.max("seq").alias("last_seq"), F.max_by("ts", "seq").alias("last_ts"),

@@ -15,6 +15,7 @@ import json
 import sys
 import uuid
 from urllib import request as urlrequest
+from urllib.parse import urlsplit, urlunsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -78,11 +79,34 @@ class LoadRefused(RuntimeError):
     """The target refused a bulk load; the batch must fail and be retried."""
 
 
+class LoadRedirect(urlrequest.HTTPRedirectHandler):
+    """Sends a load again, body and headers included, to the node that the front end names.
+
+    The standard handler follows redirects of reads only.  User details in the new address are left out:
+    the request's own header carries them.
+    """
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if code not in (307, 308):
+            return super().redirect_request(req, fp, code, msg, headers, newurl)
+        parts = urlsplit(newurl)
+        address = urlunsplit(parts._replace(netloc=parts.netloc.rpartition("@")[2]))
+        return urlrequest.Request(address, data=req.data, headers=req.headers, method=req.get_method())
+
+
+def loaded(reply: dict) -> bool:
+    """Whether the target holds the rows: loaded now, or by an earlier load of this label that finished."""
+    status = reply.get("Status")
+    if status == "Label Already Exists":
+        return reply.get("ExistingJobStatus") == "FINISHED"
+    return status in ("Success", "Publish Timeout")
+
+
 class HttpLoadTransport:
     """Sends stream-load requests to a bulk-load HTTP endpoint.
 
     Each request is a PUT of the JSON array body with the label and merge
-    type as headers.  A label the target already holds counts as loaded,
+    type as headers.  A label whose earlier load finished counts as loaded,
     so a retried batch never loads a label twice.
     """
 
@@ -97,11 +121,10 @@ class HttpLoadTransport:
                      "column_separator": ",", "exec_mem_limit": str(self.mem_limit), "Expect": "100-continue",
                      "Authorization": self.auth, "Content-Type": "application/json; charset=UTF-8"}.items():
             req.add_header(k, v)
-        with urlrequest.urlopen(req, timeout=600) as resp:
+        with urlrequest.build_opener(LoadRedirect).open(req, timeout=600) as resp:
             reply = json.loads(resp.read().decode("utf-8") or "{}")
-        status = reply.get("Status", "")
-        if status not in ("Success", "Publish Timeout", "Label Already Exists"):
-            raise LoadRefused(f"{label}: {status} {reply.get('Message', '')}")
+        if not loaded(reply):
+            raise LoadRefused(f"{label}: {reply.get('Status', '')} {reply.get('Message', '')}")
 
 
 class FileLoadTransport:
