@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.wordhash import mix, text_words, windows
+from tidemark.session import materialize
 
 #: The sketch has two rows; each has a counter for so many bytes of text, 2**SEGMENT_BITS at least.
 BYTES_PER_COUNTER = 8
@@ -144,6 +145,8 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     found = likely_repeats(docs, id, text, size, bits)
     # Where a window first starts comes from partial minima, so a passage in every text is one row a task.
     first = found.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Written, it has a known size: Spark broadcasts a small one, and else can split a passage with many copies.
+    first = materialize(first.select("hash", "first"))
     again = found.join(first, "hash").where(F.struct("id", "start") != F.col("first"))
     starts = again.groupBy("id").agg(F.collect_set("start").alias("_starts")).withColumnRenamed("id", "_id")
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
