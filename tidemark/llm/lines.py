@@ -1,8 +1,8 @@
 """Removal of multi-line passages that occur earlier in the corpus.
 
-Texts are cut into chunks of whole lines where a rolling hash over the latest line hashes says so; the
-same lines thus give the same chunks wherever they stand in a text.  Chunks whose hashes repeat are
-compared byte by byte with the first of them, and removed if equal.
+A passage is two or more lines with text in a row.  Any repeated passage consists of repeated pairs of
+neighbouring lines, so every pair is looked up, and a line goes if a pair that holds it stands earlier too.
+Pairs are compared by their SHA-256 digests: equal digests mean equal lines.
 """
 
 from __future__ import annotations
@@ -10,62 +10,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A cut depends on so many lines, and comes after one line in so many.
-ROLLING_LINES = 2
-CUT_EVERY = 3
+from tidemark.session import materialize
 
 
-def _ends_chunk(hashes: str, at: Column) -> Column:
-    """Whether a chunk ends with line ``at`` (from 0): the rolling hash of the lines up to it decides."""
-    latest = [F.coalesce(F.get(F.col(hashes), at - k), F.lit(0)) for k in range(ROLLING_LINES)]
-    return F.pmod(F.xxhash64(*latest), F.lit(CUT_EVERY)) == 0
-
-
-def chunks(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``id, start, n, hash``: chunks of two or more lines, by their first line (from 0) and line count."""
+def pairs(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``id, start, end, digest``: each line with text (from 0) up to the next one, with the blank lines between."""
     # Separate projections: what lambdas refer to is computed once a document.
-    lines = docs.where(F.col(id).isNotNull()).select(
-        F.col(id).alias("id"), F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x)).alias("h")).where("size(h) > 1")
-    last = F.size("h") - 1
-    cut = lines.select("id", "h", F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | _ends_chunk("h", i)).alias("ends"))
+    lines = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(F.col(id).alias("id"), F.split(text, "\n").alias("lines"))
+    filled = lines.select("id", "lines", F.filter(
+        F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(r"\S")).alias("at")).where("size(at) > 1")
 
-    def begin(k: Column) -> Column:
-        return F.coalesce(F.get(F.col("ends"), k - 1) + 1, F.lit(0))
+    def pair(start: Column, k: Column) -> Column:
+        end = F.get("at", k + 1)
+        body = F.array_join(F.slice("lines", start + 1, end - start + 1), "\n")
+        return F.struct(start.alias("start"), end.alias("end"), F.unhex(F.sha2(body, 256)).alias("digest"))
 
-    spans = cut.select("id", "h", F.transform("ends", lambda e, k: F.struct(begin(k).alias("start"), (e - begin(k) + 1).alias("n"))).alias("c"))
-    return (spans.select("id", F.explode(F.transform("c", lambda c: F.struct(
-        c["start"].alias("start"), c["n"].alias("n"), F.xxhash64(F.slice(F.col("h"), c["start"] + 1, c["n"])).alias("hash")))).alias("c"))
-        .select("id", "c.*").where("n > 1"))
+    return filled.select("id", F.explode(F.transform(F.slice("at", F.lit(1), F.size("at") - 1), pair)).alias("p")).select("id", "p.*")
 
 
 def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove from each text every multi-line chunk that an earlier place holds too.
+    """Remove from each text every line of the multi-line passages that an earlier place holds too.
 
-    The earliest place is the smallest id, then the first line.  Adds ``n_lines``, ``n_removed`` (lines)
-    and replaces ``text``; other columns stay.  Null texts stay null with 0 lines; rows without an id
-    stay as they are; rows that repeat an id count as one document.
+    Earlier is a smaller id, or the same id and an earlier line; passages are judged on the input, and the
+    first place of every line stays.  Adds ``n_lines``, ``n_removed`` (lines) and replaces ``text``; other
+    columns stay.  Null texts stay null with 0 lines; rows without an id stay as they are; rows that repeat
+    an id count as one document.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    every = chunks(docs, id, text)
-    repeated = every.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first")).where("copies > 1")
-    listed = (every.join(repeated, "hash")
-              .select("id", F.struct("start", "n", "hash", (F.col("first") == F.struct("id", "start")).alias("is_first")).alias("c"))
-              .groupBy("id").agg(F.collect_set("c").alias("_found")).withColumnRenamed("id", "_id"))
-    held = (docs.select(*kept).join(listed, F.col(id) == F.col("_id"), "left").drop("_id")
-            .withColumn("_lines", F.split(text, "\n")))
-
-    texts = held.where("_found is not null").select(F.col(id).alias("_id"), F.explode(F.transform("_found", lambda c: F.struct(
-        c["start"].alias("start"), c["n"].alias("n"), c["hash"].alias("hash"), c["is_first"].alias("is_first"),
-        F.array_join(F.slice(F.col("_lines"), c["start"] + 1, c["n"]), "\n").alias("body")))).alias("c")).select("_id", "c.*")
-    first = texts.where("is_first").select("hash", F.col("body").alias("first_body")).dropDuplicates(["hash"])
-    same = (texts.where("not is_first").join(first, "hash").where("body = first_body")
-            .groupBy("_id").agg(F.collect_set(F.struct("start", "n")).alias("_gone")))
-
-    def removed(i: Column) -> Column:
-        return F.exists("_gone", lambda g: (i >= g["start"]) & (i < g["start"] + g["n"]))
-
-    left = F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(F.filter("_lines", lambda _, i: ~removed(i)))
-    out = held.join(same, F.col(id) == F.col("_id"), "left").withColumn("_left", left)
+    every = materialize(pairs(docs, id, text))  # read twice
+    first = every.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Written, it has a known size: Spark broadcasts a small one, and else can split a pair with many copies.
+    first = materialize(first.select("digest", "first"))
+    gone = (every.join(first, "digest").where(F.struct("id", "start") != F.col("first"))
+            .groupBy("id").agg(F.flatten(F.collect_list(F.sequence("start", "end"))).alias("_gone")).withColumnRenamed("id", "_id"))
+    held = docs.select(*kept).join(gone, F.col(id) == F.col("_id"), "left").withColumn("_lines", F.split(text, "\n"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    out = held.withColumn("_left", F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(F.transform(stay, lambda i: F.get("_lines", i))))
     return out.select(*[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join("_left", "\n")).alias(c) if c == text
                         else F.col(c) for c in kept],
                       F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
