@@ -1,6 +1,6 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters look at a text: one for each word stem that toxic texts favour, and patterns of how
+Many weak voters look at a text: one for each word stem or whole word that toxic texts favour, and patterns of how
 many there are and how dense.  A generative model, fitted without trusting any of them, estimates how often each voter
 speaks up on toxic and on clean texts and which voters repeat each other; the noisy human label is one
 voter among them.  Its posterior labels train a linear classifier on what a text alone shows, which then
@@ -16,62 +16,77 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Labelled documents that the models are fitted to, at most, chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
 STEM_SIZES = (5, 6, 7)
 MOST_STEMS = 80
+MOST_WORDS = 80
 
 
 def stem_counts(sample: DataFrame) -> DataFrame:
-    """In how many toxic and clean documents words begin with each stem of the given sizes."""
+    """In how many toxic and clean documents words begin with each stem of the given sizes, or are (``whole``) each word."""
     words = F.split(F.lower("text"), r"[^\p{L}]+")
 
     def beginnings(n: int) -> Column:
         return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n))
 
+    def marked(found: Column, whole: bool) -> Column:
+        return F.transform(F.array_distinct(found), lambda w: F.struct(w.alias("stem"), F.lit(whole).alias("whole")))
+
     stems = F.flatten(F.array(*map(beginnings, STEM_SIZES)))
-    return (sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem")).groupBy("stem")
+    every = F.concat(marked(stems, False), marked(F.filter(words, lambda w: w != ""), True))
+    return (sample.select("toxic", F.explode(every).alias("s")).groupBy("s.stem", "s.whole")
             .agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("fine")))
 
 
-def choose_stems(sample: DataFrame) -> list[str]:
-    """The stems that tell toxic documents from clean ones best; none that adds letters to a better one."""
+def choose_voters(sample: DataFrame) -> Voters:
+    """The stems that tell toxic documents from clean ones best, none that adds letters to a better one, and
+    the best whole words that no such stem begins."""
     bad, fine = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not bad or not fine:
-        return []
+        return Voters([], [])
     p, q = (F.col("bad") + 0.5) / (bad + 1), (F.col("fine") + 0.5) / (fine + 1)
     z = (p - q) / F.sqrt(p * (1 - p) / bad + q * (1 - q) / fine)
+    place = F.row_number().over(Window.partitionBy("whole").orderBy(F.desc("z"), "stem"))
     ranked = (stem_counts(sample).where((F.col("bad") >= 3) & (p > 4 * q)).withColumn("z", z).where("z > 3")
-              .orderBy(F.desc("z"), "stem").limit(20 * MOST_STEMS).collect())
+              .withColumn("place", place).where(F.col("place") <= 20 * MOST_STEMS).orderBy("place").collect())
     chosen: list[str] = []
     for row in ranked:
-        if len(chosen) < MOST_STEMS and not any(row.stem.startswith(s) or s.startswith(row.stem) for s in chosen):
+        if not row.whole and len(chosen) < MOST_STEMS and not any(row.stem.startswith(s) or s.startswith(row.stem) for s in chosen):
             chosen.append(row.stem)
-    return chosen
+    words = [row.stem for row in ranked if row.whole and not row.stem.startswith(tuple(chosen))]
+    return Voters(chosen, words[:MOST_WORDS])
 
 
 class Voters(NamedTuple):
-    """What texts show: counts of stems, and their density."""
+    """What texts show: counts of stems and whole words, and their density."""
 
     stems: list[str]
+    words: list[str]
+
+    def names(self) -> list[str]:
+        return [*self.stems, *self.words]
 
     def pattern(self) -> re.Pattern:
-        return re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(self.stems))) + ")" if self.stems else "(?!)")
+        whole = [re.escape(w) + r"(?![^\W\d_])" for w in sorted(self.words)]
+        found = [*map(re.escape, sorted(self.stems)), *whole]
+        return re.compile(r"(?<!\w)(?:" + "|".join(found) + ")" if found else "(?!)")
 
     def measures(self, text: str | None, pattern: re.Pattern) -> np.ndarray:
-        """Count of each stem, of all, of different ones, and all in a thousand characters."""
+        """Count of each stem and word, of all, of different ones, and all in a thousand characters."""
         text = (text or "").lower()
         found = Counter(pattern.findall(text))
-        counts = [found.get(s, 0) for s in self.stems] if found else [0] * len(self.stems)
+        names = self.names()
+        counts = [found.get(s, 0) for s in names] if found else [0] * len(names)
         total = sum(found.values())
         return np.array([*counts, total, len(found), 1000 * total / (len(text) + 200)], float)
 
     def votes(self, rows: np.ndarray) -> np.ndarray:
-        """Who speaks up: a voter for each stem, and patterns of how many and how dense they are."""
-        n = len(self.stems)
+        """Who speaks up: a voter for each stem and word, and patterns of how many and how dense they are."""
+        n = len(self.names())
         total, kinds, dense = rows[:, n], rows[:, n + 1], rows[:, n + 2]
         patterns = [total >= 2, total >= 4, kinds >= 2, kinds >= 3, dense >= 0.5, dense >= 1.5]
         return np.column_stack([rows[:, :n] > 0, *patterns]).astype(float)
@@ -148,7 +163,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     chosen = (labels.where(F.col(label).isin(0, 1)).select(id, F.col(label).alias("toxic")).dropDuplicates([id])
               .orderBy(F.xxhash64(F.col(id)), id).limit(sample_rows))
     sample = docs.where(F.col(text).isNotNull()).select(id, F.col(text).alias("text")).join(F.broadcast(chosen), id)
-    voters = Voters(choose_stems(sample))
+    voters = choose_voters(sample)
     pattern = voters.pattern()
 
     @F.pandas_udf("array<double>")
@@ -156,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
         return pd.Series([voters.measures(t, pattern) for t in texts])
 
     seen = sample.select(look("text").alias("m"), "toxic").collect()  # a few numbers for each sampled document
-    width = len(voters.stems) + 3
+    width = len(voters.names()) + 3
     rows, given = np.array([r.m for r in seen], float).reshape(-1, width), np.array([r.toxic for r in seen], float)
     if not len(given) or given.min() == given.max():
         share = float(np.clip(given.mean() if len(given) else 0.01, 0.01, 0.99))
