@@ -2,8 +2,8 @@
 
 Patterns find secrets that announce themselves: assigned passwords and tokens, access keys, long
 hexadecimal runs.  Other keys look like nothing but random characters, so two character Markov models,
-one of random strings and one of ordinary identifiers, are learned from labelled samples; a long token
-whose transitions are likelier under the first is a secret too.
+one of random strings and one of ordinary identifiers, are learned from labelled samples; a token whose
+transitions are so much likelier under the first that they outweigh how rare keys are is a secret too.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ PATTERNS = (
     Pattern("access", "AKIA[A-Z0-9]{16,}"),
     Pattern("hex", "(?<![0-9a-f])[0-9a-f]{24,}"),
 )
-#: Tokens for the models to judge: long ones with both a digit and a letter.
-TOKEN = Pattern("random", "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Tokens for the models to judge: all with a letter; shorter ones look like abbreviations as much as like keys.
+TOKEN = Pattern("random", "(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+#: Log odds that a token is an ordinary one, before its characters are looked at: a million to one.
+ORDINARY = math.log(1e6)
 #: Characters of tokens, after a mark for the token's start.
 LETTERS = "^ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -45,8 +47,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def spans(text: Column, pattern: Pattern) -> Column:
-    """``kind, start, end, value`` of the leftmost non-overlapping matches that count, in code points."""
+def spans(text: Column, pattern: Pattern, judge: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
+    """``kind, start, end, value`` of the leftmost non-overlapping matches that count and that ``judge``
+    accepts, in code points."""
     whole, part = (F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(g)) for g in (0, pattern.group))
     gaps = F.transform(F.split(text, pattern.regex, -1), lambda x: F.length(x))
     none = F.array().cast(f"array<{SPAN}>")
@@ -55,7 +58,7 @@ def spans(text: Column, pattern: Pattern) -> Column:
         start = walked["at"] + match["gap"]
         end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
         span = F.struct(F.lit(pattern.kind).alias("kind"), start.alias("start"), end.alias("end"), match["whole"].alias("value"))
-        counts = F.coalesce(F.length(match["part"]) >= pattern.least, F.lit(False))
+        counts = F.coalesce(F.length(match["part"]) >= pattern.least, F.lit(False)) & judge(match["whole"])
         return F.struct(end.alias("at"), F.when(counts, F.concat(walked["found"], F.array(span))).otherwise(walked["found"]).alias("found"))
 
     walked = F.aggregate(F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), part.alias("part")),
@@ -69,29 +72,30 @@ class RandomStrings(NamedTuple):
     ratios: list[float]
 
     def score(self, token: Column) -> Column:
-        """Mean log-likelihood ratio over the token's characters; above 0, it is likelier random."""
+        """Log-likelihood ratio of the whole token; above 0, its characters are likelier random."""
         table = F.split(F.lit(",".join(f"{x:.4f}" for x in self.ratios)), ",").cast("array<double>")
         codes = F.transform(F.split(F.concat(F.lit("^"), token), ""), lambda c: F.position(c, F.lit(LETTERS)))
         return let(F.filter(codes, lambda c: c > 0), lambda c: F.aggregate(
             F.slice(c, 2, F.size(c)), F.struct(F.element_at(c, 1).alias("last"), F.lit(0.0).alias("sum")),
             lambda a, x: F.struct(x.alias("last"), (a["sum"] + F.element_at(table, (a["last"] - 1) * len(LETTERS) + x)).alias("sum")),
-            lambda a: a["sum"] / F.greatest(F.size(c) - 1, F.lit(1))))
+            lambda a: a["sum"]))
 
 
 def learn(samples: DataFrame) -> RandomStrings:
-    """Learn both models from samples: ``text``, and ``random``, whether it is a random string."""
+    """Learn both models from samples: ``text``, ``random``, whether it is a random string, and ``times`` seen."""
     token = F.concat(F.lit("^"), F.col("text"))
     pairs = F.transform(F.sequence(F.lit(1), F.length("text")), lambda i: F.substring(token, i, F.lit(2)))
-    counted = (samples.where("random is not null and length(text) > 0").select(F.explode(pairs).alias("pair"), "random")
-               .where(F.col("pair").rlike(r"^[\^A-Za-z0-9+/_=-]{2}$")).groupBy("pair", "random").count())
+    counted = (samples.where("random is not null and length(text) > 0").select(F.explode(pairs).alias("pair"), "random", "times")
+               .where(F.col("pair").rlike(r"^[\^A-Za-z0-9+/_=-]{2}$")).groupBy("pair", "random").agg(F.sum("times").alias("times")))
     size = len(LETTERS)
     seen = {True: [0] * size * size, False: [0] * size * size}
     for row in counted.collect():  # two rows for each pair of letters at most
-        seen[row.random][LETTERS.index(row.pair[0]) * size + LETTERS.index(row.pair[1])] = row["count"]
+        seen[row.random][LETTERS.index(row.pair[0]) * size + LETTERS.index(row.pair[1])] = row.times
 
     def logs(table: list[int]) -> list[float]:
         total = sum(table)
-        alone = [(sum(table[b::size]) + 1) / (total + size) for b in range(size)]
+        # As if each character were seen ten times more: in few samples, one not yet seen is a weak sign.
+        alone = [(sum(table[b::size]) + 10) / (total + 10 * size) for b in range(size)]
         after = [sum(table[a * size:(a + 1) * size]) for a in range(size)]
         # Pairs seen rarely lean on how common the second character is.
         return [math.log((table[a * size + b] + 5 * alone[b]) / (after[a] + 5)) for a in range(size) for b in range(size)]
@@ -100,15 +104,20 @@ def learn(samples: DataFrame) -> RandomStrings:
 
 def labelled_samples(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Samples to learn from: tokens of up to ``SAMPLE_DOCS`` documents with their announced secrets taken
-    out, as ordinary ones, and digests written in hexadecimal and two base-64 forms, as random ones."""
+    out, and each written twice as one identifier, as ordinary ones; digests written in hexadecimal and two
+    base-64 forms, as random ones."""
     plain = F.col("text")
     for p in PATTERNS:
         plain = F.regexp_replace(plain, p.regex, " ")
     chosen = docs.where(F.col(text).isNotNull()).select(id, F.col(text).alias("text")).orderBy(F.xxhash64(F.col(id)), id).limit(SAMPLE_DOCS)
     ordinary = chosen.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("text"))
+    word = F.col("text")
+    joined = [F.concat(F.initcap(word), F.initcap(word)), *[F.concat(word, F.lit(c), word, F.lit(2 * c)) for c in "+/_=-"]]
+    forms = F.array(F.struct(word.alias("text"), F.col("count").alias("times")), *[F.struct(j.alias("text"), F.lit(1).cast("long").alias("times")) for j in joined])
+    ordinary = ordinary.groupBy("text").count().select(F.inline(forms))
     digest = F.sha2(F.col("id").cast("string"), 256)
     code = F.base64(F.unhex(digest))
-    drawn = docs.sparkSession.range(SAMPLE_STRINGS).select(F.explode(F.array(digest, code, F.translate(code, "+/=", ""))).alias("text"))
+    drawn = docs.sparkSession.range(SAMPLE_STRINGS).select(F.explode(F.array(digest, code, F.translate(code, "+/=", ""))).alias("text"), F.lit(1).cast("long").alias("times"))
     return ordinary.withColumn("random", F.lit(False)).unionByName(drawn.withColumn("random", F.lit(True)))
 
 
@@ -121,7 +130,8 @@ def scan(docs: DataFrame, model: RandomStrings, text: str = "text") -> DataFrame
     """
     kept = [c for c in docs.columns if c != "secrets"]
     content = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(*kept, *[spans(content, p).alias(f"_{p.kind}") for p in (*PATTERNS, TOKEN)])
+    found = docs.select(*kept, *[spans(content, p).alias(f"_{p.kind}") for p in PATTERNS],
+                        spans(content, TOKEN, lambda value: model.score(value) > ORDINARY).alias("_random"))
 
     def ranked(found: str | Column, rank: int) -> Column:
         return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s.alias("s")))
@@ -129,7 +139,7 @@ def scan(docs: DataFrame, model: RandomStrings, text: str = "text") -> DataFrame
     announced = F.concat(*[ranked(f"_{p.kind}", k) for k, p in enumerate(PATTERNS)])
     held = found.select(*kept, "_random", announced.alias("_base"))
     alone = F.filter("_random", lambda s: ~F.exists(
-        F.col("_base"), lambda b: (b["s"]["start"] < s["end"]) & (s["start"] < b["s"]["end"])) & (model.score(s["value"]) > 0))
+        F.col("_base"), lambda b: (b["s"]["start"] < s["end"]) & (s["start"] < b["s"]["end"])))
     every = F.concat("_base", ranked(alone, len(PATTERNS)))
     found = held.select(*kept, F.transform(F.array_sort(every), lambda x: x["s"]).alias("secrets"))
     # A generator of one row keeps filters on what was found from running every pattern again.
