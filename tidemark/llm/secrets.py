@@ -37,8 +37,7 @@ ORDINARY = math.log(1e6)
 #: Characters of tokens, after a mark for the token's start.
 LETTERS = "^ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
-#: Documents that give ordinary samples, and random strings drawn, for training.
-SAMPLE_DOCS = 2_000
+#: Random strings drawn for training.
 SAMPLE_STRINGS = 5_000
 
 
@@ -102,15 +101,13 @@ def learn(samples: DataFrame) -> RandomStrings:
     return RandomStrings([r - o for r, o in zip(logs(seen[True]), logs(seen[False]), strict=True)])
 
 
-def labelled_samples(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Samples to learn from: tokens of up to ``SAMPLE_DOCS`` documents with their announced secrets taken
-    out, and each written twice as one identifier, as ordinary ones; digests written in hexadecimal and two
+def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Samples to learn from: tokens of all documents with their announced secrets taken out, and each written twice as one identifier, as ordinary ones; digests written in hexadecimal and two
     base-64 forms, as random ones."""
     plain = F.col("text")
     for p in PATTERNS:
         plain = F.regexp_replace(plain, p.regex, " ")
-    chosen = docs.where(F.col(text).isNotNull()).select(id, F.col(text).alias("text")).orderBy(F.xxhash64(F.col(id)), id).limit(SAMPLE_DOCS)
-    ordinary = chosen.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("text"))
+    ordinary = docs.select(F.col(text).alias("text")).select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("text"))
     word = F.col("text")
     joined = [F.concat(F.initcap(word), F.initcap(word)), *[F.concat(word, F.lit(c), word, F.lit(2 * c)) for c in "+/_=-"]]
     forms = F.array(F.struct(word.alias("text"), F.col("count").alias("times")), *[F.struct(j.alias("text"), F.lit(1).cast("long").alias("times")) for j in joined])
