@@ -23,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out multi-line passages that stand earlier; a document left without text goes."""
-    cut = lines.remove_repeated(docs).where("n_removed = 0 or trim(text) != ''")
+    cut = lines.remove_repeated(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return with_length(cut).select(*docs.columns)
 
 
