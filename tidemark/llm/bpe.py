@@ -14,18 +14,21 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 VOCABULARY = "word_bpe_49k.json"
-#: A task forgets its words beyond so many, and takes so many characters of text at a time.
-CACHED_WORDS = 700_000
-GROUP_CHARS = 6_000_000
+#: A task forgets its words beyond so many bytes, and takes so many characters of text at a time.
+CACHED_BYTES = 100_000_000
+GROUP_CHARS = 3_000_000
+#: What Python needs for a word and its ids beside their contents.
+WORD_BYTES = 200
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -94,6 +97,7 @@ class WordBpe:
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokens = {i: t for t, i in {**vocab, **self._special}.items()}
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) * self._size + right
@@ -174,8 +178,9 @@ class WordBpe:
     def learn(self, words: set[str]) -> None:
         """Encode the words that are not known yet."""
         known = self._known
-        if len(known) > CACHED_WORDS:
+        if self._known_bytes > CACHED_BYTES:
             known.clear()
+            self._known_bytes = 0
         if not known:
             known.update({"\n" + t: np.int32(i).tobytes() for t, i in self._special.items()})
         pieces: set[str] = set()
@@ -186,6 +191,8 @@ class WordBpe:
                 parted.append((word, parts))
             pieces.update(parts)
         new = list(pieces - known.keys())
+        # A word's ids take four bytes for each of its letters at most.
+        self._known_bytes += sum(WORD_BYTES + 5 * len(w) for w in (*new, *(word for word, _ in parted)))
         ids, ends = self.encode_pieces(new)
         data = ids.tobytes()
         begin = 0
@@ -269,3 +276,26 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "decoded", vocabula
         # One text's ids at a time: a Python number for every id of a batch would take much memory.
         return pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in column], pa.string())
     return _append(encoded, text, T.StringType(), ids, make)
+
+
+def encode_each(docs: DataFrame, schema: str, describe: Callable[[np.ndarray, str], tuple], text: str = "text",
+                vocabulary: str | None = None) -> DataFrame:
+    """Encode and decode every text in one step and keep only what ``describe(ids, decoded)`` makes of it.
+
+    ``schema`` (such as ``"n long, head string"``) names the added columns, which replace any of those names; the
+    tokens themselves never leave the task.  Null texts count as empty; repeated rows and other columns stay.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
+    added = T.StructType.fromDDL(schema)
+    kept = [c for c in docs.columns if c not in added.names]
+    result = T.StructType([*(docs.schema[c] for c in kept), *added])
+    arrow = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = shared_encoder(shared.value)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+            rows = [describe(ids, bpe.decode(ids.tolist())) for ids in bpe.encode(texts)]
+            made = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(arrow.types)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), *made], names=result.names)
+    return docs.mapInArrow(run, result)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, lines, neardup, packing, passages, quality, secrets, topk, toxicity, urls
+from tidemark.llm import bpe, importance, lines, neardup, packing, passages, quality, secrets, topk, toxicity, urls
 
 #: Sites whose pages are always or never taken; the longest rule that fits decides.
 SITE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -72,12 +75,14 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _digests(ids: np.ndarray, decoded: str) -> tuple[int, str, str]:
+    return len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    encoded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ids")
-    return bpe.decode(encoded).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_each(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digests).drop("text")
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +93,8 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to take, by the rules for their sites or else by patterns in their URLs."""
     return urls.judge(table(spark, folder, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the longer documents that looks most like the benchmark's texts, drawn by importance."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

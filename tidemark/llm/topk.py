@@ -14,8 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUERY_GROUP = 4096
+QUERY_GROUP = 32_768
 CANDIDATE_GROUP = 8192
+#: So many queries meet so many rows at a time; the first step is smaller, since nothing is ruled out yet.
+QUERIES, STEP, FIRST_STEP = 4096, 512, 64
 LEVELS = (4, 16)
 #: Scores stay exact in doubles below this.
 _EXACT = float(1 << 52)
@@ -36,11 +38,14 @@ def _statistics(v: np.ndarray, segments: int) -> np.ndarray:
 
 def _matrix(rows: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids in order and their vectors, zero-padded to ``width``; of rows with equal ids the least vector counts."""
-    rows = rows.assign(v=[tuple(map(int, x)) for x in rows.v]).sort_values(["id", "v"]).drop_duplicates("id")
-    big = max((abs(x) for v in rows.v for x in v), default=0)
-    out = np.zeros((len(rows), width), object if big * big * width >= _EXACT else float)
+    if rows.id.duplicated().any():
+        rows = rows.assign(key=[tuple(v) for v in rows.v]).sort_values(["id", "key"]).drop_duplicates("id")
+    rows = rows.sort_values("id")
+    big = max((int(np.abs(v).max()) for v in rows.v if len(v)), default=0)
+    exact = big * big * width < _EXACT
+    out = np.zeros((len(rows), width), float if exact else object)
     for i, v in enumerate(rows.v):
-        out[i, :len(v)] = v
+        out[i, :len(v)] = v if exact else v.tolist()
     return rows.id.to_numpy(np.int64), out
 
 
@@ -51,8 +56,39 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tup
     return query[rank < k], ids[rank < k], scores[rank < k]
 
 
+def _products(a: np.ndarray, b: np.ndarray, alive: np.ndarray) -> np.ndarray:
+    """The product of every pair still ``alive``.  One matrix product for all is cheaper, unless few are left."""
+    if 32 * np.count_nonzero(alive) > alive.size:
+        return a @ b.T
+    out = np.zeros(alive.shape)
+    at = np.nonzero(alive)
+    out[at] = np.einsum("ij,ij->i", a[at[0]], b[at[1]])
+    return out
+
+
+def _search(query_ids: np.ndarray, q: np.ndarray, row_ids: np.ndarray, r: np.ndarray, statistics: list[np.ndarray],
+            k: int, step: int, first_step: int) -> tuple[np.ndarray, ...]:
+    levels = [(_statistics(q, n), of_r) for n, of_r in zip(LEVELS, statistics, strict=True)]
+    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    least = np.full((len(q), 1), -np.inf)
+    for begin in [0, *range(first_step, len(r), step)]:
+        part = slice(begin, begin + step if begin else first_step)
+        alive = query_ids[:, None] != row_ids[None, part]
+        for of_q, of_r in levels:
+            # Half a unit of room for rounding; scores are whole numbers.
+            alive &= _products(of_q, of_r[part], alive) >= least - 0.5
+        scores = _products(q, r[part], alive)
+        at_q, at_r = np.nonzero(alive & (scores >= least))
+        found = at_q, row_ids[part][at_r], scores[at_q, at_r]
+        best = _best(*map(np.concatenate, zip(best, found, strict=True)), k)
+        count = np.bincount(best[0], minlength=len(q))
+        full = np.searchsorted(best[0], np.arange(len(q)), "right") - 1
+        least[count == k, 0] = best[2][full[count == k]]
+    return query_ids[best[0]], best[1], best[2].astype(np.int64)
+
+
 def search_block(queries: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray, np.ndarray], k: int,
-                 step: int = 512) -> tuple[np.ndarray, ...]:
+                 step: int = STEP, first_step: int = FIRST_STEP) -> tuple[np.ndarray, ...]:
     """The k best rows of a block for each query: (query ids, row ids, scores)."""
     (query_ids, q), (row_ids, r) = queries, rows
     if q.dtype == object or r.dtype == object:
@@ -61,25 +97,9 @@ def search_block(queries: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray,
         at = np.nonzero(query_ids[:, None] != row_ids[None, :])
         best = _best(at[0], row_ids[at[1]], np.clip(scores[at], -2**63, 2**63 - 1).astype(np.int64), k)
         return query_ids[best[0]], *best[1:]
-    levels = [(_statistics(q, n), _statistics(r, n)) for n in LEVELS]
-    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    least = np.full(len(q), -np.inf)
-    for begin in range(0, len(r), step):
-        part = slice(begin, begin + step)
-        coarse = levels[0][0] @ levels[0][1][part].T
-        # Half a unit of room for rounding; scores are whole numbers.
-        at_q, at_r = np.nonzero((coarse >= least[:, None] - 0.5) & (query_ids[:, None] != row_ids[None, part]))
-        at_r += begin
-        for of_q, of_r in levels[1:]:
-            keep = np.einsum("ij,ij->i", of_q[at_q], of_r[at_r]) >= least[at_q] - 0.5
-            at_q, at_r = at_q[keep], at_r[keep]
-        scores = np.einsum("ij,ij->i", q[at_q], r[at_r])
-        keep = scores >= least[at_q]
-        best = _best(*map(np.concatenate, zip(best, (at_q[keep], row_ids[at_r[keep]], scores[keep]), strict=True)), k)
-        full = np.searchsorted(best[0], np.arange(len(q)), "right") - 1
-        count = np.bincount(best[0], minlength=len(q))
-        least[count == k] = best[2][full[count == k]]
-    return query_ids[best[0]], best[1], best[2].astype(np.int64)
+    statistics = [_statistics(r, n) for n in LEVELS]
+    parts = [_search(query_ids[i:i + QUERIES], q[i:i + QUERIES], row_ids, r, statistics, k, step, first_step) for i in range(0, len(q), QUERIES)]
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int = 20, id: str = "vec_id", vector: str = "embedding",
