@@ -44,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df):
+def materialize(df, compression: str = "snappy"):
     """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 
     For inputs that several branches of one job consume: they read the
@@ -58,5 +58,5 @@ def materialize(df):
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
