@@ -14,7 +14,8 @@ from decimal import Decimal
 
 import duckdb
 
-RENAME = re.compile(r"^\s*RENAME\s+TABLE\s+([^\s,;]+)\s+TO\s+([^\s,;]+)", re.I)
+RENAME = re.compile(r"^\s*RENAME\s+TABLE\s", re.I)
+PAIR = re.compile(r"([^\s,;]+)\s+TO\s+([^\s,;]+)", re.I)
 
 
 def _load(folder, table):
@@ -83,11 +84,10 @@ def replay(folder, upto=None, capture_only=True, follow_renames=True):
                 ident = (entry.get("id") or "").replace('"', "")
                 if table is not None and table.get("primaryKeyColumnNames") is not None:
                     keys[tuple(ident.split(".", 1))] = list(table["primaryKeyColumnNames"])
-                m = RENAME.match(ddl)
-                if follow_renames and entry.get("type") == "ALTER" and m:
-                    old, new = _bare(m.group(1)), _bare(m.group(2))
-                    for k in [k for k in live if k[0] == db and k[1] == old]:
-                        live[(db, new, k[2])] = live.pop(k)
+            alters = any(e.get("type") == "ALTER" for e in payload.get("tableChanges") or [])
+            for old, new in PAIR.findall(ddl) if follow_renames and alters and RENAME.match(ddl) else []:
+                for k in [k for k in live if k[:2] == (db, _bare(old))]:
+                    live[(db, _bare(new), k[2])] = live.pop(k)
             continue
         db, tb, op = payload["source"]["db"], payload["source"]["table"], payload["op"]
         if capture_only and db not in cap:

@@ -72,13 +72,17 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
 
 
 def _first_after(points: DataFrame, events: DataFrame) -> DataFrame:
-    """For each point ``(node_id, db, name, seq)``, the first event on that
-    name after ``seq``: ``node_id, next_id``."""
+    """For each point ``(node_id, db, name, seq, place)``, the first event on that
+    name after it: ``node_id, next_id``.
+
+    ``place`` orders what one statement does: in ``RENAME TABLE a TO t, b TO a, t TO b``
+    the table that becomes ``t`` goes on to ``b``.
+    """
     e = events.select(F.col("db").alias("e_db"), F.col("name").alias("e_name"),
-                      F.col("seq").alias("e_seq"), F.col("node_id").alias("e_id"))
+                      F.struct("seq", "place").alias("e_at"), F.col("node_id").alias("e_id"))
     j = points.join(e, (F.col("db") == F.col("e_db")) & (F.col("name") == F.col("e_name"))
-                    & (F.col("e_seq") > F.col("seq")), "left")
-    return j.groupBy("node_id").agg(F.min_by("e_id", "e_seq").alias("next_id"))
+                    & (F.col("e_at") > F.struct("seq", "place")), "left")
+    return j.groupBy("node_id").agg(F.min_by("e_id", "e_at").alias("next_id"))
 
 
 def _node_id(seq: str, index: str, kind: str):
@@ -92,10 +96,11 @@ def rename_lineage(changes: DataFrame) -> DataFrame:
     rn = renames(changes).withColumn("node_id", _node_id("seq", "pair", "rename"))
     dr = drops(changes).withColumn("node_id", _node_id("seq", "change_index", "drop"))
     # Events that move a chain off a name: a rename from it, or a drop of it.
-    events = (rn.select("db", F.col("from_name").alias("name"), "seq", "node_id")
-              .unionByName(dr.select("db", "name", "seq", "node_id")))
-    points = (cr.select("node_id", "db", F.col("table_name").alias("name"), F.col("created_seq").alias("seq"))
-              .unionByName(rn.select("node_id", "db", F.col("to_name").alias("name"), "seq")))
+    place, pair = F.col("change_index").alias("place"), F.col("pair").alias("place")
+    events = (rn.select("db", F.col("from_name").alias("name"), "seq", pair, "node_id")
+              .unionByName(dr.select("db", "name", "seq", place, "node_id")))
+    points = (cr.select("node_id", "db", F.col("table_name").alias("name"), F.col("created_seq").alias("seq"), place)
+              .unionByName(rn.select("node_id", "db", F.col("to_name").alias("name"), "seq", pair)))
     nxt = _first_after(points, events)
     kinds = (cr.select("node_id", F.col("table_name").alias("name"), F.lit("create").alias("kind"))
              .unionByName(rn.select("node_id", F.col("to_name").alias("name"), F.lit("rename").alias("kind")))
@@ -112,25 +117,25 @@ def rename_lineage(changes: DataFrame) -> DataFrame:
                     "final_name", "dropped"))
 
 
-def final_name_intervals(changes: DataFrame) -> DataFrame:
-    """Where each table name's rows end up after all later renames.
+def name_stretches(changes: DataFrame) -> DataFrame | None:
+    """The times that tables spent under names they were later renamed from; None without renames.
 
-    ``db, name, lo_seq, hi_seq, final_name``: a row change on ``name`` with
-    ``lo_seq < seq < hi_seq`` is carried by the rename at ``hi_seq`` and the
-    renames that follow it to ``final_name``.  Names with no later rename
-    keep their name (no interval matches).  Drops do not move rows.
+    ``db, name, lo_seq, hi_seq, stretch, seq, pair, next_stretch, final_name``: a row change on ``name`` with
+    ``lo_seq < seq < hi_seq`` belongs to ``stretch``, whose rows the rename at ``(seq, pair)`` moves to
+    ``next_stretch`` (empty: the last one) and later ones to ``final_name``.  Changes that no stretch
+    holds were made under the table's last name.  Drops do not move rows.
     """
     rn = renames(changes).withColumn("node_id", _node_id("seq", "pair", "rename"))
     if rn.limit(1).count() == 0:
-        return changes.sparkSession.createDataFrame(
-            [], "db string, name string, lo_seq bigint, hi_seq bigint, final_name string")
-    events = rn.select("db", F.col("from_name").alias("name"), "seq", "node_id")
-    points = rn.select("node_id", "db", F.col("to_name").alias("name"), "seq")
-    nodes = (rn.select("node_id").join(_first_after(points, events), "node_id", "left")
-             .select("node_id", "next_id", F.lit(1).alias("step")))
-    chains = resolve_chains(nodes)
-    term = rn.select(F.col("node_id").alias("t_id"), F.col("to_name").alias("final_name"))
-    w = Window.partitionBy("db", "from_name").orderBy("seq")
-    return (rn.join(chains, "node_id").join(term, F.col("last_id") == F.col("t_id"))
-            .select("db", F.col("from_name").alias("name"), F.lag("seq").over(w).alias("lo_seq"),
-                    F.col("seq").alias("hi_seq"), "final_name"))
+        return None
+    pair = F.col("pair").alias("place")
+    events = rn.select("db", F.col("from_name").alias("name"), "seq", pair, "node_id")
+    points = rn.select("node_id", "db", F.col("to_name").alias("name"), "seq", pair)
+    following = _first_after(points, events)
+    chains = resolve_chains(rn.select("node_id").join(following, "node_id", "left")
+                            .select("node_id", "next_id", F.lit(1).alias("step")))
+    last = rn.select(F.col("node_id").alias("last_id"), F.col("to_name").alias("final_name"))
+    w = Window.partitionBy("db", "from_name").orderBy("seq", "pair")
+    return (rn.join(following, "node_id", "left").join(chains, "node_id").join(last, "last_id")
+            .select("db", F.col("from_name").alias("name"), F.lag("seq").over(w).alias("lo_seq"), F.col("seq").alias("hi_seq"),
+                    F.col("node_id").alias("stretch"), "seq", "pair", F.coalesce("next_id", F.lit("")).alias("next_stretch"), "final_name"))

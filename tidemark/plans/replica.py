@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv, temporal
 from tidemark.operators import capture, lineage, replica, sequence
-from tidemark.operators.joins import bounded_broadcast
 from tidemark.plans.common import history_rows, keyed_rows, log_stats, table_changes
 from tidemark.session import materialize
 from tidemark.sources import tables
@@ -182,23 +181,23 @@ def net_changes_between(spark: SparkSession, source_dir: str, from_seq: int | No
     if to_seq is None:
         to_seq = log_position(spark, source_dir, 0.75)
     changes = table_changes(spark, source_dir, upto_seq=to_seq)
+    bound, stretches = history_rows(changes), lineage.name_stretches(changes)
     keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "op", upto_seq=to_seq,
-                                                    changes=changes))
-    keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
-                                     lineage.final_name_intervals(changes), row_bound=history_rows(changes))
+                                                    changes=changes)).where(F.col("key_json").isNotNull())
+    keyed = replica.with_final_names(keyed, stretches, bound).withColumn("in_range", F.col("seq") > F.lit(from_seq))
+    # The last change before and within the range, of each key and name; all of the below derives from it.
     key = replica.REPLICA_KEY
-    at_from = (replica.latest_per_key(keyed.where(F.col("seq") <= F.lit(from_seq)), key, carry=["op"])
-               .select(*key, (F.col("op") != "d").alias("live_from")))
-    in_range = keyed.where(F.col("seq") > F.lit(from_seq))
-    at_to = (replica.latest_per_key(in_range, key, carry=["op", "image"])
-             .select(*key, (F.col("op") != "d").alias("live_to"), "image", F.col("seq").alias("last_seq")))
-    j = at_to.join(at_from, key, "left").withColumn("live_from", F.coalesce("live_from", F.lit(False)))
-    change = (F.when(~F.col("live_from") & F.col("live_to"), "inserted")
-              .when(F.col("live_from") & ~F.col("live_to"), "deleted")
-              .when(F.col("live_from") & F.col("live_to"), "updated")
-              .otherwise("transient"))
-    return j.select(*key, change.alias("change"),
-                    F.when(F.col("live_to"), jsonv.to_text("image")).alias("row_json"), "last_seq")
+    last = replica.latest_per_key(keyed, [*key, "stretch", "in_range"], carry=["op", "image"])
+    last = materialize(last.withColumn("row_json", jsonv.to_text("image")).drop("image"))
+    live_from = replica.follow_renames(last.where("not in_range"), stretches, bound).select(*key, F.lit(True).alias("live_from"))
+    newest = replica.latest_per_key(last, [*key, "stretch"], carry=["op", "row_json"])
+    live_to = replica.follow_renames(newest, stretches, bound).select(*key, "row_json")
+    touched = last.where("in_range").groupBy(*key).agg(F.max("seq").alias("last_seq"))
+    before, after = F.col("live_from").isNotNull(), F.col("row_json").isNotNull()
+    change = (F.when(~before & after, "inserted").when(before & ~after, "deleted")
+              .when(before & after, "updated").otherwise("transient"))
+    return (touched.join(live_from, key, "left").join(live_to, key, "left")
+            .select(*key, change.alias("change"), "row_json", "last_seq"))
 
 
 NEW_DATABASES = ("mbr_8", "mbr_10")
@@ -211,11 +210,9 @@ def new_table_backfill(spark: SparkSession, source_dir: str, added: tuple[str, .
     the newly captured ones are snapshotted and followed from the start.
     """
     config = tables.sync_config(spark, source_dir)
-    known = capture.captured_databases(config).select(F.col("db").alias("_known"))
-    new = spark.createDataFrame([(a,) for a in added], "db string").join(
-        known, F.col("db") == F.col("_known"), "left_anti")
-    rows = replicate_rows(spark, source_dir, config=capture.with_added(config, list(added)))
-    return rows.join(bounded_broadcast(new, row_bound=len(added)), "db", "left_semi")
+    known = capture.captured_databases(config).select(F.col("db").alias("member_id"))
+    joining = spark.createDataFrame([(a, "*") for a in added], config.select("member_id", "sync_table").schema)
+    return replicate_rows(spark, source_dir, config=joining.join(known, "member_id", "left_anti"))
 
 
 def replica_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,7 +228,7 @@ def replica_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = table_changes(spark, source_dir)
     keyed = _captured(spark, source_dir, keyed_rows(spark, source_dir, "ts", changes=changes))
     keyed = replica.with_final_names(keyed.where(F.col("key_json").isNotNull()),
-                                     lineage.final_name_intervals(changes), row_bound=history_rows(changes))
+                                     lineage.name_stretches(changes), row_bound=history_rows(changes))
     per = keyed.groupBy("db", "table_name").agg(F.max("seq").alias("last_seq"), F.max_by("ts", "seq").alias("last_ts"),
                                                 F.max("ts").alias("_newest"))
     head = F.max("_newest").over(Window.partitionBy())
