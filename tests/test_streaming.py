@@ -65,10 +65,12 @@ def test_replayed_batch_has_no_further_effect(spark, tmp_path):
                       notices=DirectoryTopic(spark, str(tmp_path / "topics")))
     batch = spark.read.parquet(f"{src}/change_log.parquet")
     job.process_batch(batch, 0)
+    job.start_loads(str(tmp_path / "loading")).awaitTermination()
     first = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
     labels = sorted(p.name for p in (tmp_path / "loads").iterdir())
     n_notices = job.notices.read("sync_table").count()
     job.process_batch(batch, 0)
+    job.start_loads(str(tmp_path / "loading")).awaitTermination()
     again = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
     assert again == first
     assert sorted(p.name for p in (tmp_path / "loads").iterdir()) == labels
@@ -78,21 +80,6 @@ def test_replayed_batch_has_no_further_effect(spark, tmp_path):
     assert first == expected
 
 
-def test_compaction_keeps_the_replica(spark, tmp_path):
-    src = land(spark, str(tmp_path / "src"), _log())
-    from tidemark.sources import tables
-    from tidemark.streaming.replication import Replication
-    job = Replication(spark, tables.sync_config(spark, src), tables.schema_baseline(spark, src), str(tmp_path / "t"))
-    log = spark.read.parquet(f"{src}/change_log.parquet")
-    job.process_batch(log.where(F.col("seq") <= 120), 0)
-    job.compact("v1")
-    job.process_batch(log.where(F.col("seq") > 120), 1)
-    got = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq) for r in job.replica().collect()}
-    expected = {(r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
-                for r in replicate.replicate(spark, src).collect()}
-    assert got == expected
-
-
 def test_new_database_is_backfilled_while_known_ones_carry_on(spark, tmp_path):
     early = [(15, row_record("c", "shop_9", "a", after={"id": 7, "v": 1}))]
     src = land(spark, str(tmp_path / "src"), _log() + early)
@@ -110,3 +97,43 @@ def test_new_database_is_backfilled_while_known_ones_carry_on(spark, tmp_path):
     expected = {(r.db, r.table_name, r.key_json): (json.loads(r.row_json), r.seq)
                 for r in replicate.replicate(spark, folder).collect()}
     assert got == expected and ("shop_9", "a", "[7]") in got
+
+
+class Recorded:
+    """A target that notes down each statement; CREATE of table ``bad`` fails."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def execute(self, sql):
+        with open(self.path, "a") as f:
+            f.write(sql.split(" (")[0] + "\n")
+        if "bad" in sql:
+            raise ValueError("refused")
+
+
+def test_target_gets_each_change_and_statement_once(spark, tmp_path):
+    """A late copy sends nothing, and a row that waited for its table is sent when the table is described."""
+    def create(name):
+        return schema_record("shop_0", f"CREATE TABLE {name} (...)", [table_change("CREATE", "shop_0", name, ["id"], [])])
+
+    def write(key, v, table="a"):
+        return row_record("u", "shop_0", table, after={"id": key, "v": v})
+    waves = [[(1, create("a")), (2, create("bad")), (10, write(1, "old")), (20, write(1, "new")), (30, write(7, "early", "b"))],
+             [(10, write(1, "old"))],
+             [(25, create("b")), (40, write(2, "last"))]]
+    src = land(spark, str(tmp_path / "src"), waves[0])
+    log, sent = str(tmp_path / "statements"), str(tmp_path / "loads")
+    bodies, ckpt = [], str(tmp_path / "ckpt")
+    for i, wave in enumerate(waves):
+        land(spark, str(tmp_path / f"wave{i}"), wave)
+        spark.read.parquet(str(tmp_path / f"wave{i}" / "change_log.parquet")).write.mode("append").parquet(str(tmp_path / "landing"))
+        job = run_replication(spark, str(tmp_path / "landing"), src, str(tmp_path / "t"), ckpt,
+                              transport=FileLoadTransport(sent), connect=lambda: Recorded(log))
+        found = {p.name: json.loads(p.read_text()) for p in (tmp_path / "loads").iterdir()}
+        bodies.append(sorted(row["v"] for f in found.values() for row in json.loads(f["body"])))
+    assert bodies == [["new"], ["new"], ["early", "last", "new"]]
+    ran = open(log).read().splitlines()
+    assert [s.rsplit(" ", 1)[1] for s in ran] == ["shop_0.a", "shop_0.bad", "shop_0.b"]
+    assert {r.seq: r.ok for r in job.statements_run().collect()} == {1: True, 2: False, 25: True}
+    assert {r.key_json for r in job.replica().collect()} == {"[1]", "[2]", "[7]"}

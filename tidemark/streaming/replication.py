@@ -1,144 +1,119 @@
-"""Config-driven replication as a Structured Streaming job.
+"""Config-driven replication as Structured Streaming jobs.
 
-One streaming query reads the landed change log; ``foreachBatch`` then,
-for every micro-batch:
+Two streaming queries work side by side.  The first reads the landed change log and, for every micro-batch:
 
 1. parses each record once and sets rejected records aside with a reason;
 2. appends the batch's schema records to the schema history;
-3. keys the batch's row changes of captured databases by the table key in
-   force at each change, and writes them, reduced to the last change per
-   key, as the batch's replica delta;
-4. builds one bulk-load request per one-second window, table and tag,
-   sends them (when a transport is given) and, after they succeed,
-   publishes a ``{db, table}`` notice per loaded table and window.
-
-Every write goes to a folder named by the batch id and is overwritten on
-a retry, so replaying a batch after a failure has no further effect, and
-Spark's checkpoint records which batches are done.  The replica is read as
-the latest change per key over all deltas, with renames from the schema
-history moving rows to their table's current name; ``compact`` writes that
-same read as a new base.  Schema statements and the target catalog are
-derived from the schema history, so each statement is applied exactly once
-in seq order however often batches are replayed.
+3. keys the row changes of captured databases by the table key in force at each change and writes the last
+   change per key as the batch's replica delta.  Rows whose table no schema record describes yet wait, and
+   join the batch that brings its description.
+
+The second reads the deltas and loads the target.  Its state holds the last position sent for each row, so a late
+copy of an old change sends nothing.  Before a batch is sent, the schema statements that the target has not
+seen are run and recorded; after it, a ``{db, table}`` notice is published for each loaded table and window.
+
+Every write goes to a folder named by the batch and is left alone once it is complete, so replaying a batch has no
+further effect, and Spark's checkpoints record which batches are done.  The replica is read as the latest
+change per key over all deltas, with renames from the schema history moving rows to their table's current name.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv
-from tidemark.operators import batching, capture, envelope, history, replica, schema_apply
+from tidemark.operators import batching, capture, envelope, history, lineage, replica, schema_apply
 from tidemark.operators import ddl as ddl_ops
-from tidemark.operators import lineage
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.plans.common import with_keys
+from tidemark.session import materialize
 from tidemark.sources.tables import once_per
 from tidemark.streaming import fs
+from tidemark.streaming.sinks import STATEMENT_REPORT, apply_statements_to_target, send_loads
 
 LOG_SCHEMA = "seq bigint, ts timestamp, value string"
-DELTA_COLUMNS = ["db", "table_name", "key_json", "seq", "op", "row_json", "name_seq"]
-
+DELTA_SCHEMA = "db string, table_name string, key_json string, seq bigint, ts timestamp, op string, row_json string"
+WAITING_SCHEMA = "seq bigint, ts timestamp, op string, db string, table_name string, row_json string"
 
-@dataclass
-class ReplicationTarget:
-    """Folder layout of a replication target."""
 
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def batch_path(self, name: str, batch_id: int) -> str:
-        return f"{self.path(name)}/batch_id={batch_id}"
+def _newer_than_sent(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The newest change of one row, if it is newer than the last one sent."""
+    newest = pd.concat(list(frames)).nlargest(1, "seq")
+    seq = int(newest.seq.iloc[0])
+    if not state.exists or seq > state.get[0]:
+        state.update((seq,))
+        yield newest
 
 
 class Replication:
-    """Replicate captured databases from a change-log stream into ``target``.
+    """Replicate captured databases from a change-log stream into the folder ``target``.
 
-    ``config`` is the capture list (``member_id, sync_table``) and
-    ``baseline`` the schema history recorded before the log starts.
+    ``config`` is the capture list (``member_id, sync_table``) and ``baseline`` the schema history recorded before
+    the log starts.  ``transport`` sends bulk loads, ``notices`` publishes what was loaded, and
+    ``connect`` opens the target for schema statements (see ``apply_statements_to_target``); all are optional.
     """
 
     def __init__(self, spark: SparkSession, config: DataFrame, baseline: DataFrame, target: str,
-                 transport=None, notices=None, pipeline: str = "tidemark"):
+                 transport=None, notices=None, pipeline: str = "tidemark", connect: Callable | None = None):
         self.spark = spark
         self.config = config
         self.baseline = baseline
-        self.target = ReplicationTarget(target)
+        self.root = target.rstrip("/")
         self.transport = transport
         self.notices = notices
         self.pipeline = pipeline
+        self.connect = connect
+        #: Names the batches of one checkpoint: another one counts its batches from 0 again.
+        self.run = ""
+        self._history: DataFrame | None = None
+
+    # -- storage ---------------------------------------------------------
+    def _write(self, df: DataFrame, name: str, batch: int | str) -> None:
+        """Write a batch's part of table ``name``, unless an earlier attempt completed it."""
+        path = f"{self.root}/{name}/batch={self.run}{batch}"
+        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not any(not c.startswith(("_", ".")) for c in fs.children(self.spark, path)):
+            return self.spark.createDataFrame([], schema + ", batch string")
+        return self.spark.read.schema(schema + ", batch string").parquet(path)
 
     # -- reads -----------------------------------------------------------
-    def _batch_ids(self, name: str) -> list[int]:
-        return [int(c.split("=", 1)[1]) for c in fs.children(self.spark, self.target.path(name))
-                if c.startswith("batch_id=")]
-
-    def _read_batches(self, name: str, schema: str, after_batch: int | None = None) -> DataFrame:
-        path = self.target.path(name)
-        if not self._batch_ids(name):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema + ", batch_id bigint").parquet(path)
-        if after_batch is not None:
-            df = df.where(F.col("batch_id") > F.lit(after_batch))
-        return df.drop("batch_id")
-
     def schema_records(self) -> DataFrame:
-        logged = self._read_batches("schema_log", "seq bigint, ts timestamp, value string, history_text string")
+        logged = self._read("schema_log", "seq bigint, ts timestamp, value string, history_text string").drop("batch")
         base = history.schema_log(self.baseline, self.spark.createDataFrame([], LOG_SCHEMA))
         return once_per(base.unionByName(logged), "seq")
 
     def table_changes(self) -> DataFrame:
-        return history.table_changes(self.schema_records())
+        """The schema history so far; put together anew only after a batch that held schema records."""
+        if self._history is None:
+            self._history = materialize(history.table_changes(self.schema_records()))
+        return self._history
 
     def quarantine(self) -> DataFrame:
-        return once_per(self._read_batches("quarantine", "seq bigint, ts timestamp, reason string, value string"),
-                        "seq")
+        return once_per(self._read("quarantine", "seq bigint, ts timestamp, reason string, value string").drop("batch"), "seq")
 
     def statements(self) -> DataFrame:
-        """Target statements and dead letters of captured databases, in seq order."""
+        """Target statements and dead letters of captured databases."""
         t = ddl_ops.translate(self.table_changes()).withColumn("rec_db", ddl_ops.record_database())
         return capture.keep_captured(t, self.config, "rec_db")
 
     def catalog_events(self) -> DataFrame:
-        t = self.statements().withColumn("db", F.col("rec_db"))
-        return schema_apply.apply_statements(t)
-
-    def _areas(self) -> list[str]:
-        """Delta areas: the stream's own, then one per backfill."""
-        return [""] + [f"backfill/{b}/" for b in fs.children(self.spark, self.target.path("backfill"))
-                       if not b.startswith(("_", "."))]
-
-    def _pending(self, changes: DataFrame) -> DataFrame:
-        """Waiting rows keyed with the full schema history, as delta rows."""
-        schema = "seq bigint, ts timestamp, op string, db string, table_name string, image_json string"
-        p = self._read_batches("replica_pending", schema)
-        for area in self._areas()[1:]:
-            p = p.unionByName(self._read_batches(area + "replica_pending", schema))
-        p = p.withColumn("image", jsonv.parse("image_json")).withColumn("image_map", jsonv.as_object("image"))
-        k = with_keys(p, history.key_versions(changes)).where(F.col("key_json").isNotNull())
-        return once_per(k, "seq").select("db", "table_name", "key_json", "seq", "op",
-                                         F.col("image_json").alias("row_json"), F.col("seq").alias("name_seq"))
-
-    def _delta_rows(self, changes: DataFrame) -> DataFrame:
-        """Base rows plus the deltas written after it (older batch folders are pruned)."""
-        base, covered = self._read_base()
-        schema = ", ".join(["db string", "table_name string", "key_json string", "seq bigint", "op string",
-                            "row_json string", "name_seq bigint"])
-        deltas = self._read_batches("replica_delta", schema, after_batch=covered).unionByName(self._pending(changes))
-        for area in self._areas()[1:]:
-            deltas = deltas.unionByName(self._read_batches(area + "replica_delta", schema))
-        return deltas.unionByName(base) if base is not None else deltas
+        return schema_apply.apply_statements(self.statements().withColumn("db", F.col("rec_db")))
 
     def replica(self) -> DataFrame:
         """Live rows: ``db, table_name, key_json, row_json, seq``."""
-        changes = self.table_changes()
-        rows = self._delta_rows(changes)
-        rows = replica.with_final_names(rows, lineage.final_name_intervals(changes), pos_col="name_seq")
-        last = replica.latest_per_key(rows, replica.REPLICA_KEY, carry=["op", "row_json"])
-        return last.where(F.col("op") != "d").select(*replica.REPLICA_KEY, "row_json", "seq")
+        stretches = lineage.name_stretches(self.table_changes())
+        named = replica.with_final_names(self._read("replica_delta", DELTA_SCHEMA), stretches)
+        last = replica.latest_per_key(named, [*replica.REPLICA_KEY, "stretch"], carry=["op", "row_json"])
+        return replica.follow_renames(last, stretches)
 
     def write_replicas(self, path: str) -> None:
         """Publish the current replica as one table per source table.
@@ -149,72 +124,51 @@ class Replication:
         """
         self.replica().write.mode("overwrite").partitionBy("db", "table_name").parquet(path)
 
-    def _read_base(self):
-        """The current base and the last batch id it covers, or (None, None)."""
-        marker = fs.read_text(self.spark, self.target.path("base/_CURRENT"))
-        if not marker:
-            return None, None
-        version, covered = marker.split()
-        return self.spark.read.parquet(self.target.path(f"base/{version}")), int(covered)
-
-    # -- per batch -------------------------------------------------------
+    # -- changes to deltas -----------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = envelope.parse_records(batch).persist()
         try:
-            (envelope.rejected(parsed).write.mode("overwrite")
-             .parquet(self.target.batch_path("quarantine", batch_id)))
-            (envelope.schema_records(parsed).select("seq", "ts", "value", "history_text")
-             .write.mode("overwrite").parquet(self.target.batch_path("schema_log", batch_id)))
-            changes = self.table_changes()
-            rows = (envelope.row_changes(parsed).select("seq", "ts", "op", "db", "table_name", "image")
-                    .withColumn("image_map", jsonv.as_object("image")))
-            rows = capture.keep_captured(rows, self.config)
-            self._write_deltas(rows, changes, batch_id, loads=True)
+            self._write(envelope.rejected(parsed), "quarantine", batch_id)
+            described = envelope.schema_records(parsed).select("seq", "ts", "value", "history_text")
+            rows = envelope.row_changes(parsed).select("seq", "ts", "op", "db", "table_name", "image")
+            rows = capture.keep_captured(rows, self.config).withColumn("is_new", F.lit(True))
+            if not described.isEmpty():
+                self._write(described, "schema_log", batch_id)
+                self._history = None
+                rows = rows.unionByName(self._waiting_for(described, batch_id).withColumn("is_new", F.lit(False)))
+            self._write_deltas(rows, batch_id)
         finally:
             parsed.unpersist()
 
-    def _write_deltas(self, rows: DataFrame, changes: DataFrame, batch_id, loads: bool,
-                      area: str = "") -> None:
-        """Key, reduce and write one batch's captured row changes (and send its loads)."""
-        keyed_all = with_keys(rows, history.key_versions(changes)).persist()
+    def _waiting_for(self, described: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of earlier batches that waited for the tables ``described`` now."""
+        tables = history.describing_changes(history.table_changes(described)).select("db", "table_name").distinct()
+        rows = self._read("waiting", WAITING_SCHEMA).where(F.col("batch") != f"{self.run}{batch_id}").drop("batch")
+        return (rows.join(bounded_broadcast(tables), ["db", "table_name"], "left_semi")
+                .withColumn("image", jsonv.parse("row_json")).drop("row_json"))
+
+    def _write_deltas(self, rows: DataFrame, batch: int | str) -> None:
+        changes = self.table_changes()
+        keyed = with_keys(rows.withColumn("image_map", jsonv.as_object("image")), history.key_versions(changes)).persist()
         try:
-            # Rows of tables the history does not describe yet (their DDL
-            # lands in a later batch) wait, unkeyed, until the read.
-            (keyed_all.where(F.col("primary_key").isNull())
-             .select("seq", "ts", "op", "db", "table_name", jsonv.to_text("image").alias("image_json"))
-             .write.mode("overwrite").parquet(self.target.batch_path(area + "replica_pending", batch_id)))
-            keyed = once_per(keyed_all.where(F.col("key_json").isNotNull()).drop("image_map", "primary_key"), "seq")
-            keyed = keyed.persist()
-            # Reduce under the names rows carry after the renames known now,
-            # and record that position: only later renames apply on read.
-            known = changes.agg(F.max("seq")).first()[0] or 0
-            named = replica.with_final_names(keyed, lineage.final_name_intervals(changes))
-            last = replica.latest_per_key(named, replica.REPLICA_KEY, carry=["op", "image"])
-            (last.select("db", "table_name", "key_json", "seq", "op", jsonv.to_text("image").alias("row_json"),
-                         F.greatest(F.col("seq"), F.lit(known)).cast("long").alias("name_seq"))
-             .write.mode("overwrite").parquet(self.target.batch_path(area + "replica_delta", batch_id)))
-            if loads and self.transport is not None:
-                # Requests of a batch are sent side by side, so each key goes out once, with its last change.
-                # Labels name the batch: a retry repeats them, another batch of the same second does not.
-                newest = replica.latest_per_key(keyed, replica.REPLICA_KEY, carry=["ts", "op", "image"])
-                requests = batching.load_requests(newest, f"{self.pipeline}-{batch_id}").persist()
-                from tidemark.streaming.sinks import send_loads
-                send_loads(requests, self.transport)
-                if self.notices is not None:
-                    msgs = batching.sync_notices(requests).select(F.lit(None).cast("string").alias("key"), "value")
-                    self.notices.publish(msgs, "sync_table", write_id=f"{self.pipeline}-{batch_id}")
-                requests.unpersist()
-            keyed.unpersist()
+            row_json = jsonv.to_text("image").alias("row_json")
+            waiting = keyed.where("primary_key is null and is_new").select("seq", "ts", "op", "db", "table_name", row_json)
+            if not waiting.isEmpty():
+                self._write(waiting, "waiting", batch)
+            # A rename within the batch parts the changes of two tables of one name.
+            named = keyed.where("key_json is not null").withColumn("source_name", F.col("table_name"))
+            named = replica.with_final_names(named, lineage.name_stretches(changes))
+            last = replica.latest_per_key(named, ["db", "source_name", "stretch", "key_json"], carry=["ts", "op", "image"])
+            self._write(last.select("db", F.col("source_name").alias("table_name"), "key_json", "seq", "ts", "op", row_json),
+                        "replica_delta", batch)
         finally:
-            keyed_all.unpersist()
+            keyed.unpersist()
 
     def add_databases(self, added: list[str], log: DataFrame, name: str) -> list[str]:
         """Start capturing ``added`` databases while the known ones carry on.
 
-        Databases not captured before are snapshotted from ``log`` (the
-        landed change log so far): their row changes are written as deltas
-        under ``backfill/<name>/`` and read with the stream's own deltas.
-        Later batches capture them through the widened list; changes seen
+        Databases not captured before are snapshotted from ``log`` (the landed change log so far) as a delta of
+        their own, called ``name``.  Later batches capture them through the widened list; changes seen
         twice are harmless because the replica keeps the largest seq per key.
         Returns the newly captured databases.
         """
@@ -222,39 +176,69 @@ class Replication:
         new = sorted({a for a in added if a not in known})
         self.config = capture.with_added(self.config, list(added))
         if new:
-            parsed = envelope.parse_records(log)
-            rows = (envelope.row_changes(parsed).where(F.col("db").isin(*new))
-                    .select("seq", "ts", "op", "db", "table_name", "image")
-                    .withColumn("image_map", jsonv.as_object("image")))
-            self._write_deltas(rows, self.table_changes(), 0, loads=False, area=f"backfill/{name}/")
+            rows = envelope.row_changes(envelope.parse_records(log)).where(F.col("db").isin(*new))
+            self._write_deltas(rows.select("seq", "ts", "op", "db", "table_name", "image", F.lit(True).alias("is_new")), f"added-{name}")
         return new
 
+    # -- deltas to the target --------------------------------------------
+    def apply_statements(self) -> None:
+        """Run the schema statements that the target has not seen, in log order, and record each outcome.
+
+        The record is written when all have run.  After a crash before that, statements can be tried again; the
+        target then refuses what it already has, which is recorded as a failure.
+        """
+        known = self._read("statements_run", STATEMENT_REPORT).select("db", "seq", "change_index")
+        todo = self.statements().where("statement is not null").withColumn("db", F.col("rec_db"))
+        todo = todo.select("db", "seq", "change_index", "statement").join(known, ["db", "seq", "change_index"], "left_anti")
+        todo = materialize(todo)
+        if not todo.isEmpty():
+            last = todo.agg(F.max("seq")).first()[0]
+            apply_statements_to_target(todo, self.connect).write.mode("append").parquet(f"{self.root}/statements_run/batch=upto-{last}")
+
+    def statements_run(self) -> DataFrame:
+        """What became of each schema statement: ``db, seq, change_index, statement, ok, message``."""
+        return self._read("statements_run", STATEMENT_REPORT).drop("batch")
+
+    def load_batch(self, rows: DataFrame, batch: str) -> None:
+        """Load changed rows (``DELTA_SCHEMA``).  Labels name the batch: a retry repeats them."""
+        rows = rows.withColumn("image", jsonv.parse("row_json")).persist()
+        try:
+            self._history = None  # the other query may have added to it
+            if self.connect is not None:
+                self.apply_statements()
+            requests = batching.load_requests(rows, f"{self.pipeline}-{batch}").persist()
+            send_loads(requests, self.transport)
+            if self.notices is not None:
+                msgs = batching.sync_notices(requests).select(F.lit(None).cast("string").alias("key"), "value")
+                self.notices.publish(msgs, "sync_table", write_id=f"{self.pipeline}-{batch}")
+            requests.unpersist()
+        finally:
+            rows.unpersist()
+
+    def start_loads(self, checkpoint: str, available_now: bool = True, processing_time: str = "1 second"):
+        """Start the query that loads the target with what the deltas bring."""
+        fs.make_folder(self.spark, f"{self.root}/replica_delta")
+        deltas = self.spark.readStream.schema(DELTA_SCHEMA + ", batch string").parquet(f"{self.root}/replica_delta").drop("batch")
+        newer = deltas.groupBy(*replica.REPLICA_KEY).applyInPandasWithState(
+            _newer_than_sent, DELTA_SCHEMA, "seq bigint", "update", "NoTimeout")
+        run = run_name(checkpoint)
+        w = newer.writeStream.outputMode("update").foreachBatch(lambda rows, i: self.load_batch(rows, f"{run}{i}"))
+        return _triggered(w.option("checkpointLocation", checkpoint), available_now, processing_time)
+
     def start(self, log_stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str = "1 second"):
-        """Start the streaming query (``availableNow`` drains what is there and stops)."""
+        """Start the query that turns the log into deltas (``available_now`` drains what is there and stops)."""
+        self.run = run_name(checkpoint)
         w = log_stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-        return w.start()
+        return _triggered(w, available_now, processing_time)
 
-    def compact(self, version: str) -> None:
-        """Write the current replica state (tombstones included) as a new base.
 
-        Run it between batches.  Later reads take the base plus only the
-        deltas of batches after it; rows still waiting for their table's
-        schema stay in the pending folders and are read as before.
-        """
-        current = fs.read_text(self.spark, self.target.path("base/_CURRENT"))
-        if current and current.split()[0] == version:
-            raise ValueError(f"base {version} is the one being read; choose a new version name")
-        covered = max(self._batch_ids("replica_delta"), default=-1)
-        changes = self.table_changes()
-        rows = self._delta_rows(changes)
-        rows = replica.with_final_names(rows, lineage.final_name_intervals(changes), pos_col="name_seq")
-        last = replica.latest_per_key(rows, replica.REPLICA_KEY, carry=["op", "row_json"])
-        top = changes.agg(F.max("seq")).first()[0] or 0
-        (last.withColumn("name_seq", F.lit(top).cast("long")).select(*DELTA_COLUMNS)
-         .write.mode("overwrite").parquet(self.target.path(f"base/{version}")))
-        fs.write_text(self.spark, self.target.path("base/_CURRENT"), f"{version} {covered}")
+def run_name(checkpoint: str) -> str:
+    return f"{crc32(checkpoint.encode()):08x}-"
+
+
+def _triggered(writer, available_now: bool, processing_time: str):
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
 
 
 def read_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
