@@ -28,9 +28,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one row of each document.
+
+    Rows without an id are documents of their own, unless their texts are equal.
+    """
     copies = neardup.group_copies(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    unnamed = F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("unnamed")
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns, unnamed)
+    return left.dropDuplicates(["doc_id", "unnamed"]).select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,35 +27,26 @@ def _bare(name):
     return name.replace("`", "").split(".")[-1]
 
 
+def classify(value):
+    """(kind, payload) of a record: row, schema or None for anything else."""
+    try:
+        obj = json.loads(value, parse_float=Decimal)
+        if isinstance(obj, dict) and "historyRecord" in obj:
+            return ("schema", json.loads(obj["historyRecord"], parse_float=Decimal)) if isinstance(obj["historyRecord"], str) else None
+    except ValueError:
+        return None
+    op, src = (obj.get("op"), obj.get("source")) if isinstance(obj, dict) else (None, None)
+    if op not in ("c", "r", "u", "d") or not isinstance(src, dict):
+        return None
+    if not all(isinstance(src.get(name), str) and src[name] for name in ("db", "table")):
+        return None
+    return ("row", obj) if isinstance(obj.get("before") if op == "d" else obj.get("after"), dict) else None
+
+
 def records(folder):
     """(seq, ts, kind, payload) in seq order; kind is row or schema."""
-    out = []
-    for seq, ts, value in _load(folder, "schema_baseline") + _load(folder, "change_log"):
-        try:
-            obj = json.loads(value, parse_float=Decimal)
-        except Exception:
-            continue
-        if not isinstance(obj, dict):
-            continue
-        if "historyRecord" in obj:
-            if isinstance(obj["historyRecord"], str):
-                try:
-                    out.append((seq, ts, "schema", json.loads(obj["historyRecord"], parse_float=Decimal)))
-                except Exception:
-                    pass
-            continue
-        op, src = obj.get("op"), obj.get("source")
-        if op not in ("c", "r", "u", "d") or not isinstance(src, dict):
-            continue
-        if not isinstance(src.get("db"), str) or not isinstance(src.get("table"), str):
-            continue
-        if not src["db"] or not src["table"]:
-            continue
-        image = obj.get("before") if op == "d" else obj.get("after")
-        if isinstance(image, dict):
-            out.append((seq, ts, "row", obj))
-    out.sort(key=lambda r: r[0])
-    return out
+    found = [(seq, ts, classify(value)) for seq, ts, value in _load(folder, "schema_baseline") + _load(folder, "change_log")]
+    return sorted(((seq, ts, *known) for seq, ts, known in found if known), key=lambda r: r[0])
 
 
 def captured(folder):

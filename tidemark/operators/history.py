@@ -39,11 +39,12 @@ def table_changes(schema_recs: DataFrame) -> DataFrame:
     ``database_name``, ``ddl`` (CRLF replaced by one space),
     ``change_index`` (0-based; NULL for records without entries),
     ``change_type``, ``id``, ``db``, ``table_name``, ``primary_key``,
-    ``columns``.  Unparsable records keep one row with ``parsed`` false.
+    ``columns``, ``described`` (the change has a table object).  Unparsable records, also those with text
+    after the JSON value, keep one row with ``parsed`` false.
     """
-    h = jsonv.parse("history_text")
-    df = (schema_recs
-          .withColumn("h", h)
+    whole = schema_recs.select("seq", "ts", "value", "history_text", jsonv.sealed("history_text").alias("_whole"))
+    df = (whole
+          .withColumn("h", jsonv.unsealed("_whole", "history_text"))
           .withColumn("parsed", F.col("h").isNotNull())
           .withColumn("database_name", jsonv.get("h", "$.databaseName", "string"))
           .withColumn("ddl", F.regexp_replace(jsonv.get("h", "$.ddl", "string"), "\r\n", " "))
@@ -60,7 +61,8 @@ def table_changes(schema_recs: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(F.regexp_extract(quoted, r'^"([^"]*)"\."[^"]*"$', 1), F.lit("")), F.substring_index(ident, ".", 1)).alias("db"),
         F.coalesce(F.nullif(F.regexp_extract(quoted, r'^"[^"]*"\."([^"]*)"$', 1), F.lit("")), F.substring_index(ident, ".", -1)).alias("table_name"),
         jsonv.get("e", "$.table.primaryKeyColumnNames", "array<string>").alias("primary_key"),
-        jsonv.get("e", "$.table.columns", COLUMN_STRUCT).alias("columns"))
+        jsonv.get("e", "$.table.columns", COLUMN_STRUCT).alias("columns"),
+        jsonv.is_object(jsonv.get("e", "$.table")).alias("described"))
 
 
 def describing_changes(changes: DataFrame) -> DataFrame:

@@ -122,3 +122,26 @@ def position_within(df: DataFrame, keys: list[str], order: str = "seq", tie: str
     b = b.join(_small(offsets, bound), [*keys, "_bucket"], "left")
     return (b.withColumn(out, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
             .drop("_hot", "_bucket", "_local", "_offset"))
+
+
+def latest_before(df: DataFrame, keys: list[str], value: str, order: str = "seq", out: str = "latest",
+                  hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Add the last non-null ``value`` of the same key before each row in ``order``.
+
+    ``value`` is a struct that begins with the row's ``order``, a whole number that no two rows of a key share.
+    Keys with more than ``hot_rows`` rows are cut into ranges of so many numbers, which hold no more rows
+    than that; each range takes what came before it from a table with one row per range.  ``df`` is read
+    several times: pass a written table.
+    """
+    hot = df.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys, F.lit(True).alias("_hot"))
+    same = [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
+    hot = bounded_broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], "_hot"))
+    b = df.join(hot, same, "left").drop(*[f"_hot_{k}" for k in keys]).withColumn(
+        "_range", F.when(F.col("_hot"), F.floor(F.col(order) / hot_rows)).otherwise(-1))
+    earlier = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_within", F.max(value).over(earlier))
+    ranges = b.where("_hot").groupBy(*keys, "_range").agg(F.max(value).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = bounded_broadcast(ranges.select(*keys, "_range", F.max("_last").over(before).alias("_carried")))
+    return b.join(carried, [*keys, "_range"], "left").withColumn(out, F.coalesce("_within", "_carried")).drop(
+        "_hot", "_range", "_within", "_carried")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonv
 from tidemark.operators import replica
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.sources import tables, topics
+from tidemark.streaming.consumers import ConsumerGroup
 
 # Typed fields of an order image.
 ORDER_FIELDS = [("order_id", "bigint"), ("account_id", "bigint"), ("amount", "decimal(14,2)"),
@@ -19,14 +21,36 @@ def topic_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return topics.text_messages(tables.topic_messages(spark, source_dir))
 
 
+def consumer_group_progress(spark: SparkSession, source_dir: str, stop_at: str = "2026-03-06 00:00:00+00:00",
+                            group: ConsumerGroup | None = None) -> DataFrame:
+    """How far a consumer group that stops at ``stop_at`` has read each partition, and what remains.
+
+    The group (default: a new one) reads on from its offsets and is stopped in each partition before the
+    first message of that time or later.
+    """
+    group = group or ConsumerGroup(spark, _scratch(spark, "groups"), "progress")
+    messages = tables.topic_messages(spark, source_dir).select("topic", "partition", "offset", "timestamp")
+    group.commit(read_until(group.unread(messages), stop_at))
+    return group.progress(messages)
+
+
+def read_until(messages: DataFrame, stop_at: str) -> DataFrame:
+    """The messages of each partition before the first one at ``stop_at`` or later."""
+    late = messages.where(F.col("timestamp") >= F.lit(stop_at).cast("timestamp"))
+    stops = late.groupBy("topic", "partition").agg(F.min("offset").alias("stop"))
+    known = messages.join(bounded_broadcast(stops), ["topic", "partition"], "left")
+    return known.where("stop is null or offset < stop").drop("stop")
+
+
 def parse_change_messages(messages: DataFrame) -> DataFrame:
     """Add ``rec``, ``op``, ``image`` and ``is_change`` to topic messages.
 
     A change is a UTF-8 JSON object with op c, r, u or d and an object
     image (after; before for d).
     """
-    text = topics.utf8_text("value")
-    m = messages.withColumn("rec", jsonv.parse(F.when(text.rlike(r"^\s*\{"), text)))
+    m = messages.withColumn("_text", topics.utf8_text("value"))
+    m = m.withColumn("_whole", jsonv.sealed(F.when(F.col("_text").rlike(r"^\s*\{"), F.col("_text"))))
+    m = m.withColumn("rec", jsonv.unsealed("_whole", "_text")).drop("_text", "_whole")
     m = m.withColumn("op", F.when(jsonv.is_text(jsonv.get("rec", "$.op")), jsonv.get("rec", "$.op", "string")))
     m = m.withColumn("image", F.when(F.col("op") == "d", jsonv.get("rec", "$.before"))
                      .when(F.col("op").isin("c", "r", "u"), jsonv.get("rec", "$.after")))

@@ -66,3 +66,8 @@ def once_per(df: DataFrame, *keys: str) -> DataFrame:
     carries only those columns.
     """
     return df.dropDuplicates(list(keys))
+
+
+def landed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change records with the micro-batch that received them: ``batch_id, seq, ts, value``."""
+    return spread(read_table(spark, source_dir, "landed_batches", ["batch_id", "seq", "ts", "value"]))
