@@ -86,10 +86,13 @@ def ddl_dead_letter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_sync(spark: SparkSession, source_dir: str, config: DataFrame | None = None,
                 with_index: bool = False) -> DataFrame:
-    """Captured databases' schema changes as target statements or dead letters, in log order."""
-    t = _translated(spark, source_dir).withColumn("rec_db", ddl.record_database())
+    """Captured databases' schema changes as target statements or dead letters, in log order.
+
+    A record that names no database at all is kept, so that it shows up as a dead letter.
+    """
+    every = _translated(spark, source_dir).withColumn("rec_db", ddl.record_database())
     config = config if config is not None else tables.sync_config(spark, source_dir)
-    t = capture.keep_captured(t, config, "rec_db")
+    t = capture.keep_captured(every, config, "rec_db").unionByName(every.where("rec_db is null"))
     extra = ["change_index"] if with_index else []
     return t.select("seq", *extra, F.col("rec_db").alias("db"),
                     F.when(F.col("change_index").isNotNull(), F.col("table_name")).alias("table_name"),
