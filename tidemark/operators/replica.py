@@ -47,14 +47,17 @@ def with_final_names(changes: DataFrame, stretches: DataFrame | None, row_bound:
     return j.withColumn("stretch", F.coalesce("_s_id", F.lit(""))).drop("_s_db", "_s_name", "lo_seq", "hi_seq", "_s_id", "final_name")
 
 
-def follow_renames(last: DataFrame, stretches: DataFrame | None, row_bound: int | None = None) -> DataFrame:
+def follow_renames(last: DataFrame, stretches: DataFrame | None, row_bound: int | None = None, deleted: bool = False) -> DataFrame:
     """The live row of each key from the last change of each of its stretches.
 
+    With ``deleted``, instead the last change of each key that is gone: deletes then move like rows.
+
     ``last`` has ``db, table_name`` (the final name)``, key_json, stretch, seq, op, row_json``; a key has as many
     rows there as its table had names, so they are held in one array.
     """
+    wanted = (F.col("op") == "d") == F.lit(deleted)
     if stretches is None:
-        return last.where("op != 'd'").select(*REPLICA_KEY, "row_json", "seq")
+        return last.where(wanted).select(*REPLICA_KEY, "row_json", "seq")
     moves = stretches.groupBy("db", F.col("final_name").alias("table_name")).agg(
         F.array_sort(F.collect_list(F.struct("seq", "pair", "stretch", "next_stretch"))).alias("moves"))
     since = F.struct("seq", F.lit(-1).alias("pair")).alias("since")
@@ -65,12 +68,12 @@ def follow_renames(last: DataFrame, stretches: DataFrame | None, row_bound: int
         stay = F.filter(held, lambda r: r["stretch"] != rename["stretch"])
         moved = F.struct(F.struct(rename["seq"].alias("seq"), rename["pair"].alias("pair")).alias("since"),
                          rename["next_stretch"].alias("stretch"), *[row[c].alias(c) for c in ("seq", "op", "row_json")])
-        return F.when(row["op"] != "d", F.concat(stay, F.array(moved))).otherwise(stay)
+        moves = row.isNotNull() if deleted else row["op"] != "d"
+        return F.when(moves, F.concat(stay, F.array(moved))).otherwise(stay)
 
     joined = held.join(bounded_broadcast(moves, row_bound=row_bound), ["db", "table_name"], "left")
     final = F.when(F.col("moves").isNull(), F.col("held")).otherwise(F.aggregate("moves", F.col("held"), move))
-    live = joined.select(*REPLICA_KEY, F.array_max(final).alias("row")).where("row.op != 'd'")
-    return live.select(*REPLICA_KEY, "row.row_json", "row.seq")
+    return joined.select(*REPLICA_KEY, F.array_max(final).alias("row")).select(*REPLICA_KEY, "row.*").where(wanted).select(*REPLICA_KEY, "row_json", "seq")
 
 
 def apply_changes(keyed: DataFrame, changes_meta: DataFrame | None = None, meta_rows: int | None = None) -> DataFrame:
