@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import any_names
 from tidemark.llm.wordhash import mix, text_words, windows
 from tidemark.session import materialize
 
@@ -25,7 +26,8 @@ BYTES_PER_COUNTER = 8
 SEGMENT_BITS = 20
 #: Larger corpora than this serves get a fuller sketch: more windows are grouped exactly, none is lost.
 MOST_BITS = 30
-_SECOND = np.uint64(0xA24BAED4963EE407)
+#: Added to hashes for the sketch's two rows, and to words for a window's second hash.
+_FIRST, _SECOND, _OTHER = np.uint64(0x8EBC6AF09C88C6E3), np.uint64(0xA24BAED4963EE407), np.uint64(0x589965CC75374CC3)
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -55,8 +57,11 @@ def anchors(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def cells(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of each hash in either row of the sketch."""
-    return hashes >> np.uint64(64 - bits), mix(hashes ^ _SECOND) >> np.uint64(64 - bits)
+    """The counter of each hash in either row of the sketch.
+
+    Anchors are least hashes, so small ones; mixed again they spread evenly over both rows.
+    """
+    return mix(hashes ^ _FIRST) >> np.uint64(64 - bits), mix(hashes ^ _SECOND) >> np.uint64(64 - bits)
 
 
 def sketch(docs: DataFrame, text: str, size: int, bits: int) -> np.ndarray:
@@ -93,7 +98,7 @@ def sketch(docs: DataFrame, text: str, size: int, bits: int) -> np.ndarray:
 
 
 def likely_repeats(docs: DataFrame, id: str, text: str, size: int, bits: int) -> DataFrame:
-    """``hash, id, start`` of the windows that the sketch can't rule out."""
+    """``one, two, id, start`` of the windows that the sketch can't rule out; both hashes (128 bits) tell windows apart."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch(docs, text, size, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +113,11 @@ def likely_repeats(docs: DataFrame, id: str, text: str, size: int, bits: int) ->
                     left &= (repeated[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
                 starts = starts[left]
                 doc = np.searchsorted(offsets, starts, "right") - 1
+                hashes = [windows(w, size)[starts].view(np.int64) if len(starts) else np.zeros(0, np.int64) for w in (words, mix(words ^ _OTHER))]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(windows(words, size)[starts].view(np.int64) if len(starts) else np.zeros(0, np.int64)),
-                    ids.take(pa.array(doc + row)), pa.array((starts - offsets[doc]).astype(np.int32))], names=["hash", "id", "start"])
+                    *map(pa.array, hashes), ids.take(pa.array(doc + row)), pa.array((starts - offsets[doc]).astype(np.int32))], names=["one", "two", "id", "start"])
     kind = docs.schema[id].dataType.simpleString()
-    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"hash long, id {kind}, start int")
+    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"one long, two long, id {kind}, start int")
 
 
 def cut_words(text: str | None, starts: np.ndarray | None, size: int) -> tuple[str, int, int]:
@@ -131,6 +136,7 @@ def cut_words(text: str | None, starts: np.ndarray | None, size: int) -> tuple[s
 _TO_SPACE = dict.fromkeys(range(9, 14), " ")
 
 
+@any_names
 def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 20, bits: int | None = None) -> DataFrame:
     """Remove each word covered by a window of ``size`` words that also starts earlier.
 
@@ -144,10 +150,10 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
         bits = min(MOST_BITS, max(SEGMENT_BITS, (length // BYTES_PER_COUNTER).bit_length()))
     found = likely_repeats(docs, id, text, size, bits)
     # Where a window first starts comes from partial minima, so a passage in every text is one row a task.
-    first = found.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    first = found.groupBy("one", "two").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     # Written, it has a known size: Spark broadcasts a small one, and else can split a passage with many copies.
-    first = materialize(first.select("hash", "first"))
-    again = found.join(first, "hash").where(F.struct("id", "start") != F.col("first"))
+    first = materialize(first.select("one", "two", "first"))
+    again = found.join(first, ["one", "two"]).where(F.struct("id", "start") != F.col("first"))
     starts = again.groupBy("id").agg(F.collect_set("start").alias("_starts")).withColumnRenamed("id", "_id")
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
 

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import any_names
+
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 5
 #: Labelled documents that rules are learned from, at most.
@@ -197,6 +199,7 @@ def learn_from(docs: DataFrame, labels: DataFrame, id: str = "doc_id", label: st
     return learn(columns, np.array([r[label] == 0 for r in rows], bool))
 
 
+@any_names
 def judge(docs: DataFrame, rules: DecisionList, text: str = "text", min_words: int = 10, repeat_percent: int = 20) -> DataFrame:
     """Add the measures, ``base_failed``, ``rule`` and ``kept`` to every document.
 

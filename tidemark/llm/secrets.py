@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import any_names
+
 
 class Pattern(NamedTuple):
     """A kind of secret; a match counts if its ``group`` has at least ``least`` characters."""
@@ -118,6 +120,7 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     return ordinary.withColumn("random", F.lit(False)).unionByName(drawn.withColumn("random", F.lit(True)))
 
 
+@any_names
 def scan(docs: DataFrame, model: RandomStrings, text: str = "text") -> DataFrame:
     """Add ``secrets``, an array of ``kind, start, end, value`` by start, then kind in the patterns' order.
 

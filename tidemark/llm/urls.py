@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import any_names
+
 
 class Rule(NamedTuple):
     verdict: str
@@ -69,6 +71,7 @@ def site_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) ->
     return max(fits, key=lambda x: (len(x[0]), x), default=None)
 
 
+@any_names
 def judge(pages: DataFrame, site_rules: Iterable[tuple[str, str]], pattern_rules: Iterable[Rule] = PATTERN_RULES,
           url: str = "url") -> DataFrame:
     """Add ``host, path, rule, verdict`` to ``pages``.
