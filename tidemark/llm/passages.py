@@ -98,7 +98,10 @@ def sketch(docs: DataFrame, text: str, size: int, bits: int) -> np.ndarray:
 
 
 def likely_repeats(docs: DataFrame, id: str, text: str, size: int, bits: int) -> DataFrame:
-    """``one, two, id, start`` of the windows that the sketch can't rule out; both hashes (128 bits) tell windows apart."""
+    """``one, two, id, start`` of the windows that the sketch can't rule out; both hashes tell windows apart.
+
+    Of 10**13 windows, 96 bits confuse any two with a chance of less than one in a thousand.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(sketch(docs, text, size, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +116,11 @@ def likely_repeats(docs: DataFrame, id: str, text: str, size: int, bits: int) ->
                     left &= (repeated[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
                 starts = starts[left]
                 doc = np.searchsorted(offsets, starts, "right") - 1
-                hashes = [windows(w, size)[starts].view(np.int64) if len(starts) else np.zeros(0, np.int64) for w in (words, mix(words ^ _OTHER))]
+                one, two = (windows(w, size)[starts] if len(starts) else np.zeros(0, np.uint64) for w in (words, mix(words ^ _OTHER)))
                 yield pa.RecordBatch.from_arrays([
-                    *map(pa.array, hashes), ids.take(pa.array(doc + row)), pa.array((starts - offsets[doc]).astype(np.int32))], names=["one", "two", "id", "start"])
+                    pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)), ids.take(pa.array(doc + row)), pa.array((starts - offsets[doc]).astype(np.int32))], names=["one", "two", "id", "start"])
     kind = docs.schema[id].dataType.simpleString()
-    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"one long, two long, id {kind}, start int")
+    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"one long, two int, id {kind}, start int")
 
 
 def cut_words(text: str | None, starts: np.ndarray | None, size: int) -> tuple[str, int, int]:
