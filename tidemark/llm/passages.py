@@ -4,7 +4,8 @@ A window of consecutive words is repeated if the same words start earlier.  A co
 corpus rules out nearly all windows that occur once.  It counts windows through an anchor, the least
 hash of the shorter word runs inside, which equal windows share and neighbouring ones mostly share too;
 so an anchor's count is never below its windows' counts, and no repeat is lost.  Tasks sketch their own
-texts, the sketches are merged by segment, and a second pass groups exactly the windows that are left.
+texts, the sketches are merged by segment, and a second pass compares exactly the windows that are left:
+each task first settles those that repeat among its own texts, and sends the others to be compared with all.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import any_names
@@ -26,6 +28,8 @@ BYTES_PER_COUNTER = 8
 SEGMENT_BITS = 20
 #: Larger corpora than this serves get a fuller sketch: more windows are grouped exactly, none is lost.
 MOST_BITS = 30
+#: A task compares about so many windows at a time among themselves.
+WINDOWS_AT_ONCE = 1 << 20
 #: Added to hashes for the sketch's two rows, and to words for a window's second hash.
 _FIRST, _SECOND, _OTHER = np.uint64(0x8EBC6AF09C88C6E3), np.uint64(0xA24BAED4963EE407), np.uint64(0x589965CC75374CC3)
 
@@ -82,32 +86,66 @@ def sketch(docs: DataFrame, text: str, size: int, bits: int) -> np.ndarray:
                                              names=["segment", "places"])
 
     def merge(key: tuple[int], parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(half, np.uint8)
+        once, twice = np.zeros(half, bool), np.zeros(half, bool)
         for part in parts:
             for places in part.places:
-                counts = np.minimum(counts + np.minimum(np.bincount(np.frombuffer(places, np.uint32), minlength=half), 2), 2).astype(np.uint8)
-        yield pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(counts >= 2).tobytes()]})
+                at = np.frombuffer(places, np.uint32)
+                twice[at[once[at]]] = True
+                twice[at[1:][at[1:] == at[:-1]]] = True
+                once[at] = True
+        yield pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(twice).tobytes()]})
 
     merged = (docs.select(text).mapInArrow(count, "segment int, places binary").groupBy("segment")
               .applyInPandas(merge, "segment int, bits binary"))
     out = np.zeros((2 << bits) // 8, np.uint8)
-    for row in merged.toLocalIterator():  # the size of the sketch, whatever that of the corpus
+    # Written first, since reading a result bit by bit would also compute it bit by bit.  It has the size of the
+    # sketch, whatever that of the corpus.
+    for row in materialize(merged).toLocalIterator():
         begin = row.segment * half // 8
         out[begin:begin + half // 8] = np.frombuffer(row.bits, np.uint8)
     return out
 
 
+def repeats_among(one: np.ndarray, two: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which of these windows also start earlier among them; ``place`` orders them by where they start."""
+    by = np.lexsort((place, one))
+    begins = np.diff(one[by], prepend=~one[by[:1]]) != 0
+    first = by[np.maximum.accumulate(np.where(begins, np.arange(len(by)), 0))]
+    again = np.zeros(len(one), bool)
+    again[by] = (two[first] == two[by]) & (place[first] != place[by])
+    return again
+
+
 def likely_repeats(docs: DataFrame, id: str, text: str, size: int, bits: int) -> DataFrame:
-    """``one, two, id, start`` of the windows that the sketch can't rule out; both hashes tell windows apart.
+    """``one, two, id, start, known`` of the windows that the sketch can't rule out; both hashes tell windows apart.
 
-    Of 10**13 windows, 96 bits confuse any two with a chance of less than one in a thousand.
+    Windows that a task saw earlier itself come as one row for each text, with their starts in ``known`` and no
+    ``start``.  So a passage in every text is a few rows a task.  Of 10**13 windows, 96 bits confuse any two
+    with a chance of less than one in a thousand.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sketch(docs, text, size, bits))
+    names = ["one", "two", "id", "start", "known"]
+
+    def compared(ids: pa.Array, order: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        one, two, doc, start = map(np.concatenate, zip(*found, strict=True))
+        again = repeats_among(one, two, order[doc] << 32 | start)
+        new = ~again
+        yield pa.RecordBatch.from_arrays([
+            pa.array(one[new].view(np.int64)), pa.array(two[new]), ids.take(pa.array(doc[new])), pa.array(start[new]),
+            pa.nulls(int(new.sum()), pa.list_(pa.int32()))], names=names)
+        one, two, doc, start = one[again], two[again], doc[again], start[again]
+        cuts = np.flatnonzero(np.diff(doc, prepend=-1))
+        # These rows are compared with none; a hash of their own spreads them over the tasks.
+        yield pa.RecordBatch.from_arrays([
+            pa.array(mix(one[cuts] ^ mix(doc[cuts].astype(np.uint64))).view(np.int64)), pa.array(two[cuts]), ids.take(pa.array(doc[cuts])),
+            pa.nulls(len(cuts), pa.int32()), pa.ListArray.from_arrays(pa.array(np.append(cuts, len(doc)).astype(np.int32)), pa.array(start))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = shared.value
         for batch in batches:
             ids = batch.column(0)
+            order = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)
+            found, held = [], 0
             for row, words, offsets in text_words(batch.column(1)):
                 starts, anchor, _ = anchors(words, offsets, size)
                 left = np.ones(len(starts), bool)
@@ -115,12 +153,19 @@ def likely_repeats(docs: DataFrame, id: str, text: str, size: int, bits: int) ->
                     at = at.astype(np.int64) + line
                     left &= (repeated[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
                 starts = starts[left]
+                if not len(starts):
+                    continue
                 doc = np.searchsorted(offsets, starts, "right") - 1
-                one, two = (windows(w, size)[starts] if len(starts) else np.zeros(0, np.uint64) for w in (words, mix(words ^ _OTHER)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)), ids.take(pa.array(doc + row)), pa.array((starts - offsets[doc]).astype(np.int32))], names=["one", "two", "id", "start"])
+                one, two = (windows(w, size)[starts] for w in (words, mix(words ^ _OTHER)))
+                found.append((one, (two >> np.uint64(32)).astype(np.uint32).view(np.int32), (doc + row).astype(np.int32), (starts - offsets[doc]).astype(np.int32)))
+                held += len(starts)
+                if held >= WINDOWS_AT_ONCE:
+                    yield from compared(ids, order, found)
+                    found, held = [], 0
+            if found:
+                yield from compared(ids, order, found)
     kind = docs.schema[id].dataType.simpleString()
-    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"one long, two int, id {kind}, start int")
+    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"one long, two int, id {kind}, start int, known array<int>")
 
 
 def cut_words(text: str | None, starts: np.ndarray | None, size: int) -> tuple[str, int, int]:
@@ -152,12 +197,10 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
         length = docs.agg(F.sum(F.octet_length(text))).first()[0] or 1
         bits = min(MOST_BITS, max(SEGMENT_BITS, (length // BYTES_PER_COUNTER).bit_length()))
     found = likely_repeats(docs, id, text, size, bits)
-    # Where a window first starts comes from partial minima, so a passage in every text is one row a task.
-    first = found.groupBy("one", "two").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    # Written, it has a known size: Spark broadcasts a small one, and else can split a passage with many copies.
-    first = materialize(first.select("one", "two", "first"))
-    again = found.join(first, ["one", "two"]).where(F.struct("id", "start") != F.col("first"))
-    starts = again.groupBy("id").agg(F.collect_set("start").alias("_starts")).withColumnRenamed("id", "_id")
+    # Copies of a document share their places, so they rank alike.
+    place = F.rank().over(Window.partitionBy("one", "two").orderBy("id", "start"))
+    again = found.withColumn("place", place).where("place > 1 or known is not null")
+    starts = again.groupBy("id").agg(F.concat(F.collect_list("start"), F.flatten(F.collect_list("known"))).alias("_starts")).withColumnRenamed("id", "_id")
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
 
     @F.pandas_udf("text string, n_words long, n_removed long")
