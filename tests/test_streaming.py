@@ -1,12 +1,14 @@
 """Streaming replication: stop and restart from the checkpoint equals the batch replica."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
-from tests.conftest import land, row_record, schema_record, table_change
+from tests.conftest import LOG_SCHEMA, column, land, row_record, schema_record, table_change
 from tidemark.plans import replicate
 from tidemark.plans.replicate import run_replication
+from tidemark.streaming.replication import Replication
 from tidemark.streaming.sinks import DirectoryTopic, FileLoadTransport
 
 
@@ -137,3 +139,20 @@ def test_target_gets_each_change_and_statement_once(spark, tmp_path):
     assert [s.rsplit(" ", 1)[1] for s in ran] == ["shop_0.a", "shop_0.bad", "shop_0.b"]
     assert {r.seq: r.ok for r in job.statements_run().collect()} == {1: True, 2: False, 25: True}
     assert {r.key_json for r in job.replica().collect()} == {"[1]", "[2]", "[7]"}
+
+
+def test_a_batch_keeps_no_record_twice(spark, scratch, monkeypatch):
+    # Made-up records: a described table with one change, and a text that is no record.
+    t0 = dt.datetime(2026, 3, 2)
+    base = schema_record("shop_0", "CREATE TABLE t", [table_change("CREATE", "shop_0", "t", ["id"], [column("id", "INT")])])
+    rows = [(2, t0, row_record("c", "shop_0", "t", after={"id": 1, "note": "x"})), (3, t0, "no record")]
+    batch = spark.createDataFrame(rows, LOG_SCHEMA)
+    kept, persist = [], type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: (kept.append(df), persist(df, *level))[1])
+    job = Replication(spark, spark.createDataFrame([("shop_0", "*")], "member_id string, sync_table string"),
+                      spark.createDataFrame([(1, t0, base)], LOG_SCHEMA), f"{scratch}/target")
+    job.process_batch(batch, 0)
+    assert kept and not any({"rec", "before", "after", "image_map"} & set(df.columns) for df in kept)
+    assert [r.value for r in kept[0].orderBy("seq").collect()] == [None, "no record"]
+    assert [(r.key_json, r.seq) for r in job.replica().collect()] == [("[1]", 2)]
+    assert [(r.seq, r.value) for r in job.quarantine().collect()] == [(3, "no record")]

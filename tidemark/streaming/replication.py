@@ -126,7 +126,11 @@ class Replication:
 
     # -- changes to deltas -----------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = envelope.parse_records(batch).persist()
+        # Kept for several uses: of a row change its image alone, of any other record its text.
+        is_row = F.col("kind") == "row"
+        parsed = envelope.parse_records(batch).select(
+            "seq", "ts", "kind", "reason", "history_text", "op", "db", "table_name",
+            F.when(is_row, F.col("image")).alias("image"), F.when(~is_row, F.col("value")).alias("value")).persist()
         try:
             self._write(envelope.rejected(parsed), "quarantine", batch_id)
             described = envelope.schema_records(parsed).select("seq", "ts", "value", "history_text")
@@ -149,7 +153,7 @@ class Replication:
 
     def _write_deltas(self, rows: DataFrame, batch: int | str) -> None:
         changes = self.table_changes()
-        keyed = with_keys(rows.withColumn("image_map", jsonv.as_object("image")), history.key_versions(changes)).persist()
+        keyed = with_keys(rows.withColumn("image_map", jsonv.as_object("image")), history.key_versions(changes)).drop("image_map").persist()
         try:
             row_json = jsonv.to_text("image").alias("row_json")
             waiting = keyed.where("primary_key is null and is_new").select("seq", "ts", "op", "db", "table_name", row_json)
