@@ -185,12 +185,15 @@ class WordBpe:
             known.update({"\n" + t: np.int32(i).tobytes() for t, i in self._special.items()})
         pieces: set[str] = set()
         parted = []
-        for word in words - known.keys():
+        # ``difference`` looks up the new words among the known ones, however many those are.
+        for word in words.difference(known):
             parts = self._pieces.findall(word)
-            if len(parts) != 1 or parts[0] != word:
+            if len(parts) == 1 and parts[0] == word:
+                pieces.add(word)
+            else:
                 parted.append((word, parts))
-            pieces.update(parts)
-        new = list(pieces - known.keys())
+                pieces.update(parts)
+        new = list(pieces.difference(known))
         # A word's ids take four bytes for each of its letters at most.
         self._known_bytes += sum(WORD_BYTES + 5 * len(w) for w in (*new, *(word for word, _ in parted)))
         ids, ends = self.encode_pieces(new)
