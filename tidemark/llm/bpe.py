@@ -1,15 +1,15 @@
 """Byte-pair encoding and decoding of whole texts with a published word-level vocabulary.
 
 The vocabulary file (the ``tokenizers`` library's JSON format) says how text is normalised, split
-into pieces and merged.  Words repeat, so each task encodes every distinct word once: all words a
-batch adds are laid end to end, an index maps each mergeable pair to all its positions, and merge
-ranks are applied in ascending order to whole position lists at a time, which adds the pairs each
-merge creates to their own lists.  The ids equal those of the library.
+into pieces and merged.  Words repeat, so each task encodes every distinct word once, and all pieces
+that a batch adds are merged together: those of equal length stand side by side in an array, and each
+step does the next merge of every one.  Very long pieces are laid end to end instead; an index maps
+each mergeable pair to all its positions, and merge ranks are applied in ascending order to whole
+position lists at a time.  The ids equal those of the library.
 """
 
 from __future__ import annotations
 
-import gc
 import heapq
 import json
 import os
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ CACHED_BYTES = 100_000_000
 GROUP_CHARS = 3_000_000
 #: What Python needs for a word and its ids beside their contents.
 WORD_BYTES = 200
+#: Pieces of more bytes are merged by an index of their pairs: side by side, their cost grows with the square.
+SIDE_BY_SIDE = 64
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -74,6 +77,18 @@ class PairIndex:
         return rank, np.unique(np.concatenate(found)) if len(found) > 1 else np.sort(found[0])
 
 
+def _expand(chosen: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the ``chosen`` entries end to end, and where each one's ids end.
+
+    ``ids`` holds those of all entries end to end; ``ends`` says where each entry's end.
+    """
+    sizes = np.diff(ends, prepend=0)
+    taken = sizes[chosen]
+    stops = np.cumsum(taken)
+    shift = (ends - sizes)[chosen] - (stops - taken)
+    return ids[np.repeat(shift, taken) + np.arange(taken.sum())], stops
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary."""
 
@@ -90,11 +105,13 @@ class WordBpe:
         keys = np.array([vocab[a] * self._size + vocab[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self._keys, self._key_ranks = keys[order], order.astype(np.int32)
-        self._none = len(pairs)
+        self._none = np.int32(len(pairs))
         self._made = np.array([*(vocab[a + b] for a, b in pairs), -1], np.int32)
+        # Ranks of a piece's first pairs, by byte; the second one's is 256 more where it ends the piece.
+        self._byte_ranks = self._rank(self._inner[:, None], np.concatenate([self._inner, self._final])[None])
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = regex.compile("|".join(map(regex.escape, self._special)) or "(?!)")
-        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._pieces = regex.compile("\n|" + spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokens = {i: t for t, i in {**vocab, **self._special}.items()}
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -105,15 +122,67 @@ class WordBpe:
         return np.where(self._keys[at] == key, self._key_ranks[at], self._none)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, merged together, and where each piece's ids end."""
+        """The ids of all pieces end to end, and where each piece's ids end."""
         raw = [p.encode() for p in pieces]
-        sizes = np.array([len(r) for r in raw], np.int64)
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        long = np.flatnonzero(sizes > SIDE_BY_SIDE)
+        merged = [*self._merge_side_by_side(raw, sizes)]
+        if len(long):
+            ids, ends = self._merge_by_index([raw[i] for i in long], sizes[long])
+            merged += [(long[i:i + 1], part[:, None]) for i, part in enumerate(np.split(ids, ends[:-1]))]
+        counts = np.zeros(len(raw), np.int64)
+        for rows, symbols in merged:
+            counts[rows] = len(symbols)
+        ends = np.cumsum(counts)
+        begins = ends - counts
+        found = np.zeros(counts.sum(), np.int32)
+        for rows, symbols in merged:
+            found[begins[rows] + np.arange(len(symbols))[:, None]] = symbols
+        return found, ends
+
+    def _merge_side_by_side(self, raw: list[bytes], sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the pieces that are not too long; gives numbers of pieces with their ids, a column for each.
+
+        A merge makes a piece one symbol shorter, so it then joins the pieces that had that length from the start.
+        """
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        begins = np.cumsum(sizes) - sizes
+        most = int(sizes[sizes <= SIDE_BY_SIDE].max(initial=0))
+        rows = np.zeros(0, np.int64)
+        symbols, ranks = np.zeros((most, 0), np.int32), np.zeros((max(most - 1, 0), 0), np.int32)
+        for size in range(most, 0, -1):
+            place = np.arange(size, dtype=np.int32)[:, None]
+            fresh = np.flatnonzero(sizes == size)
+            letters = data[begins[fresh] + place].astype(np.int32)
+            added = self._inner[letters]
+            added[-1] = self._final[letters[-1]]
+            second = letters[1:].copy()
+            second[-1:] += 256
+            rows = np.concatenate([rows, fresh])
+            symbols = np.concatenate([symbols, added], 1)
+            ranks = np.concatenate([ranks, self._byte_ranks[letters[:-1], second]], 1)
+            if size == 1:
+                yield rows, symbols
+                break
+            # The lowest rank comes first, and of equal ones the leftmost.
+            lowest, at = np.divmod((ranks.astype(np.int64) * size + place[:-1]).min(0), size)
+            more = lowest < self._none
+            yield rows[~more], symbols[:, ~more]
+            rows, symbols, ranks, at = rows[more], symbols[:, more], ranks[:, more], at[more]
+            made = self._made[lowest[more]]
+            symbols = np.where(place[:-1] > at, symbols[1:], symbols[:-1])
+            symbols[at, np.arange(len(at))] = made
+            ranks = np.where(place[:-2] >= at, ranks[1:], ranks[:-1])
+            left, right = np.flatnonzero(at > 0), np.flatnonzero(at < size - 2)
+            ranks[at[left] - 1, left] = self._rank(symbols[at[left] - 1, left], made[left])
+            ranks[at[right], right] = self._rank(made[right], symbols[at[right] + 1, right])
+
+    def _merge_by_index(self, raw: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, merged together, and where each piece's ids end."""
         data = np.frombuffer(b"".join(raw), np.uint8)
         n = len(data)
-        if not n:
-            return np.zeros(0, np.int32), np.zeros(len(pieces), np.int64)
         ends = np.cumsum(sizes)
-        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+        piece = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)
         symbol = self._inner[data]
         symbol[ends - 1] = self._final[data[ends - 1]]
         after = np.arange(1, n + 1, dtype=np.int32)
@@ -159,72 +228,68 @@ class WordBpe:
             before[follows[linked]] = at[linked]
             left = before[at]
             refresh(np.concatenate([at, left[left >= 0]]))
-        return symbol[live], np.cumsum(np.bincount(piece[live], minlength=len(pieces)))
+        return symbol[live], np.cumsum(np.bincount(piece[live], minlength=len(raw)))
 
-    def _words(self, text: str | None) -> list[str]:
-        """The text's normalised words; special tokens stand alone, after a newline to tell them apart."""
-        words: list[str] = []
+    def _normal(self, text: str | None) -> str:
+        """The text's normalised words, parted by spaces; a special token is a newline and its id."""
+        parts: list[str] = []
         at = 0
         text = text or ""
         for m in [*self._special_pattern.finditer(text), None]:
             part = unicodedata.normalize("NFC", text[at:m.start()] if m else text[at:] if at else text)
             # Lower case letter by letter: a final sigma stays an ordinary one.
-            words += part.replace("Σ", "σ").lower().replace("\n", " ").split(" ")
+            parts.append(part.replace("Σ", "σ").lower().replace("\n", " "))
             if m:
-                words.append("\n" + m[0])
+                parts.append(f"\n{self._special[m[0]]}")
                 at = m.end()
-        return words
+        return " ".join(parts)
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet."""
+    def learn(self, words: list[str]) -> None:
+        """Encode the words that are not known yet; all differ."""
         known = self._known
         if self._known_bytes > CACHED_BYTES:
             known.clear()
             self._known_bytes = 0
         if not known:
-            known.update({"\n" + t: np.int32(i).tobytes() for t, i in self._special.items()})
-        pieces: set[str] = set()
-        parted = []
-        # ``difference`` looks up the new words among the known ones, however many those are.
-        for word in words.difference(known):
-            parts = self._pieces.findall(word)
-            if len(parts) == 1 and parts[0] == word:
-                pieces.add(word)
-            else:
-                parted.append((word, parts))
-                pieces.update(parts)
-        new = list(pieces.difference(known))
-        # A word's ids take four bytes for each of its letters at most.
-        self._known_bytes += sum(WORD_BYTES + 5 * len(w) for w in (*new, *(word for word, _ in parted)))
-        ids, ends = self.encode_pieces(new)
+            known.update({f"\n{i}": np.int32(i).tobytes() for i in self._special.values()})
+        new = [w for w in words if w not in known]
+        if not new:
+            return
+        # Pieces never hold white space, so a newline tells where each word ends.
+        parts = pa.array(self._pieces.findall("\n".join([*new, ""])), pa.string()).dictionary_encode()
+        pieces = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        newline = pieces.index("\n")
+        pieces[newline] = ""
+        chosen = parts.indices.to_numpy()
+        ids, ends = _expand(chosen, *self.encode_pieces(pieces))
         data = ids.tobytes()
-        begin = 0
-        for piece, end in zip(new, (ends * ids.itemsize).tolist(), strict=True):
-            known[piece] = data[begin:end]
-            begin = end
-        for word, parts in parted:
-            known[word] = b"".join([known[p] for p in parts])
+        stops = (ends[chosen == newline] * ids.itemsize).tolist()
+        known.update(zip(new, [data[a:b] for a, b in zip([0, *stops], stops, strict=False)], strict=True))
+        self._known_bytes += WORD_BYTES * len(new) + sum(map(len, new)) + len(data)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         # Pieces never hold white space, so words between spaces or newlines encode on their own.
-        group: list[list[str]] = []
+        group: list[str] = []
         size = 0
         for text in [*texts, ...]:
-            if text is ... or size > GROUP_CHARS:
-                gc.disable()  # many short-lived lists and no cycles among them
-                try:
-                    self.learn(set().union(*group))
-                finally:
-                    gc.enable()
-                get = self._known.__getitem__
-                for words in group:
-                    yield np.frombuffer(b"".join(map(get, words)), np.int32)
+            if group and (text is ... or size > GROUP_CHARS):
+                yield from self._encode_group(group)
                 group, size = [], 0
             if text is not ...:
-                group.append(self._words(text))
+                group.append(self._normal(text))
                 size += len(text or "")
 
+    def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
+        parted = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words = parted.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        found = [self._known[w] for w in distinct]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // 4
+        ids, stops = _expand(words.indices.to_numpy(), np.frombuffer(b"".join(found), np.int32), ends)
+        return np.split(ids, stops[parted.offsets.to_numpy()[1:-1] - 1])
+
     def decode(self, ids: list[int]) -> str:
         """The text the library's decoder gives: tokens joined by spaces, unknown ids left out."""
         return " ".join([t for t in map(self.tokens.get, ids) if t is not None])
