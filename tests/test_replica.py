@@ -1,6 +1,7 @@
 """Replica semantics: equal to a dictionary replay, invariant to order, repeats and renames."""
 
 import json
+import math
 import random
 
 from tests.conftest import land, row_record, schema_record, table_change
@@ -107,3 +108,19 @@ def test_long_rename_chains(spark, tmp_path):
     lineage = {r.created_seq: (r.renames, r.final_name, r.dropped)
                for r in schema.table_rename_lineage(spark, folder).collect()}
     assert lineage == {1: (5, "t5", False), 8: (1, "u", False), 11: (0, "t", True)}
+
+
+def test_log_position_is_found_by_narrowing_slices(spark, tmp_path):
+    rng = random.Random(3)
+    seqs = [rng.choice([-5, 7, 10**6]) + rng.randrange(300) for _ in range(500)]
+    folder = land(spark, str(tmp_path / "log"), [(s, "{}") for s in seqs])
+    for fraction in (0.0, 0.25, 0.5, 1.0):
+        expected = sorted(seqs)[max(1, math.ceil(fraction * len(seqs))) - 1]
+        assert replica.log_position(spark, folder, fraction, slices=50) == expected
+    assert replica.log_position(spark, land(spark, str(tmp_path / "empty"), []), 0.5) is None
+
+
+def test_log_position_is_exact_in_a_long_log(spark, tmp_path):
+    log = spark.range(1, 6_000_001, numPartitions=6).selectExpr("id * 200 as seq", "timestamp'2026-03-02' as ts", "'{}' as value")
+    log.write.parquet(f"{tmp_path}/change_log.parquet")
+    assert [replica.log_position(spark, str(tmp_path), f) for f in (0.25, 0.5, 0.75)] == [300_000_000, 600_000_000, 900_000_000]

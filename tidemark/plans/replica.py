@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,30 @@ from tidemark.sources import tables
 from tidemark.sources.tables import once_per
 
 
-def log_position(spark: SparkSession, source_dir: str, fraction: float) -> int:
-    """The seq at ``fraction`` of the landed log (0.5 is the median).
+#: A range of log positions is cut into at most so many slices to find the one that holds a given record.
+SLICES = 10_000
+
+
+def log_position(spark: SparkSession, source_dir: str, fraction: float, slices: int = SLICES) -> int | None:
+    """The seq at ``fraction`` of the landed log (0.5 is the median); None if the log is empty.
 
-    Uses a quantile sketch with rank error below one row per million.
+    Records are counted per slice of the log's range, then the slice that holds the wanted record is cut again
+    until one seq is left.  So the answer is exact, and no task holds more than a count per slice.
     """
-    return tables.change_log(spark, source_dir).agg(
-        F.percentile_approx("seq", fraction, 1_000_000)).first()[0]
+    lo, hi, n = log_stats(spark, source_dir)
+    if not n:
+        return None
+    seqs = tables.read_table(spark, source_dir, "change_log", ["seq"])
+    rank = max(1, math.ceil(fraction * n))
+    while lo < hi:
+        width = (hi - lo) // slices + 1
+        counts = (seqs.where(F.col("seq").between(lo, hi)).groupBy(F.expr(f"(seq - {lo}) div {width}"))
+                  .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")))
+        for lo, hi, n in sorted(counts.select("lo", "hi", "n").collect()):
+            if rank <= n:
+                break
+            rank -= n
+    return lo
 
 
 def _captured(spark, source_dir, df, config=None):
